@@ -75,25 +75,33 @@ def eligible_targets(cat: Catalog) -> DataFrame:
     return target_records(cat).filter(~F.col("uncataloged"))
 
 
-def holds_with_ptype(cat: Catalog) -> DataFrame:
+def holds_with_ptype(cat: Catalog, patron_columns: tuple[str, ...] = ()) -> DataFrame:
     """Distinct unflagged holds with the patron's type (NULL for unknown patrons)."""
     patrons = cat.patron_records.select(
-        F.col("record_id").alias("patron_record_id"), "ptype_code")
+        F.col("record_id").alias("patron_record_id"), "ptype_code", *patron_columns)
     holds = distinct_holds(unflagged_holds(cat.hold_requests))
     return holds.join(patrons, "patron_record_id", "left")
 
 
-def eligible_holds(cat: Catalog) -> DataFrame:
+ELIGIBLE_COLUMNS = ("hold_id", "record_id", "record_type_code", "title_id",
+                    "patron_record_id", "ptype_code", "placed_gmt", "delay_days",
+                    "pickup_location_code")
+
+
+def eligible_holds(cat: Catalog, target_columns: tuple[str, ...] = (),
+                   patron_columns: tuple[str, ...] = ()) -> DataFrame:
     """Hold-grain list of the holds that enter every report.
 
-    The join on the target key is skew-prone; adaptive execution splits the
-    oversized partitions of the hold side.
+    ``target_columns`` (from ``target_records``, e.g. bcode2) and
+    ``patron_columns`` (from patron_records) are carried along. The join on
+    the target key is skew-prone; adaptive execution splits the oversized
+    partitions of the hold side.
     """
-    targets = eligible_targets(cat).select("record_id", "record_type_code", "title_id")
-    return (holds_with_ptype(cat).join(targets, "record_id", "inner")
-            .select(F.col("id").alias("hold_id"), "record_id", "record_type_code",
-                    "title_id", "patron_record_id", "ptype_code", "placed_gmt",
-                    "delay_days", "pickup_location_code"))
+    targets = eligible_targets(cat).select("record_id", "record_type_code", "title_id",
+                                           *target_columns)
+    return (holds_with_ptype(cat, patron_columns).join(targets, "record_id", "inner")
+            .withColumnRenamed("id", "hold_id")
+            .select(*ELIGIBLE_COLUMNS, *target_columns, *patron_columns))
 
 
 def with_hold_age(holds: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
