@@ -24,9 +24,18 @@ from shelfwise.sources.catalog import Catalog
 TARGET_TYPES = ("b", "j")
 
 
-def distinct_holds(holds: DataFrame) -> DataFrame:
-    """One row per hold id; repeated extract rows are exact copies."""
-    return holds.dropDuplicates(["id"])
+HOLD_COLUMNS = ("id", "record_id", "patron_record_id", "placed_gmt", "delay_days",
+                "pickup_location_code")
+
+
+def distinct_holds(holds: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per hold id, projected to ``columns`` (default: all).
+
+    Repeated extract rows of a hold are exact copies, so a distinct over the
+    projected columns is one row per id; it plans as a hash aggregate with
+    map-side combining, unlike a keep-first deduplication.
+    """
+    return holds.select(*(columns or holds.columns)).distinct()
 
 
 def unflagged_holds(holds: DataFrame) -> DataFrame:
@@ -79,7 +88,7 @@ def holds_with_ptype(cat: Catalog, patron_columns: tuple[str, ...] = ()) -> Data
     """Distinct unflagged holds with the patron's type (NULL for unknown patrons)."""
     patrons = cat.patron_records.select(
         F.col("record_id").alias("patron_record_id"), "ptype_code", *patron_columns)
-    holds = distinct_holds(unflagged_holds(cat.hold_requests))
+    holds = distinct_holds(unflagged_holds(cat.hold_requests), HOLD_COLUMNS)
     return holds.join(patrons, "patron_record_id", "left")
 
 

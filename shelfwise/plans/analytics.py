@@ -185,8 +185,8 @@ def excluded_holds_breakdown(spark: SparkSession, root: str,
     to those counts.
     """
     cat = load_catalog(spark, root)
-    holds = demand.distinct_holds(cat.hold_requests)
     flags = ["is_ir", "is_ill", "is_frozen"]
+    holds = demand.distinct_holds(cat.hold_requests, ("id", "record_id", *flags))
     counts = holds.groupBy("record_id", *flags).agg(F.count(F.lit(1)).alias("_n"))
     targets = demand.target_records(cat)
     known = cat.record_metadata.select(F.col("id").alias("record_id"), "record_type_code")
@@ -214,7 +214,8 @@ def copy_level_holds(spark: SparkSession, root: str) -> DataFrame:
               .select(F.col("id").alias("record_id")))
     items = cat.item_records.select("record_id", "bib_record_id", "item_status_code",
                                     "itype_code_num")
-    return (demand.distinct_holds(cat.hold_requests).join(copies, "record_id", "left_semi")
+    return (demand.distinct_holds(cat.hold_requests, ("id", "record_id"))
+            .join(copies, "record_id", "left_semi")
             .join(items, "record_id", "left")
             .select(F.col("id").alias("hold_id"), F.col("record_id").alias("item_record_id"),
                     "bib_record_id", "item_status_code", "itype_code_num"))
@@ -314,7 +315,7 @@ def hold_audit_sample(spark: SparkSession, root: str, fraction: float = 0.01,
     depend on partitioning or task retries, and each stratum (material code)
     is sampled at the same rate."""
     holds = demand.eligible_holds(load_catalog(spark, root), target_columns=("bcode2",))
-    u = (F.xxhash64(F.col("hold_id"), F.lit(seed)) & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    u = F.pmod(F.xxhash64(F.col("hold_id"), F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return holds.filter(u < F.lit(fraction)).select("hold_id", "record_id", "bcode2")
 
 

@@ -46,7 +46,8 @@ def trace_title(spark: SparkSession, root: str, labels: Sequence[str] | None = N
 def hold_delay_status(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                       patrons: Sequence[int] = ()) -> DataFrame:
     """When each hold is wanted from, and whether a real delay has passed."""
-    holds = demand.distinct_holds(load_catalog(spark, root).hold_requests)
+    holds = demand.distinct_holds(load_catalog(spark, root).hold_requests,
+                                  ("id", "patron_record_id", "placed_gmt", "delay_days"))
     if patrons:
         holds = holds.filter(F.col("patron_record_id").isin(*[int(p) for p in patrons]))
     nwb = wanted_from(F.col("placed_gmt"), F.col("delay_days"))
@@ -62,7 +63,7 @@ def holds_by_level(spark: SparkSession, root: str) -> DataFrame:
 
     Holds are counted per record first, then the level is joined."""
     cat = load_catalog(spark, root)
-    per_record = (demand.distinct_holds(cat.hold_requests)
+    per_record = (demand.distinct_holds(cat.hold_requests, ("id", "record_id"))
                   .groupBy("record_id").agg(F.count(F.lit(1)).alias("_n")))
     meta = cat.record_metadata.select(F.col("id").alias("record_id"), "record_type_code")
     return (per_record.join(meta, "record_id", "left")
