@@ -42,6 +42,11 @@ def bib_call_number(cat: Catalog) -> DataFrame:
                     {"call_number": strip_subfields(F.col("field_content"))})
 
 
+def first_copies(cat: Catalog) -> DataFrame:
+    """Per title, the normalised call number and item type of its first copy."""
+    return _first_copies(cat)
+
+
 def _first_copies(cat: Catalog) -> DataFrame:
     copies = cat.item_records.filter(F.col("bib_record_id").isNotNull())
     return first_by(copies, "bib_record_id",
@@ -59,14 +64,23 @@ def preferred_call_number(cat: Catalog) -> DataFrame:
     """Per title: the first copy's normalised call number, else the title's
     own call number in lower case. Only the first copy is tried and an empty
     string does not fall back."""
+    return first_copy_details(cat).select("bib_record_id", "call_number")
+
+
+def first_copy_details(cat: Catalog, own_call_numbers: DataFrame | None = None) -> DataFrame:
+    """Per title: its first copy's item type and the preferred call number.
+
+    ``own_call_numbers`` (record_id, call_number) may pass in the titles'
+    cleaned call numbers when they were already picked in another pass.
+    """
     bibs = cat.bib_records.select(F.col("record_id").alias("bib_record_id"))
-    own = bib_call_number(cat).withColumnRenamed("record_id", "bib_record_id")
-    first = _first_copies(cat).select("bib_record_id", "call_number_norm")
-    return (bibs.join(first, "bib_record_id", "left")
+    own = (own_call_numbers if own_call_numbers is not None else bib_call_number(cat))
+    own = own.select(F.col("record_id").alias("bib_record_id"),
+                     F.col("call_number").alias("_own"))
+    return (bibs.join(_first_copies(cat), "bib_record_id", "left")
             .join(own, "bib_record_id", "left")
-            .select("bib_record_id",
-                    F.coalesce(F.col("call_number_norm"), F.lower("call_number"))
-                    .alias("call_number")))
+            .select("bib_record_id", "first_item_itype",
+                    F.coalesce(F.col("call_number_norm"), F.lower("_own")).alias("call_number")))
 
 
 def first_volume_statement(cat: Catalog) -> DataFrame:
@@ -100,18 +114,46 @@ def held_record_ids(cat: Catalog) -> DataFrame:
     return cat.hold_requests.select("record_id").distinct()
 
 
-def volume_labels(cat: Catalog, held: DataFrame | None = None) -> DataFrame:
-    """Every 'v' field of each held volume: one row per label."""
+def all_volume_labels(cat: Catalog) -> DataFrame:
+    """Every 'v' field of each volume record: one row per label."""
     volumes = (cat.record_metadata.filter(F.col("record_type_code") == "j")
                .select(F.col("id").alias("record_id")))
-    held = held if held is not None else held_record_ids(cat)
     return (varfields_of_type(cat, "v")
             .join(volumes, "record_id", "left_semi")
-            .join(held, "record_id", "left_semi")
             .select("record_id", F.col("id").alias("varfield_id"),
                     F.col("field_content").alias("vol")))
 
 
+def volume_labels(cat: Catalog) -> DataFrame:
+    """Every 'v' field of each volume that has at least one hold."""
+    return all_volume_labels(cat).join(held_record_ids(cat), "record_id", "left_semi")
+
+
+def varfield_firsts(cat: Catalog) -> DataFrame:
+    """Per record, in one pass over the fields: the cleaned first call number
+    ('c'), the raw first volume statement ('v') and the digits of the first
+    ISBN ('i'), with the same orderings as the single-type picks.
+
+    One grouped aggregate replaces three scans of the field table, whose
+    content column also holds long notes.
+    """
+    fields = (cat.varfields.filter(F.col("varfield_type_code").isin("c", "v", "i"))
+              .withColumn("digits", first_digit_run(F.col("field_content"))))
+    t, occ, vid = F.col("varfield_type_code"), F.col("occ_num"), F.col("id")
+    digits = F.col("digits")
+
+    def pick(code: str, keys: list[Column], value: Column) -> Column:
+        parts = [k.alias(f"_k{i}") for i, k in enumerate(keys)] + [value.alias("v")]
+        return F.min(F.when(t == code, F.struct(*parts))).getField("v")
+
+    by_occ = nulls_last_key(occ)
+    return fields.groupBy("record_id").agg(
+        pick("c", by_occ + [vid], strip_subfields(F.col("field_content"))).alias("call_number"),
+        pick("v", by_occ + [vid], F.col("field_content")).alias("volume_statement"),
+        pick("i", by_occ + [digits.isNotNull(), descending_text_key(digits), vid], digits)
+        .alias("isbn"))
+
+
 def bib_location_list(cat: Catalog, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per title, its non-'multi' locations in stored order, comma-joined,
     and their two-character prefixes; NULL when none remain."""

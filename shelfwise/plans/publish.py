@@ -99,7 +99,10 @@ def daily_report_run(spark: SparkSession, root: str, out_root: str | None = None
     as_of = as_date(as_of)
     out = publish_root(spark, out_root)
     b = ReportBuilder(load_catalog(spark, root, verify=True), as_of, rules)
-    summary = b.demand_summary.persist(StorageLevel.MEMORY_AND_DISK)
+    # The per-target tables feed all three reports; keep them between writes.
+    shared = [b.report_waterfall]
+    for df in shared:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, publish in PUBLISHERS:
             if only_incomplete and sinks.is_complete(
@@ -107,7 +110,8 @@ def daily_report_run(spark: SparkSession, root: str, out_root: str | None = None
                 continue
             publish(b, out)
     finally:
-        summary.unpersist()
+        for df in shared:
+            df.unpersist()
     return published_counts(spark, out, as_of)
 
 

@@ -24,6 +24,10 @@ from shelfwise.sources.catalog import Catalog
 
 SYSTEM_WIDE, NINETY_DAY, NO_COPIES = "system_wide", "ninety_day", "no_copies"
 
+DEMAND_COLUMNS = ("record_id", "record_type_code", "title_id", "bcode2", "count_active_holds",
+                  "count_active_copies", "count_copies_on_order", "total_count_copies",
+                  "ratio_holds_to_copies")
+
 
 def ratio_limit_test(level: Column, bcode2: Column, ratio: Column, rules: Rules) -> Column:
     """True when the ratio exceeds any clause that applies to the code and level."""
@@ -93,24 +97,29 @@ class ReportBuilder:
         return supply.copies_on_order(self.open_order_lines)
 
     @cached_property
-    def demand_summary(self) -> DataFrame:
+    def target_summary(self) -> DataFrame:
+        """Demand summary plus every per-target hold statistic, one wide row per target.
+
+        All reports read this one frame. Keeping the aged counts, pickup split
+        and placement dates on the same row means no report joins the hold
+        statistics to themselves, so each job scans the hold table once.
+        """
         orders = self.copies_on_order.withColumnRenamed("bib_record_id", "title_id")
         copies = F.coalesce(F.col("count_active_copies"), F.lit(0)).cast("long")
         on_order = F.coalesce(F.col("count_copies_on_order"), F.lit(0)).cast("long")
-        base = (self.active_hold_counts
+        base = (demand.reportable(self.hold_stats, self.rules)
                 .join(self.active_copy_counts, "record_id", "left")
                 .join(orders, "title_id", "left")
-                .select("record_id", "record_type_code", "title_id", "bcode2",
-                        "count_active_holds", copies.alias("count_active_copies"),
-                        on_order.alias("count_copies_on_order")))
+                .withColumn("count_active_copies", copies)
+                .withColumn("count_copies_on_order", on_order))
         total = F.col("count_active_copies") + F.col("count_copies_on_order")
         return (base.withColumn("total_count_copies", total)
                 .withColumn("ratio_holds_to_copies",
                             holds_ratio(F.col("count_active_holds"), F.col("total_count_copies"))))
 
-    def persist_base(self) -> "ReportBuilder":
-        self.demand_summary.persist()
-        return self
+    @cached_property
+    def demand_summary(self) -> DataFrame:
+        return self.target_summary.select(*DEMAND_COLUMNS)
 
     @cached_property
     def aged_targets(self) -> DataFrame:
@@ -121,25 +130,22 @@ class ReportBuilder:
                 & ratio_limit_test(F.col("record_type_code"), F.col("bcode2"),
                                    F.col("ratio_holds_to_copies"), self.rules))
 
-    @cached_property
-    def ratio_breaches(self) -> DataFrame:
-        return self.demand_summary.filter(self._breach())
-
     @cached_property
     def report_waterfall(self) -> DataFrame:
         """Each target with the first report that claims it (or NULL)."""
-        aged = self.aged_targets.select("record_id", F.lit(True).alias("_aged"))
         copies, holds = F.col("count_active_copies"), F.col("count_active_holds")
         report = (F.when(self._breach(), F.lit(SYSTEM_WIDE))
-                  .when(F.col("_aged") & (copies > 0) & (holds > 0), F.lit(NINETY_DAY))
+                  .when((F.col("aged_holds") > 0) & (copies > 0) & (holds > 0), F.lit(NINETY_DAY))
                   .when((copies == 0) & (F.col("count_copies_on_order") == 0), F.lit(NO_COPIES)))
-        return (self.demand_summary.join(aged, "record_id", "left")
-                .withColumn("report", report)
-                .drop("_aged"))
+        return self.target_summary.withColumn("report", report)
 
     def claimed(self, report: str) -> DataFrame:
         return self.report_waterfall.filter(F.col("report") == report)
 
+    @cached_property
+    def ratio_breaches(self) -> DataFrame:
+        return self.claimed(SYSTEM_WIDE).select(*DEMAND_COLUMNS)
+
     # Display enrichment -------------------------------------------------
 
     def _title_details(self) -> DataFrame:
@@ -149,11 +155,10 @@ class ReportBuilder:
             "best_title", "best_title_norm")
         return details.title_labels(self.cat).join(bibs, "title_id", "inner")
 
-    def _labels(self) -> DataFrame:
-        return details.volume_labels(self.cat).select("record_id", "vol")
-
     def _with_labels(self, targets: DataFrame) -> DataFrame:
-        return targets.join(self._labels(), "record_id", "left")
+        """Every volume label of each target; targets are held by definition."""
+        labels = details.all_volume_labels(self.cat).select("record_id", "vol")
+        return targets.join(labels, "record_id", "left")
 
     def _call_numbers(self) -> DataFrame:
         return details.bib_call_number(self.cat).withColumnRenamed("record_id", "title_id")
@@ -178,11 +183,9 @@ class ReportBuilder:
 
     @cached_property
     def ninety_day_report(self) -> DataFrame:
-        split = demand.aged_pickup_split(self.hold_stats)
         rows = (self._with_labels(self.claimed(NINETY_DAY))
                 .join(self._title_details(), "title_id", "inner")
-                .join(self._call_numbers(), "title_id", "left")
-                .join(split, "record_id", "left"))
+                .join(self._call_numbers(), "title_id", "left"))
         return (rows.orderBy(F.asc_nulls_last("bcode2"), F.asc_nulls_last("best_title_norm"))
                 .select("bib_num", "vol", F.col("publish_year").alias("pub_year"),
                         "cat_date", F.col("bcode2").alias("media_type"),
@@ -192,9 +195,7 @@ class ReportBuilder:
 
     @cached_property
     def no_copy_targets(self) -> DataFrame:
-        return self.claimed(NO_COPIES).select(
-            "record_id", "record_type_code", "title_id", "bcode2", "count_active_holds",
-            "count_active_copies", "count_copies_on_order")
+        return self.claimed(NO_COPIES).select(*DEMAND_COLUMNS[:7])
 
     @cached_property
     def no_copies_report(self) -> DataFrame:
@@ -202,16 +203,23 @@ class ReportBuilder:
         names = details.material_type_map(cat).select(
             F.col("code").alias("bcode2"), F.col("name").alias("mat_type"))
         by_title = lambda df, key="bib_record_id": df.withColumnRenamed(key, "title_id")
-        dates = demand.hold_date_range(self.hold_stats)
-        rows = (self.no_copy_targets
+        targets = self.claimed(NO_COPIES).select(
+            *DEMAND_COLUMNS[:7],
+            F.col("oldest_placed").cast("date").alias("oldest_hold_date"),
+            F.col("newest_placed").cast("date").alias("newest_hold_date"))
+        # One pass over the fields gives each title's call number and ISBN.
+        title_fields = details.varfield_firsts(cat).select(
+            F.col("record_id").alias("title_id"), F.col("call_number").alias("_own"), "isbn")
+        copies = by_title(details.first_copies(cat))
+        rows = (targets
                 .join(self._title_details(), "title_id", "inner")
                 .join(F.broadcast(names), "bcode2", "left")
-                .join(by_title(details.first_item_type(cat)), "title_id", "left")
-                .join(by_title(details.preferred_call_number(cat)), "title_id", "left")
-                .join(by_title(details.first_isbn(cat), "record_id"), "title_id", "left")
+                .join(title_fields, "title_id", "left")
+                .join(copies, "title_id", "left")
+                .withColumn("call_number",
+                            F.coalesce(F.col("call_number_norm"), F.lower(F.col("_own"))))
                 .join(details.first_volume_statement(cat), "record_id", "left")
-                .join(by_title(details.bib_location_list(cat, self.rules)), "title_id", "left")
-                .join(dates, "record_id", "left"))
+                .join(by_title(details.bib_location_list(cat, self.rules)), "title_id", "left"))
         rows = rows.select(
             "record_id", F.col("bcode2").alias("mat_type_code"), "mat_type",
             "first_item_itype", "call_number", "isbn",
