@@ -340,3 +340,45 @@ def weekly_hold_trend(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     return per_week.groupBy("record_id").agg(
         (F.sum("y") / F.lit(float(weeks))).alias("mean_per_week"),
         ((F.sum(F.col("w") * F.col("y")) - F.lit(x_mean) * F.sum("y")) / F.lit(sxx)).alias("slope"))
+
+
+def expiring_holds(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Eligible holds whose expiry falls within ``days`` days after the report
+    date (from its midnight, inclusive, to the end, exclusive), with the days
+    left, so staff can contact patrons before their holds lapse."""
+    as_of = as_date(as_of)
+    start = as_of_timestamp(as_of)
+    end = F.lit(dt.datetime(as_of.year, as_of.month, as_of.day) + dt.timedelta(days=days))
+    cat = load_catalog(spark, root)
+    expiry = (demand.distinct_holds(cat.hold_requests, ("id", "expires_gmt"))
+              .withColumnRenamed("id", "hold_id"))
+    holds = demand.eligible_holds(cat).join(expiry, "hold_id", "inner")
+    left = F.timestamp_diff("MICROSECOND", start, F.col("expires_gmt")) / F.lit(float(US_PER_DAY))
+    return (holds.filter((F.col("expires_gmt") >= start) & (F.col("expires_gmt") < end))
+            .select("hold_id", "record_id", "patron_record_id", "expires_gmt",
+                    left.alias("days_left")))
+
+
+def pickup_branch_demand(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                         rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per branch: counted eligible holds picked up at its locations, and the
+    active copies shelved at its locations, to see where demand outruns the
+    shelves. Holds are summed per pickup location before the branch lookup."""
+    b = _builder(spark, root, as_of, rules)
+    branch_of = b.cat.library_locations.select(F.col("code").alias("location_code"),
+                                               F.col("branch_code_num").alias("branch_code_num"))
+    counted = F.coalesce(F.col("ptype_code").isin(*rules.counted_ptypes), F.lit(False))
+    holds = (demand.eligible_holds(b.cat).filter(counted)
+             .groupBy(F.col("pickup_location_code").alias("location_code"))
+             .agg(F.count(F.lit(1)).alias("_h"))
+             .join(branch_of, "location_code", "inner")
+             .groupBy("branch_code_num").agg(F.sum("_h").cast("long").alias("holds")))
+    copies = (b.item_status.filter("is_active")
+              .join(b.cat.item_records.select(F.col("record_id").alias("item_record_id"),
+                                              "location_code"), "item_record_id", "inner")
+              .groupBy("location_code").agg(F.count(F.lit(1)).alias("_c"))
+              .join(branch_of, "location_code", "inner")
+              .groupBy("branch_code_num").agg(F.sum("_c").cast("long").alias("active_copies")))
+    out = (holds.join(copies, "branch_code_num", "full_outer")
+           .fillna(0, ["holds", "active_copies"]))
+    return out.withColumn("holds_per_copy", holds_ratio(F.col("holds"), F.col("active_copies")))

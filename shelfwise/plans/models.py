@@ -256,7 +256,8 @@ def hold_fill_time_model(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     as_of = as_date(as_of)
     cat = load_catalog(spark, root)
     ds = ReportBuilder(cat, as_of, rules).demand_summary
-    loan_days = F.timestamp_diff("SECOND", F.col("checkout_gmt"), F.col("due_gmt")) / F.lit(86400.0)
+    loan_days = (F.timestamp_diff("MICROSECOND", F.col("checkout_gmt"), F.col("due_gmt"))
+                 / F.lit(86_400_000_000.0))
     loans = (cat.checkouts.filter(F.col("due_gmt").isNotNull())
              .join(cat.item_records.select(F.col("record_id").alias("item_record_id"),
                                            F.col("bib_record_id").alias("title_id")),
