@@ -89,12 +89,20 @@ def hold_stream_ingest(spark: SparkSession, root: str, out_root: str | None = No
 
 
 def _counted_holds(spark: SparkSession, root: str, source: str | None, rules: Rules,
-                   max_files_per_trigger: int) -> DataFrame:
-    """Distinct unflagged streamed holds joined to the static catalog."""
+                   max_files_per_trigger: int, folder: str) -> DataFrame:
+    """Distinct unflagged streamed holds joined to the static catalog.
+
+    The reportable-target dimension is derived from three catalog tables; it
+    is written once per run below the job folder, so each micro-batch joins a
+    plain table scan instead of re-deriving it.
+    """
     cat = load_catalog(spark, root)
     patrons = cat.patron_records.select(F.col("record_id").alias("patron_record_id"), "ptype_code")
-    targets = demand.reportable(demand.eligible_targets(cat), rules).select(
-        "record_id", "record_type_code", "title_id", "bcode2")
+    dim_path = f"{folder}/targets"
+    (demand.reportable(demand.eligible_targets(cat), rules)
+     .select("record_id", "record_type_code", "title_id", "bcode2")
+     .write.mode("overwrite").parquet(dim_path))
+    targets = spark.read.parquet(dim_path)
     holds = demand.unflagged_holds(
         hold_stream(spark, _source(spark, root, source), max_files_per_trigger))
     return (holds.dropDuplicates(["id"])
@@ -114,7 +122,8 @@ def stream_active_hold_counts(spark: SparkSession, root: str, out_root: str | No
                               max_files_per_trigger: int = 1) -> DataFrame:
     """Per-target active and eligible hold counts, kept current as holds stream in."""
     folder = job_folder(spark, out_root, "active_hold_counts")
-    counts = _running_counts(_counted_holds(spark, root, source, rules, max_files_per_trigger), rules)
+    counts = _running_counts(
+        _counted_holds(spark, root, source, rules, max_files_per_trigger, folder), rules)
     writer = counts.writeStream.outputMode("update").foreachBatch(_log_writer(f"{folder}/log"))
     run_until_drained(writer, f"{folder}/_checkpoint")
     return latest_rows(spark, f"{folder}/log", ["record_id"],
@@ -147,7 +156,7 @@ def stream_ratio_alerts(spark: SparkSession, root: str, out_root: str | None = N
     cat = load_catalog(spark, root)
     supply_path = f"{folder}/supply"
     static_supply(cat, as_of, rules).write.mode("overwrite").parquet(supply_path)
-    holds = _counted_holds(spark, root, source, rules, max_files_per_trigger)
+    holds = _counted_holds(spark, root, source, rules, max_files_per_trigger, folder)
     counts = holds.groupBy("record_id", "record_type_code", "bcode2").agg(
         F.count_if(F.coalesce(F.col("ptype_code").isin(*rules.counted_ptypes), F.lit(False)))
         .alias("count_active_holds"))
