@@ -50,18 +50,29 @@ def no_copies_layout(report: DataFrame) -> DataFrame:
         "oldest_hold_date", "newest_hold_date", "bib_locations", "isbn")
 
 
-def _publish_system_wide(b: ReportBuilder, root: str) -> str:
+LAYOUTS = {sinks.SYSTEM_WIDE_DATASET: system_wide_layout,
+           sinks.NINETY_DAY_DATASET: ninety_day_layout,
+           sinks.NO_COPIES_DATASET: no_copies_layout}
+
+
+def report_layout(df: DataFrame, report: str) -> DataFrame:
+    """The published columns of a report, by dataset name or report name."""
+    return LAYOUTS[REPORT_NAMES.get(report, report)](df)
+
+
+def _publish_system_wide(b: ReportBuilder, root: str, fmt: str = "parquet") -> str:
     return sinks.write_report(system_wide_layout(b.system_wide_report), root,
-                              sinks.SYSTEM_WIDE_DATASET, b.as_of)
+                              sinks.SYSTEM_WIDE_DATASET, b.as_of, fmt)
 
 
-def _publish_ninety_day(b: ReportBuilder, root: str) -> str:
+def _publish_ninety_day(b: ReportBuilder, root: str, fmt: str = "parquet") -> str:
     return sinks.write_report(ninety_day_layout(b.ninety_day_report), root,
-                              sinks.NINETY_DAY_DATASET, b.as_of)
+                              sinks.NINETY_DAY_DATASET, b.as_of, fmt)
 
 
-def _publish_no_copies(b: ReportBuilder, root: str) -> str:
-    return sinks.write_by_department(b.no_copies_report, root, b.as_of, b.rules)
+def _publish_no_copies(b: ReportBuilder, root: str, fmt: str = "parquet") -> str:
+    return sinks.write_by_department(no_copies_layout(b.no_copies_report), root, b.as_of,
+                                     b.rules, fmt)
 
 
 PUBLISHERS = ((sinks.SYSTEM_WIDE_DATASET, _publish_system_wide),
@@ -69,13 +80,14 @@ PUBLISHERS = ((sinks.SYSTEM_WIDE_DATASET, _publish_system_wide),
               (sinks.NO_COPIES_DATASET, _publish_no_copies))
 
 
-def published_counts(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+def published_counts(spark: SparkSession, root: str, as_of: dt.date,
+                     fmt: str = "parquet") -> DataFrame:
     """Row count of each published report of a date, read back from the datasets.
 
     The no-copies count is that of its 'all' part.
     """
     def count(report: str) -> DataFrame:
-        df = sinks.read_report(spark, root, report, as_of)
+        df = sinks.read_report(spark, root, report, as_of, fmt)
         if report == sinks.NO_COPIES_DATASET:
             df = df.filter(F.col(sinks.SHEET) == "all")
         return df.agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -85,14 +97,16 @@ def published_counts(spark: SparkSession, root: str, as_of: dt.date) -> DataFram
 
 def daily_report_run(spark: SparkSession, root: str, out_root: str | None = None,
                      as_of=DEFAULT_AS_OF, report: str = "system-wide",
-                     rules: Rules = DEFAULT_RULES, only_incomplete: bool = False) -> DataFrame:
+                     rules: Rules = DEFAULT_RULES, only_incomplete: bool = False,
+                     fmt: str = "parquet") -> DataFrame:
     """Build and publish all three reports of one report date.
 
     ``report`` names the report of interest (system-wide, ninety-day or
     holds-no-copies); every run builds all three. Source schemas are checked
     before any work, and any failing stage raises, so no empty or partial
     report is left looking complete. With ``only_incomplete`` reports whose
-    date folder already holds a finished write are kept.
+    date folder already holds a finished write are kept. ``fmt`` is parquet
+    or csv (with a header row).
     """
     if report not in REPORT_NAMES:
         raise ValueError(f"unknown report {report!r}; expected one of {sorted(REPORT_NAMES)}")
@@ -108,19 +122,20 @@ def daily_report_run(spark: SparkSession, root: str, out_root: str | None = None
             if only_incomplete and sinks.is_complete(
                     spark, sinks.date_path(out, name, as_of)):
                 continue
-            publish(b, out)
+            publish(b, out, fmt)
     finally:
         for df in shared:
             df.unpersist()
-    return published_counts(spark, out, as_of)
+    return published_counts(spark, out, as_of, fmt)
 
 
 def resume_report_run(spark: SparkSession, root: str, out_root: str | None = None,
                       as_of=DEFAULT_AS_OF, report: str = "system-wide",
-                      rules: Rules = DEFAULT_RULES) -> DataFrame:
+                      rules: Rules = DEFAULT_RULES, fmt: str = "parquet") -> DataFrame:
     """Finish a stopped daily run: republish every report of the date whose
     folder is missing or lacks the committer's success marker."""
-    return daily_report_run(spark, root, out_root, as_of, report, rules, only_incomplete=True)
+    return daily_report_run(spark, root, out_root, as_of, report, rules,
+                            only_incomplete=True, fmt=fmt)
 
 
 def system_wide_published(spark: SparkSession, root: str, out_root: str | None = None,

@@ -38,7 +38,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a dataset folder holds a finished write."""
     fs, jpath = _fs_and_path(spark, path)
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS")
-    return bool(fs.exists(marker))
+    return bool(fs.exists(jpath)) and bool(fs.exists(marker))
 
 
 def write_report(df: DataFrame, root: str, report: str, as_of: dt.date,
@@ -80,6 +80,17 @@ def write_by_department(df: DataFrame, root: str, as_of: dt.date,
     return path
 
 
+class IncompleteReport(RuntimeError):
+    """A report date folder holds the partial output of a stopped run."""
+
+
 def read_report(spark: SparkSession, root: str, report: str, as_of: dt.date,
                 fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(date_path(root, report, as_of))
+    """Read a published report of a date; refuses a folder whose write did not finish."""
+    path = date_path(root, report, as_of)
+    if not is_complete(spark, path):
+        raise IncompleteReport(f"{path} has no finished write; rerun the date")
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true").option("inferSchema", "true")
+    return reader.load(path)

@@ -191,3 +191,24 @@ def test_hold_scan_pushes_flag_filters(spark, sf_small):
     scan = [line for line in plan.splitlines() if "hold_requests" in line][0]
     assert "is_frozen" in scan.split("PushedFilters:")[1]
     assert "note" not in scan.split("ReadSchema:")[1]
+
+
+def test_daily_run_as_csv_and_incomplete_dates_are_refused(spark, sf_small, out_dir):
+    parquet_dir = tempfile.mkdtemp(prefix="shelfwise-pq-")
+    as_parquet = {r[0]: r[1] for r in publish.daily_report_run(spark, sf_small, parquet_dir).collect()}
+    as_csv = {r[0]: r[1] for r in publish.daily_report_run(spark, sf_small, out_dir, fmt="csv").collect()}
+    assert as_csv == as_parquet
+    header = glob.glob(f"{sinks.date_path(out_dir, sinks.SYSTEM_WIDE_DATASET, AS_OF)}/part-*.csv")[0]
+    assert open(header).readline().startswith("bib_num,pub_year,cat_date,media_type")
+    os.remove(f"{sinks.date_path(out_dir, sinks.NINETY_DAY_DATASET, AS_OF)}/_SUCCESS")
+    with pytest.raises(sinks.IncompleteReport):
+        sinks.read_report(spark, out_dir, sinks.NINETY_DAY_DATASET, AS_OF, "csv")
+
+
+def test_report_layout_by_name(spark, sf_small):
+    b = ReportBuilder(load_catalog(spark, sf_small), AS_OF)
+    assert publish.report_layout(b.system_wide_report, "system-wide").columns == [
+        "bib_num", "pub_year", "cat_date", "media_type", "title", "call_number", "vol",
+        "count_active_holds", "count_active_copies", "count_copies_on_order", "ratio_holds_to_copies"]
+    assert publish.report_layout(b.no_copies_report, "holds_no_copies").columns[:3] == [
+        "sort_to_sheet", "bib_record_num", "publish_year"]
