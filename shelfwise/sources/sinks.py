@@ -12,6 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +44,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.exists(marker))
 
 
+@contextmanager
+def _held(df: DataFrame):
+    """Keep a report's rows cached while it is written: a sorted write samples
+    its input for range bounds before writing it, and report rows are small
+    (one per target), so they are computed once instead of twice."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def write_report(df: DataFrame, root: str, report: str, as_of: dt.date,
                  fmt: str = "parquet") -> str:
     """Publish a report under its date, replacing an earlier run of that date.
@@ -49,10 +64,11 @@ def write_report(df: DataFrame, root: str, report: str, as_of: dt.date,
     range-partitioned files in order. CSV output carries a header.
     """
     path = date_path(root, report, as_of)
-    writer = df.write.mode("overwrite").format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    writer.save(path)
+    with _held(df) as rows:
+        writer = rows.write.mode("overwrite").format(fmt)
+        if fmt == "csv":
+            writer = writer.option("header", "true")
+        writer.save(path)
     return path
 
 
@@ -66,17 +82,19 @@ def write_by_department(df: DataFrame, root: str, as_of: dt.date,
     each part's files are in report order and no department is written by a
     single task.
     """
-    parts = (df.withColumn(SHEET, F.col("sort_to_sheet"))
-             .unionByName(df.withColumn(SHEET, F.lit(rules.departments[0]))))
+    # Each row goes to its department and to 'all', generated in one pass.
+    parts = df.withColumn(SHEET, F.explode(F.array(F.col("sort_to_sheet"),
+                                                   F.lit(rules.departments[0]))))
     order = [F.col(SHEET), F.desc_nulls_first("count_active_holds")]
     if "record_id" in df.columns:
         order.append(F.col("record_id"))
-    ordered = parts.repartitionByRange(*order).sortWithinPartitions(*order)
     path = date_path(root, NO_COPIES_DATASET, as_of)
-    writer = ordered.write.mode("overwrite").format(fmt).partitionBy(SHEET)
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    writer.save(path)
+    with _held(parts) as rows:
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        writer = ordered.write.mode("overwrite").format(fmt).partitionBy(SHEET)
+        if fmt == "csv":
+            writer = writer.option("header", "true")
+        writer.save(path)
     return path
 
 
