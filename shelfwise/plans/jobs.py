@@ -7,7 +7,6 @@ table) and returns a lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.operators import demand, details, supply
 from shelfwise.plans.reports import ReportBuilder, location_by_branch

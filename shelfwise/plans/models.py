@@ -14,11 +14,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, RegexTokenizer,
                                 StandardScaler, StringIndexer, VectorAssembler)
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import as_of_timestamp, younger_than
-from shelfwise.operators import demand, details
+from shelfwise.operators import demand
 from shelfwise.operators.routing import department
 from shelfwise.plans.publish import bib_dimension
 from shelfwise.plans.reports import ReportBuilder, applicable_limit
@@ -96,7 +97,7 @@ def routing_features(dim: DataFrame) -> DataFrame:
                       .alias("rule_department"))
 
 
-def department_pipeline(seed: int = 7) -> Pipeline:
+def department_pipeline() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="rule_department", outputCol="label"),
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^0-9a-z]+"),
@@ -109,8 +110,9 @@ def department_pipeline(seed: int = 7) -> Pipeline:
     ])
 
 
-def train_department_model(labelled: DataFrame, seed: int = 7):
-    model = department_pipeline(seed).fit(labelled)
+def train_department_model(labelled: DataFrame):
+    """Fit the department pipeline; returns the model and its label names."""
+    model = department_pipeline().fit(labelled)
     labels = model.stages[0].labels
     return model, labels
 
@@ -132,7 +134,6 @@ def department_classifier(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
               .select("record_id", F.col("bib_record_id")))
     scored = model.transform(feats.join(others, "bib_record_id", "inner"))
     to_name = IndexToString(inputCol="prediction", outputCol="suggested_department", labels=labels)
-    from pyspark.ml.functions import vector_to_array
     return (to_name.transform(scored)
             .select("record_id", "bib_record_id", "best_title", "suggested_department",
                     F.array_max(vector_to_array("probability")).alias("confidence")))

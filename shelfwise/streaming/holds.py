@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import demand, supply
 from shelfwise.plans.publish import publish_root
-from shelfwise.plans.reports import ReportBuilder, ratio_limit_test
+from shelfwise.plans.reports import ratio_limit_test
 from shelfwise.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules, as_date
 from shelfwise.sources.catalog import load_catalog, table_path
 from shelfwise.sources.schemas import HOLD_REQUESTS

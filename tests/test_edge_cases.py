@@ -6,7 +6,6 @@ All titles, patrons and holds below are made up for the tests.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from catalog_builder import CatalogBuilder
 from shelfwise.plans import jobs
