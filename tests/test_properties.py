@@ -212,3 +212,30 @@ def test_report_layout_by_name(spark, sf_small):
         "count_active_holds", "count_active_copies", "count_copies_on_order", "ratio_holds_to_copies"]
     assert publish.report_layout(b.no_copies_report, "holds_no_copies").columns[:3] == [
         "sort_to_sheet", "bib_record_num", "publish_year"]
+
+
+def test_hot_title_join_is_split_by_adaptive_execution(spark, data_dir):
+    """One title holds about a tenth of all holds; with skew thresholds scaled
+    down to this data size, the hold-grain join on the title key runs as a
+    skew-split sort-merge join instead of one oversized task."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = jobs.eligible_holds_job(spark, f"{data_dir}/sf0.01")
+        rows = df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true) [record_id" in plan
+    assert len(rows) == len({r["hold_id"] for r in rows})
