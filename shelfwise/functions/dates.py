@@ -24,9 +24,18 @@ US_PER_30_DAY_MONTH = 30 * US_PER_DAY
 US_PER_YEAR = 31_557_600_000_000  # 365.25 days
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal, independent of any time zone.
+
+    Built from ISO text: a Python datetime literal would become a zoned
+    timestamp and shift with the session or process time zone.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def as_of_timestamp(as_of: dt.date) -> Column:
     """Midnight of the report date as a ``timestamp_ntz`` literal."""
-    return F.lit(dt.datetime(as_of.year, as_of.month, as_of.day))
+    return ntz_literal(dt.datetime(as_of.year, as_of.month, as_of.day))
 
 
 def _micros_of_day(ts: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import (US_PER_DAY, as_of_timestamp, calendar_age_days,
-                                       younger_than)
+                                       ntz_literal, younger_than)
 from shelfwise.functions.numeric import holds_ratio
 from shelfwise.operators import demand, details
 from shelfwise.plans.reports import ReportBuilder, applicable_limit
@@ -328,7 +328,7 @@ def weekly_hold_trend(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     per-(target, week) counts."""
     as_of = as_date(as_of)
     end = as_of_timestamp(as_of)
-    start = F.lit(dt.datetime(as_of.year, as_of.month, as_of.day) - dt.timedelta(days=7 * weeks))
+    start = ntz_literal(dt.datetime(as_of.year, as_of.month, as_of.day) - dt.timedelta(days=7 * weeks))
     holds = demand.eligible_holds(load_catalog(spark, root))
     week = F.floor(F.timestamp_diff("MICROSECOND", start, F.col("placed_gmt"))
                    / F.lit(7 * US_PER_DAY))
@@ -348,7 +348,7 @@ def expiring_holds(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: in
     left, so staff can contact patrons before their holds lapse."""
     as_of = as_date(as_of)
     start = as_of_timestamp(as_of)
-    end = F.lit(dt.datetime(as_of.year, as_of.month, as_of.day) + dt.timedelta(days=days))
+    end = ntz_literal(dt.datetime(as_of.year, as_of.month, as_of.day) + dt.timedelta(days=days))
     cat = load_catalog(spark, root)
     expiry = (demand.distinct_holds(cat.hold_requests, ("id", "expires_gmt"))
               .withColumnRenamed("id", "hold_id"))

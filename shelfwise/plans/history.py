@@ -9,6 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.dates import ntz_literal
 from shelfwise.plans.publish import publish_root
 from shelfwise.plans.reports import ReportBuilder
 from shelfwise.rules import DEFAULT_RULES, Rules, as_date
@@ -75,7 +76,7 @@ def hold_upsert_merge(spark: SparkSession, root: str, out_root: str | None = Non
     """
     base = f"{publish_root(spark, out_root)}/tables/holds"
     batch = read_table(spark, root, "hold_requests")
-    cutoff = F.lit(dt.datetime.fromisoformat(prior_before))
+    cutoff = ntz_literal(dt.datetime.fromisoformat(prior_before))
     prior = (batch.filter(F.col("placed_gmt") < cutoff).dropDuplicates(["id"])
              .withColumn("pickup_location_code", F.lit("old")))
     path = f"{base}/version=0"
