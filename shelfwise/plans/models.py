@@ -62,6 +62,15 @@ def hold_demand_forecast(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     return monthly_trend(counts, ["record_id", "bcode2"], months)
 
 
+def hold_demand_forecast_by_material(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                                     months: int = 6) -> DataFrame:
+    """Next month's eligible holds per material code (NULL: titles without a
+    code or bib row), from the trend of the material's monthly totals."""
+    as_of = as_date(as_of)
+    holds = demand.eligible_holds(load_catalog(spark, root), target_columns=("bcode2",))
+    return monthly_trend(monthly_counts(holds, ["bcode2"], as_of, months), ["bcode2"], months)
+
+
 def forecast_backtest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                       months: int = 6) -> DataFrame:
     """Mean absolute error of the trend forecast and of repeating the last

@@ -30,6 +30,16 @@ def test_forecast_matches_least_squares(spark, sf_small):
         assert got[rid]["forecast_next_month"] == pytest.approx(max(0.0, intercept), abs=1e-9)
 
 
+def test_material_forecast_sums_target_trends(spark, sf_small):
+    per_target = models.hold_demand_forecast(spark, sf_small).groupBy("bcode2").agg(
+        F.sum("mean_per_month").alias("m"), F.sum("slope_per_month").alias("s"))
+    per_material = models.hold_demand_forecast_by_material(spark, sf_small)
+    got = {r["bcode2"]: r for r in per_material.collect()}
+    for r in per_target.collect():
+        assert got[r["bcode2"]]["mean_per_month"] == pytest.approx(r["m"])
+        assert got[r["bcode2"]]["slope_per_month"] == pytest.approx(r["s"])
+
+
 def test_forecast_backtest_reports_errors(spark, sf_small):
     row = models.forecast_backtest(spark, sf_small).first()
     assert row["targets"] > 0 and row["trend_mae"] >= 0 and row["last_month_mae"] >= 0
