@@ -239,3 +239,18 @@ def test_hot_title_join_is_split_by_adaptive_execution(spark, data_dir):
                 spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true) [record_id" in plan
     assert len(rows) == len({r["hold_id"] for r in rows})
+
+
+@pytest.mark.parametrize("root_name", ["sf0.001", "odd"])
+def test_hold_breakdowns_account_for_every_hold(spark, data_dir, root_name):
+    from shelfwise.plans import diagnostics, quality
+    root = f"{data_dir}/{root_name}"
+    distinct = spark.read.parquet(f"{root}/hold_requests.parquet").select("id").distinct().count()
+    by_reason = analytics.excluded_holds_breakdown(spark, root).agg(F.sum("holds")).first()[0]
+    by_level = diagnostics.holds_by_level(spark, root).agg(F.sum("hold_count")).first()[0]
+    verdicts = quality.hold_validation_quarantine(spark, root, tempfile.mkdtemp(prefix="shelfwise-v-"))
+    assert by_reason == by_level == verdicts.count() == distinct
+    reported = analytics.excluded_holds_breakdown(spark, root).filter("reason = 'reported'")
+    eligible_reportable = jobs.active_hold_counts_job(spark, root).agg(
+        F.sum("count_eligible_holds")).first()[0]
+    assert reported.first()["holds"] == eligible_reportable
