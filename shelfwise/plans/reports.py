@@ -60,9 +60,10 @@ def applicable_limit(level: Column, bcode2: Column, rules: Rules) -> Column:
 class ReportBuilder:
     """Builds every report of one report date from one catalog.
 
-    Intermediate frames are lazy and shared, so a job that publishes several
-    reports plans the demand summary once; ``persist_base`` keeps it cached
-    between the reports' actions.
+    Intermediate frames are lazy and shared. Every report reads the one wide
+    per-target frame (``target_summary``), so each report scans the hold table
+    once; a job that publishes several reports persists ``report_waterfall``
+    between their writes.
     """
 
     cat: Catalog
