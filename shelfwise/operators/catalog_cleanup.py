@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import first_digit_run, word_set
-from shelfwise.session import checkpoint_root
+from shelfwise.operators.graph import connected_components
 from shelfwise.sources.catalog import Catalog
 
 
@@ -133,38 +133,6 @@ def family_edges(cat: Catalog, min_isbn_digits: int = 10) -> DataFrame:
             .distinct())
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = 64) -> DataFrame:
-    """Smallest node id of each node's connected component.
-
-    Min-label propagation with pointer jumping: each round every node takes
-    the smallest label among itself and its neighbours, then the label of its
-    label. Rounds grow roughly with the log of the component diameter. The
-    labels are checkpointed to the shared checkpoint folder every round, so a
-    lost executor recomputes one round, not the whole loop.
-    """
-    checkpoint_root(spark)
-    und = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = und.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (und.join(labels.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_offer")))
-        stepped = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("_offer", "label")).alias("label")))
-        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("_up"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("_up", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
-
-
 def title_families(spark: SparkSession, cat: Catalog) -> DataFrame:
     nodes = cat.bib_records.select(F.col("record_id").alias("node")).distinct()
     comps = connected_components(spark, nodes, family_edges(cat))

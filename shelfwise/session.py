@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins at runtime,
 # splits skewed shuffle partitions (a single title can hold a tenth of all
@@ -58,3 +58,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Cuts the lineage like a checkpoint, but computes the rows only once, and a
+    lost executor takes nothing with it.
+    """
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
