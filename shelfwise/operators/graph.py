@@ -23,14 +23,16 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     tree, so it becomes the root. Pointer jumping flattens the trees, the edges
     are rewritten between roots, and the loop ends when none is left. Every
     round at least halves the components that have an edge, whatever the
-    diameter. ``on_round`` is called with the number of each round.
+    diameter. Both directions of an edge come from one reading of ``edges``, since
+    a one-way edge could close a longer cycle. ``on_round`` is called with the number of each round.
 
     Each step is written to the shared checkpoint folder, so a lost executor
     costs one step. Only emptiness is ever brought to the driver.
     """
-    ends = edges.filter(F.col("src") != F.col("dst")).select("src", "dst")
-    live = written(spark, ends.unionByName(
-        ends.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "edges")
+    there = F.struct(F.col("src").alias("src"), F.col("dst").alias("dst"))
+    back = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    live = written(spark, edges.filter(F.col("src") != F.col("dst"))
+                   .select(F.explode(F.array(there, back)).alias("e")).select("e.*").distinct(), "edges")
     labels = None
     number = 0
     while not live.isEmpty():
