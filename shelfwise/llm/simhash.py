@@ -93,7 +93,7 @@ def _tile_links(distance: int):
         side = table.column("second").to_numpy()
         bits = table.column("bits").to_numpy().view(np.uint64)
         node = table.column("node").to_numpy()
-        order = np.argsort(side, kind="stable")
+        order = np.lexsort((node, side))  # the same links if the task runs again
         bits, node, first = bits[order], node[order], int((~side).sum())
         within = table.column("a")[0] == table.column("b")[0]
         u, v = np.empty(0, np.int64), np.empty(0, np.int64)
