@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,7 +34,7 @@ class PieceEncoder:
     special strings is handed to the library whole.
     """
 
-    def __init__(self, definition: bytes, remembered: int = 400_000, batch_bytes: int = 2_000_000):
+    def __init__(self, definition: bytes, remembered: int = 800_000, batch_bytes: int = 2_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -46,21 +47,19 @@ class PieceEncoder:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        out: list[bytes] = []
+    def parts(self, texts: list[str]) -> Iterator[tuple[slice, list[bytes]]]:
+        """Little-endian unsigned 32-bit ids of each text, for a few neighbouring texts at a time."""
         for part in slices_by_bytes([len(t) for t in texts], self.batch_bytes):
             pieces = [[t] if any(s in t for s in self.special) else PIECE.findall(t)
                       for t in texts[part]]
             unseen = list(set().union(*pieces) - self.known.keys())
-            found = dict(zip(unseen, self._library(unseen)))
-            table = self.known
-            if len(table) + len(found) <= self.remembered:
-                table.update(found)
-            else:
-                table = table | found
-            out += [b"".join(map(table.__getitem__, p)) for p in pieces]
-        return out
+            self.known.update(zip(unseen, self._library(unseen)))
+            yield part, [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+            for piece in unseen[max(0, self.remembered - len(self.known) + len(unseen)):]:
+                del self.known[piece]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return [ids for _, part in self.parts(texts) for ids in part]
 
 
 @lru_cache(maxsize=2)

@@ -30,19 +30,21 @@ def document_pieces(spark: SparkSession, docs: DataFrame, vocabulary: str, end_i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, number, ids = [], [], []
-            for i, whole in enumerate(piece_encoder(definition.value).encode(texts(batch, "_text"))):
-                whole += end
-                for n, at in enumerate(range(0, len(whole), 4 * capacity)):
-                    rows.append(i)
-                    number.append(n)
-                    ids.append(whole[at:at + 4 * capacity])
-            number = np.array(number, dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_key").take(pa.array(rows, pa.int32())), pa.array(number),
-                 pa.array(number.astype(np.int64) * capacity),
-                 pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                ["_key", "piece", "start", "length", "ids"])
+            keys = batch.column("_key")
+            for part, encoded in piece_encoder(definition.value).parts(texts(batch, "_text")):
+                rows, number, ids = [], [], []
+                for i, whole in enumerate(encoded, part.start):
+                    whole += end
+                    for n, at in enumerate(range(0, len(whole), 4 * capacity)):
+                        rows.append(i)
+                        number.append(n)
+                        ids.append(whole[at:at + 4 * capacity])
+                number = np.array(number, dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [keys.take(pa.array(rows, pa.int32())), pa.array(number),
+                     pa.array(number.astype(np.int64) * capacity),
+                     pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
+                    ["_key", "piece", "start", "length", "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
     return (docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))

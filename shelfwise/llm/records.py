@@ -67,9 +67,8 @@ def write_records(spark: SparkSession, docs: DataFrame, vocabulary: str, folder:
         offsets, tokens, out = [0], 0, None
         for batch in batches:
             keys = batch.column("_key").to_pylist()
-            whole = texts(batch, "_text")
-            for part in slices_by_bytes([len(t) for t in whole], 2_000_000):
-                for doc, ids in zip(keys[part], encoder.encode(whole[part])):
+            for part, encoded in encoder.parts(texts(batch, "_text")):
+                for doc, ids in zip(keys[part], encoded):
                     ids = np.append(np.frombuffer(ids, "<u4"), end_id).astype(kind)
                     record = framed(struct.pack(HEAD, doc is not None, kind.itemsize, doc or 0) + ids.tobytes())
                     if out is None:
