@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,8 @@ from pyspark.sql.types import LongType, StringType, StructField
 
 from shelfwise.llm.frames import add_columns, raw_texts
 
-BASE = np.uint64(0x9E3779B97F4A7C15)
-UNDO = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+BASE = 0x9E3779B97F4A7C15  # odd, so that a power of it can be divided out again
+UNDO = pow(BASE, -1, 1 << 64)
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -22,36 +23,43 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
+@lru_cache(maxsize=2)
+def _powers(base: int, size: int) -> np.ndarray:
+    powers = np.full(size, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
+
+
+def digests(hashes: np.ndarray, start: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """What the runs of words read, as one hash each, wherever they stand."""
+    size = 1 << max(16, len(hashes).bit_length())
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _powers(BASE, size)[:len(hashes)], out=total[1:])
+    return ((total[start + words] - total[start]) * _powers(UNDO, size)[start]
+            + words.astype(np.uint64)).view(np.int64)
+
+
 def segments(hashes: np.ndarray, window: int, gram: int = 4) -> tuple[np.ndarray, ...]:
-    """(anchor, digest, start, words) of the segments that hold all windows of a document.
+    """(anchor, start, words) of the segments that hold all windows of a document.
 
     A window's anchor is the smallest hash of its runs of ``gram`` words, so
     equal windows have equal anchors in every document. Neighbouring windows
-    with the same anchor form one segment. The digest tells what the whole
-    segment reads.
+    with the same anchor form one segment.
     """
     n = len(hashes)
     if n < window:
-        return (np.empty(0, np.int64),) * 4
-    grams = np.zeros(n - gram + 1, np.uint64)
-    for i in range(gram):
-        grams = grams * BASE + hashes[i:n - gram + 1 + i]
-    grams ^= grams >> np.uint64(31)
-    grams *= BASE
-    grams ^= grams >> np.uint64(29)
-    views = np.lib.stride_tricks.sliding_window_view(grams, window - gram + 1)
-    place = np.arange(len(views)) + views.argmin(axis=1)
-    start = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-    words = np.r_[start[1:], len(views)] - start + window - 1
-    power = np.full(n + 1, BASE)
-    power[0] = 1
-    power = np.cumprod(power)
-    total = np.r_[np.uint64(0), np.cumsum(hashes * power[:-1])]
-    back = np.full(n + 1, UNDO)
-    back[0] = 1
-    back = np.cumprod(back)
-    digest = (total[start + words] - total[start]) * back[start] + words.astype(np.uint64)
-    return grams[place[start]].view(np.int64), digest.view(np.int64), start, words
+        return (np.empty(0, np.int64),) * 3
+    grams = hashes[:n - gram + 1]
+    for i in range(1, gram):
+        grams = grams * np.uint64(BASE) + hashes[i:n - gram + 1 + i]
+    grams = (grams ^ grams >> np.uint64(31)) * np.uint64(BASE)
+    width, low = 1, grams
+    while width < window - gram + 1:
+        step = min(width, window - gram + 1 - width)
+        low = np.minimum(low[:-step], low[step:])
+        width += step
+    start = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
+    return low[start].view(np.int64), start, np.r_[start[1:], len(low)] - start + window - 1
 
 
 class WaveletMatrix:
@@ -104,18 +112,23 @@ class FMIndex:
         self.group = np.repeat(np.arange(len(new)), np.diff(np.r_[new, len(rows)]))
         self.first_owner = np.minimum.reduceat(owners[rows], new)
 
-    def search(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The suffixes (from, to) that begin with the window at each of the text's places."""
-        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.symbols))
+    def _bound(self, starts: np.ndarray, at: int) -> np.ndarray:
+        places = np.full(len(starts), at)
         for i in reversed(range(self.window)):
             symbol = self.symbols[starts + i]
-            low = self.before[symbol] + self.bwt.rank(symbol, low)
-            high = self.before[symbol] + self.bwt.rank(symbol, high)
-        return low, high
+            places = self.before[symbol] + self.bwt.rank(symbol, places)
+        return places
 
-    def first_owners(self, starts: np.ndarray, batch: int = 1 << 18) -> np.ndarray:
-        """The smallest owner of each window, over all its occurrences."""
-        found = [self.search(starts[i:i + batch])[0] for i in range(0, len(starts), batch)]
+    def search(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The suffixes (from, to) that begin with the window at each of the text's places."""
+        return self._bound(starts, 0), self._bound(starts, len(self.symbols))
+
+    def first_owners(self, starts: np.ndarray, batch: int = 1 << 16) -> np.ndarray:
+        """The smallest owner of each window, over all its occurrences.
+
+        The windows are in the index themselves, so the first suffix is enough.
+        """
+        found = [self._bound(starts[i:i + batch], 0) for i in range(0, len(starts), batch)]
         return self.first_owner[self.group[np.concatenate(found)]]
 
 
@@ -164,64 +177,67 @@ def _search(held: list[pa.RecordBatch], window: int) -> pa.RecordBatch:
 
 
 def repeated_windows(docs: DataFrame, window: int, shard_words: int = 1_000_000) -> DataFrame:
-    """(_key, _copy, found): for each segment that may repeat, its start and its windows' first owners.
-
-    ``docs`` has _key, _copy and _text. Only segments whose anchor two
-    documents have can hold a repeated window. Of segments that read the same,
-    one is indexed and searched, for the smallest key that has it. Sorted by
-    anchor, they form shards of about ``shard_words`` words; all equal windows
-    are in one shard, so each document is searched in just the shards that can
-    hold its windows.
+    """(_key, _found): each segment that may repeat, with its windows' first owners.
+
+    ``docs`` has _key and _text. Only segments whose anchor two documents have
+    can hold a repeated window. Of segments that read the same, one is indexed
+    and searched, for the smallest key that has it. Sorted by anchor, they form
+    shards of about ``shard_words`` words; all equal windows are in one shard,
+    so each document is searched in just the shards that can hold its windows.
     """
     def cut(batches):
         for batch in batches:
-            rows, parts = [], []
-            for i, text in enumerate(raw_texts(batch, "_text")):
-                part = segments(word_hashes(text), window)
-                rows.append(np.full(len(part[0]), i))
-                parts.append(part)
-            take = pa.array(np.concatenate(rows), pa.int32())
-            anchor, digest, start, words = (np.concatenate(x) for x in zip(*parts))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(digest), batch.column("_key").take(take),
-                 batch.column("_copy").take(take), pa.array(start, pa.int32()), pa.array(words, pa.int32())],
-                ["anchor", "digest", "_key", "_copy", "start", "words"])
+            keys = batch.column("_key").to_numpy()
+            out = []
+            for key, text in zip(keys, raw_texts(batch, "_text")):
+                hashes = word_hashes(text)
+                anchor, start, words = segments(hashes, window)
+                out.append((anchor, digests(hashes, start, words), np.full(len(start), key),
+                            start << 32 | words))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in zip(*out)],
+                                             ["anchor", "digest", "_key", "place"])
 
     def read(batches):
         for batch in batches:
-            rows, out = [], []
+            out = []
             wanted = batch.column("wanted").to_pylist()
-            for i, text in enumerate(raw_texts(batch, "_text")):
-                hashes = word_hashes(text).astype(np.uint32)
-                for w in wanted[i]:
-                    rows.append(i)
-                    out.append((w["anchor"], w["digest"], w["words"],
-                                hashes[w["start"]:w["start"] + w["words"]].tobytes()))
-            anchor, digest, words, text = zip(*out)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor, pa.int64()), pa.array(digest, pa.int64()),
-                 batch.column("_key").take(pa.array(rows, pa.int32())),
-                 pa.array(words, pa.int32()), pa.array(text, pa.binary())],
-                ["anchor", "digest", "_key", "words", "hashes"])
-
-    every = docs.mapInArrow(
-        cut, "anchor long, digest long, _key long, _copy long, start int, words int").repartition("anchor")
+            for key, text, parts in zip(batch.column("_key").to_pylist(), raw_texts(batch, "_text"), wanted):
+                hashes = word_hashes(text)
+                for w in present(hashes, parts):
+                    start, words = w["place"] >> 32, w["place"] & 0xFFFFFFFF
+                    out.append((w["anchor"], w["digest"], key, words,
+                                hashes[start:start + words].astype(np.uint32).tobytes()))
+            columns = zip(*out) if out else [()] * 5
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                             ["anchor", "digest", "_key", "words", "hashes"])
+
+    every = docs.select("_key", "_text").mapInArrow(
+        cut, "anchor long, digest long, _key long, place long").repartition("anchor")
     variants = every.groupBy("anchor", "digest").agg(
-        F.min(F.struct("_key", "_copy", "start", "words")).alias("first"), F.max("_key").alias("last"))
-    shared = (variants.groupBy("anchor").agg(F.min("first._key").alias("a"), F.max("last").alias("b"))
+        F.min("_key").alias("first"), F.max("_key").alias("last"), F.min_by("place", "_key").alias("place"))
+    shared = (variants.groupBy("anchor").agg(F.min("first").alias("a"), F.max("last").alias("b"))
               .filter("a < b").select("anchor"))
     wanted = (variants.join(shared, "anchor", "left_semi")
-              .select("first._key", "first._copy",
-                      F.struct("anchor", "digest", "first.start", "first.words").alias("w"))
-              .groupBy("_key", "_copy").agg(F.collect_list("w").alias("wanted")))
-    owners = (docs.join(wanted, ["_key", "_copy"])
+              .select(F.col("first").alias("_key"), F.struct("anchor", "digest", "place").alias("w"))
+              .groupBy("_key").agg(F.collect_list("w").alias("wanted")))
+    owners = (docs.join(wanted, "_key")
               .mapInArrow(read, "anchor long, digest long, _key long, words int, hashes binary")
               .repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_search_shards(window, shard_words),
                           "anchor long, digest long, owners array<long>"))
     return (every.join(shared, "anchor", "left_semi").join(owners, ["anchor", "digest"])
             .filter(F.exists("owners", lambda o: o < F.col("_key")))
-            .groupBy("_key", "_copy").agg(F.collect_list(F.struct("start", "owners")).alias("_found")))
+            .groupBy("_key").agg(F.collect_list(F.struct("place", "digest", "owners")).alias("_found")))
+
+
+def present(hashes: np.ndarray, parts: list[dict]) -> list[dict]:
+    """Those parts that the text holds at their place; rows that repeat a key get each other's."""
+    place = np.array([p["place"] for p in parts])
+    start, words = place >> 32, place & 0xFFFFFFFF
+    inside = np.flatnonzero(start + words <= len(hashes))
+    same = digests(hashes, start[inside], words[inside]) == np.array([p["digest"] for p in parts])[inside]
+    return [parts[i] for i in inside[same]]
 
 
 def remove_repeated_words(docs: DataFrame, window: int = 13, text: str = "text",
@@ -236,27 +252,25 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, text: str = "text",
     or to rows with its own key. Keys are integers.
     """
     given = docs.select(F.col(key).cast("long").alias("_key"), F.col(text).alias("_text"))
-    keyed = given.filter("_key IS NOT NULL").select("_key", F.xxhash64("_text").alias("_copy"), "_text")
-    joined = (keyed.join(repeated_windows(keyed, window), ["_key", "_copy"], "left")
-              .select("_key", "_text", "_found"))
-    rest = given.filter("_key IS NULL").select("_key", "_text", F.lit(None).cast(
-        joined.schema["_found"].dataType).alias("_found"))
+    keyed = given.filter("_key IS NOT NULL")
+    joined = keyed.join(repeated_windows(keyed, window), "_key", "left")
+    rest = given.filter("_key IS NULL").withColumn("_found", F.lit(None).cast(joined.schema["_found"].dataType))
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         totals, removed, kept = [], [], []
         keys, found = batch.column("_key").to_pylist(), batch.column("_found").to_pylist()
         for own, body, parts in zip(keys, raw_texts(batch, "_text"), found):
             words = body.split()
-            gone = np.zeros(len(words), bool)
-            for part in parts or ():
-                for i, owner in enumerate(part["owners"], part["start"]):
+            gone = bytearray(len(words))
+            for part in present(word_hashes(body), parts) if parts else ():
+                for i, owner in enumerate(part["owners"], part["place"] >> 32):
                     if owner < own:
-                        gone[i:i + window] = True
+                        gone[i:i + window] = b"\1" * window
             totals.append(len(words))
-            removed.append(int(gone.sum()))
-            kept.append(b" ".join(w for w, g in zip(words, gone.tolist()) if not g).decode())
+            removed.append(sum(gone))
+            kept.append(b" ".join(w for w, g in zip(words, gone) if not g) if parts else b" ".join(words))
         return {"n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
-                "kept": pa.array(kept, pa.string())}
+                "kept": pa.array(kept, pa.binary()).cast(pa.string())}
 
     return (add_columns(joined.unionByName(rest), compute,
                         [StructField("n_words", LongType()), StructField("n_removed", LongType()),

@@ -284,7 +284,8 @@ def test_substring_dedup(spark, docs, corpus, shard_words, monkeypatch):
     found = substrings.remove_repeated_words(docs).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == wanted
     assert sum(n for _, n, _ in wanted.values()) > 0
-    assert substrings.remove_repeated_words(odd_rows(spark, corpus)).count() == len(corpus) + 3
+    odd = substrings.remove_repeated_words(odd_rows(spark, [*corpus, (corpus[3][0], corpus[9][1], "", "", "")]))
+    assert odd.count() == len(corpus) + 4
     assert substrings.remove_repeated_words(docs.limit(0)).count() == 0
 
 
