@@ -67,44 +67,56 @@ def bib_duplicate_titles(cat: Catalog) -> DataFrame:
 
 def title_similarity_pairs(cat: Catalog, threshold_num: int = 4, threshold_den: int = 5) -> DataFrame:
     """Pairs of titles of the same material whose word sets have Jaccard
-    similarity >= threshold_num / threshold_den, found exactly by prefix filtering.
-
-    Words are ranked by global frequency, rarest first. Two sets with Jaccard
-    >= t must share a word among the first |s| - ceil(t*|s|) + 1 words of each
-    (the prefix), so candidates are the pairs that share a prefix word, with
-    compatible sizes; each candidate is then verified exactly. Because
-    prefixes hold the rarest words, a candidate group is only large when many
-    titles share a rare word.
+    similarity >= threshold_num / threshold_den, found exactly.
+
+    Titles with the same words are compared once and expanded at the end. Two
+    different sets that are similar enough share at least two words among the
+    first |s| - ceil(t*|s|) + 2 of each, words being ranked by frequency,
+    rarest first. Candidates are therefore joined on pairs of such words, which
+    far fewer titles share than any single word; each is then verified. The
+    threshold must be 2/3 or more, so that different similar sets share two words.
     """
-    sets = (cat.bib_records.filter(F.col("bcode2").isNotNull())
-            .select("record_id", "bcode2", word_set(F.col("best_title_norm")).alias("words"))
-            .filter(F.size("words") > 0))
-    tokens = sets.select("record_id", "bcode2", F.explode("words").alias("word"))
+    titles = (cat.bib_records.filter(F.col("bcode2").isNotNull())
+              .select("record_id", "bcode2", F.array_sort(word_set(F.col("best_title_norm"))).alias("words"))
+              .filter(F.size("words") > 0))
+    sets = titles.groupBy("bcode2", "words").agg(F.min("record_id").alias("set_id"))
+    tokens = sets.select("set_id", "bcode2", F.explode("words").alias("word"))
     freq = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    ranked = (tokens.join(freq, "word")
-              .groupBy("record_id", "bcode2")
+    ranked = (tokens.join(freq, "word").groupBy("set_id", "bcode2")
               .agg(F.array_sort(F.collect_list(F.struct("df", "word"))).alias("ordered")))
     n = F.size("ordered")
     # Integer form of ceil(t * n) with t = num / den.
-    keep = n - F.floor((n * threshold_num + threshold_den - 1) / threshold_den) + 1
-    prefix = ranked.select("record_id", "bcode2", n.alias("n"),
-                           F.explode(F.slice("ordered", 1, keep.cast("int"))).alias("p"))
-    prefix = prefix.select("record_id", "bcode2", "n", F.col("p.word").alias("word"))
-    a, b = prefix.alias("a"), prefix.alias("b")
+    keep = n - F.floor((n * threshold_num + threshold_den - 1) / threshold_den) + 2
+    first = ranked.select("set_id", "bcode2", n.alias("n"),
+                          F.slice("ordered.word", 1, keep.cast("int")).alias("rare"))
+    keys = (first.select("set_id", "bcode2", "n", "rare", F.posexplode("rare").alias("i", "word"))
+            .select("set_id", "bcode2", "n", "word",
+                    F.explode(F.slice("rare", F.col("i") + 2, F.size("rare"))).alias("other"))
+            .select("set_id", "bcode2", "n", F.least("word", "other").alias("w1"),
+                    F.greatest("word", "other").alias("w2")))
+    a, b = keys.alias("a"), keys.alias("b")
+    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("bcode2", "w1", "w2")]
     size_ok = ((F.col("b.n") * threshold_den >= F.col("a.n") * threshold_num)
                & (F.col("a.n") * threshold_den >= F.col("b.n") * threshold_num))
-    cands = (a.join(b, (F.col("a.bcode2") == F.col("b.bcode2")) & (F.col("a.word") == F.col("b.word"))
-                    & (F.col("a.record_id") < F.col("b.record_id")) & size_ok)
-             .select(F.col("a.record_id").alias("bib_a"), F.col("b.record_id").alias("bib_b"))
-             .distinct())
-    wa = sets.select(F.col("record_id").alias("bib_a"), F.col("words").alias("wa"))
-    wb = sets.select(F.col("record_id").alias("bib_b"), F.col("words").alias("wb"))
+    cands = (a.join(b, same[0] & same[1] & same[2] & (F.col("a.set_id") < F.col("b.set_id")) & size_ok)
+             .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b")).distinct())
+    wa = sets.select(F.col("set_id").alias("set_a"), F.col("words").alias("wa"))
+    wb = sets.select(F.col("set_id").alias("set_b"), F.col("words").alias("wb"))
     inter = F.size(F.array_intersect("wa", "wb"))
     union = F.size(F.array_union("wa", "wb"))
-    return (cands.join(wa, "bib_a").join(wb, "bib_b")
-            .withColumn("_i", inter).withColumn("_u", union)
-            .filter(F.col("_i") * threshold_den >= F.col("_u") * threshold_num)
-            .select("bib_a", "bib_b", (F.col("_i") / F.col("_u")).alias("similarity")))
+    similar = (cands.join(wa, "set_a").join(wb, "set_b")
+               .withColumn("_i", inter).withColumn("_u", union)
+               .filter(F.col("_i") * threshold_den >= F.col("_u") * threshold_num)
+               .select("set_a", "set_b", (F.col("_i") / F.col("_u")).alias("similarity")))
+    # Titles of one set are similar to each other with similarity 1.
+    equal = sets.select(F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"),
+                        F.lit(1.0).alias("similarity"))
+    of_set = titles.join(sets, ["bcode2", "words"]).select("set_id", "record_id")
+    in_a = of_set.select(F.col("set_id").alias("set_a"), F.col("record_id").alias("x"))
+    in_b = of_set.select(F.col("set_id").alias("set_b"), F.col("record_id").alias("y"))
+    return (similar.unionByName(equal).join(in_a, "set_a").join(in_b, "set_b")
+            .filter((F.col("set_a") != F.col("set_b")) | (F.col("x") < F.col("y")))
+            .select(F.least("x", "y").alias("bib_a"), F.greatest("x", "y").alias("bib_b"), "similarity"))
 
 
 def family_edges(cat: Catalog, min_isbn_digits: int = 10) -> DataFrame:

@@ -84,12 +84,25 @@ def eligible_targets(cat: Catalog) -> DataFrame:
     return target_records(cat).filter(~F.col("uncataloged"))
 
 
+def open_holds(cat: Catalog, columns: tuple[str, ...] = HOLD_COLUMNS) -> DataFrame:
+    """Distinct unflagged holds, without any patron or target lookup."""
+    return distinct_holds(unflagged_holds(cat.hold_requests), columns)
+
+
+def on_eligible_targets(cat: Catalog, per_record: DataFrame,
+                        target_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Rows already aggregated per record_id, for records whose holds enter the reports.
+
+    Joining after the aggregation keeps a popular title's holds out of the join.
+    """
+    return per_record.join(eligible_targets(cat).select("record_id", *target_columns), "record_id")
+
+
 def holds_with_ptype(cat: Catalog, patron_columns: tuple[str, ...] = ()) -> DataFrame:
     """Distinct unflagged holds with the patron's type (NULL for unknown patrons)."""
     patrons = cat.patron_records.select(
         F.col("record_id").alias("patron_record_id"), "ptype_code", *patron_columns)
-    holds = distinct_holds(unflagged_holds(cat.hold_requests), HOLD_COLUMNS)
-    return holds.join(patrons, "patron_record_id", "left")
+    return open_holds(cat).join(patrons, "patron_record_id", "left")
 
 
 ELIGIBLE_COLUMNS = ("hold_id", "record_id", "record_type_code", "title_id",

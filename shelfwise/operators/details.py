@@ -166,15 +166,15 @@ def bib_location_list(cat: Catalog, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def material_type_map(cat: Catalog) -> DataFrame:
-    """Material code to display name; evaluating a code with two names fails."""
+    """Material code to display name; a code with two names fails any use of the map."""
     names = (cat.material_types.filter(F.col("code").isNotNull())
              .groupBy("code")
              .agg(F.min("name").alias("_lo"), F.max("name").alias("_hi"),
                   F.count_distinct("name").alias("_names")))
     clash = F.raise_error(F.concat(F.lit("material code has two names: "), F.col("code")))
-    return names.select(
-        "code",
-        F.when(F.col("_names") > 1, clash.cast("string")).otherwise(F.col("_lo")).alias("name"))
+    # In a filter the check runs whatever columns are read.
+    return (names.filter(F.when(F.col("_names") > 1, clash.cast("boolean")).otherwise(F.lit(True)))
+            .select("code", F.col("_lo").alias("name")))
 
 
 def material_type_pairs(cat: Catalog) -> DataFrame:

@@ -70,9 +70,13 @@ def purchase_suggestions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                     "ratio_limit", "copies_needed"))
 
 
-def queue_positions(holds: DataFrame, bucket: str = "minute") -> DataFrame:
+def queue_positions(holds: DataFrame, bucket: str = "minute",
+                    targets: DataFrame | None = None) -> DataFrame:
     """Place of each hold in its record's queue by (placed_gmt, hold_id).
 
+    With ``targets`` only the queues of their record ids are returned; the
+    lookup meets the counts, not the holds.
+
     A window over the record would put a popular title's whole queue into one
     task. Instead holds are counted per (record, time bucket) with map-side
     aggregation; a window over those counts - at most one row per bucket of
@@ -88,6 +92,8 @@ def queue_positions(holds: DataFrame, bucket: str = "minute") -> DataFrame:
         "record_id", "_bucket",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         F.sum("_n").over(per_record).alias("queue_length"))
+    if targets is not None:
+        offsets = offsets.join(targets.select("record_id"), "record_id", "left_semi")
     within = Window.partitionBy("record_id", "_bucket").orderBy("placed_gmt", "hold_id")
     return (keyed.join(offsets, ["record_id", "_bucket"], "inner")
             .select("hold_id", "record_id",
@@ -97,7 +103,9 @@ def queue_positions(holds: DataFrame, bucket: str = "minute") -> DataFrame:
 
 
 def hold_queue_position(spark: SparkSession, root: str) -> DataFrame:
-    return queue_positions(demand.eligible_holds(load_catalog(spark, root)))
+    cat = load_catalog(spark, root)
+    holds = demand.open_holds(cat, ("id", "record_id", "placed_gmt")).withColumnRenamed("id", "hold_id")
+    return queue_positions(holds, targets=demand.eligible_targets(cat))
 
 
 def top_requested_titles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
@@ -114,11 +122,13 @@ def top_requested_titles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 
 
 def duplicate_patron_holds(spark: SparkSession, root: str) -> DataFrame:
-    holds = demand.eligible_holds(load_catalog(spark, root))
-    return (holds.groupBy("patron_record_id", "record_id")
-            .agg(F.count(F.lit(1)).alias("holds"), F.min("placed_gmt").alias("first_placed"),
-                 F.max("placed_gmt").alias("last_placed"))
-            .filter(F.col("holds") >= 2))
+    cat = load_catalog(spark, root)
+    repeated = (demand.open_holds(cat, ("id", "patron_record_id", "record_id", "placed_gmt"))
+                .groupBy("patron_record_id", "record_id")
+                .agg(F.count(F.lit(1)).alias("holds"), F.min("placed_gmt").alias("first_placed"),
+                     F.max("placed_gmt").alias("last_placed"))
+                .filter(F.col("holds") >= 2))
+    return demand.on_eligible_targets(cat, repeated).select(repeated.columns)
 
 
 def blocked_patron_holds(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -283,17 +293,18 @@ def hold_wait_quantiles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
         pick(lo).cast("int").alias("p50"), pick(hi).cast("int").alias("p90"))
 
 
-def approx_distinct_patrons_per_title(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
-    """Holds and an HLL estimate of distinct patrons per target.
+def approx_distinct_patrons_per_title(spark: SparkSession, root: str) -> DataFrame:
+    """Holds and distinct patrons per target, counted exactly.
 
-    Sketches merge map-side, so a popular title costs one sketch per
-    partition. With lg_k 14 the relative standard error is about 0.8%, and
-    the sketch counts small sets exactly.
+    Holds are counted per (target, patron) first, which spreads a popular
+    title over all tasks; the second count combines map-side.
     """
-    holds = demand.eligible_holds(load_catalog(spark, root))
-    return holds.groupBy("record_id").agg(
-        F.count(F.lit(1)).alias("holds"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("patron_record_id", lg_k)).alias("patrons"))
+    cat = load_catalog(spark, root)
+    per_patron = (demand.open_holds(cat, ("id", "record_id", "patron_record_id"))
+                  .groupBy("record_id", "patron_record_id").agg(F.count(F.lit(1)).alias("_n")))
+    counts = per_patron.groupBy("record_id").agg(
+        F.sum("_n").cast("long").alias("holds"), F.count("patron_record_id").alias("patrons"))
+    return demand.on_eligible_targets(cat, counts).select("record_id", "holds", "patrons")
 
 
 def heavy_hitter_titles(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
@@ -301,8 +312,10 @@ def heavy_hitter_titles(spark: SparkSession, root: str, share: float = 0.01) ->
 
     One aggregation pass; counts are exact, and the total is a scalar
     subquery over the same aggregate."""
-    counts = (demand.eligible_holds(load_catalog(spark, root))
-              .groupBy("record_id").agg(F.count(F.lit(1)).alias("est_holds")))
+    cat = load_catalog(spark, root)
+    counts = demand.on_eligible_targets(
+        cat, demand.open_holds(cat, ("id", "record_id"))
+        .groupBy("record_id").agg(F.count(F.lit(1)).alias("est_holds"))).select("record_id", "est_holds")
     total = counts.agg(F.sum("est_holds")).scalar()
     return counts.filter(F.col("est_holds") >= F.lit(share) * total)
 
@@ -329,7 +342,8 @@ def weekly_hold_trend(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     as_of = as_date(as_of)
     end = as_of_timestamp(as_of)
     start = ntz_literal(dt.datetime(as_of.year, as_of.month, as_of.day) - dt.timedelta(days=7 * weeks))
-    holds = demand.eligible_holds(load_catalog(spark, root))
+    cat = load_catalog(spark, root)
+    holds = demand.open_holds(cat, ("id", "record_id", "placed_gmt"))
     week = F.floor(F.timestamp_diff("MICROSECOND", start, F.col("placed_gmt"))
                    / F.lit(7 * US_PER_DAY))
     in_span = (F.col("placed_gmt") >= start) & (F.col("placed_gmt") < end)
@@ -337,9 +351,10 @@ def weekly_hold_trend(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     sxx = weeks * (weeks * weeks - 1) / 12.0
     per_week = (holds.filter(in_span).withColumn("w", week)
                 .groupBy("record_id", "w").agg(F.count(F.lit(1)).alias("y")))
-    return per_week.groupBy("record_id").agg(
+    trend = per_week.groupBy("record_id").agg(
         (F.sum("y") / F.lit(float(weeks))).alias("mean_per_week"),
         ((F.sum(F.col("w") * F.col("y")) - F.lit(x_mean) * F.sum("y")) / F.lit(sxx)).alias("slope"))
+    return demand.on_eligible_targets(cat, trend).select(trend.columns)
 
 
 def expiring_holds(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
@@ -365,8 +380,8 @@ def pickup_branch_demand(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     active copies shelved at its locations, to see where demand outruns the
     shelves. Holds are summed per pickup location before the branch lookup."""
     b = _builder(spark, root, as_of, rules)
-    branch_of = b.cat.library_locations.select(F.col("code").alias("location_code"),
-                                               F.col("branch_code_num").alias("branch_code_num"))
+    branch_of = (b.cat.library_locations.filter(F.col("branch_code_num").isNotNull())
+                 .select(F.col("code").alias("location_code"), "branch_code_num"))
     counted = F.coalesce(F.col("ptype_code").isin(*rules.counted_ptypes), F.lit(False))
     holds = (demand.eligible_holds(b.cat).filter(counted)
              .groupBy(F.col("pickup_location_code").alias("location_code"))

@@ -25,13 +25,16 @@ def waterfall_of(spark: SparkSession, root: str, as_of, rules: Rules = DEFAULT_R
 def merge_report_history(history_path: str, waterfall: DataFrame, as_of: dt.date) -> None:
     """Merge one run into the history table keyed by (report_date, record_id).
 
-    The table is partitioned by report date and written with dynamic
-    partition overwrite, so a rerun replaces its own date only.
+    Each date is a folder of its own and is overwritten as a whole, so a rerun
+    replaces its own date only, also when it has no rows.
     """
-    rows = (waterfall.filter(F.col("report").isNotNull())
-            .select(F.lit(as_of).alias("report_date"), "record_id", "report"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_date").parquet(history_path))
+    (waterfall.filter(F.col("report").isNotNull()).select("record_id", "report")
+     .write.mode("overwrite").parquet(f"{history_path}/report_date={as_of.isoformat()}"))
+
+
+def read_report_history(spark: SparkSession, history_path: str) -> DataFrame:
+    return (spark.read.schema("record_id long, report string, report_date date").parquet(history_path)
+            .select("report_date", "record_id", "report"))
 
 
 def report_history_append(spark: SparkSession, root: str, out_root: str | None = None,
@@ -41,8 +44,7 @@ def report_history_append(spark: SparkSession, root: str, out_root: str | None =
     path = f"{publish_root(spark, out_root)}/history/report_membership"
     for d in dates:
         merge_report_history(path, waterfall_of(spark, root, d, rules), as_date(d))
-    return (spark.read.parquet(path)
-            .select(F.col("report_date").cast("date"), "record_id", "report"))
+    return read_report_history(spark, path)
 
 
 def report_diff_between_dates(spark: SparkSession, root: str, before="2025-12-01",

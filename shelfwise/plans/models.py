@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, RegexTokenizer,
+from pyspark.ml.feature import (HashingTF, IndexToString, RegexTokenizer,
                                 StandardScaler, StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +24,7 @@ from shelfwise.operators.routing import department
 from shelfwise.plans.publish import bib_dimension
 from shelfwise.plans.reports import ReportBuilder, applicable_limit
 from shelfwise.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules, as_date
+from shelfwise.session import written
 from shelfwise.sources.catalog import load_catalog
 
 
@@ -52,14 +53,20 @@ def monthly_counts(holds: DataFrame, keys: list[str], as_of: dt.date, months: in
             .groupBy(*keys, (-F.col("_k")).alias("x")).agg(F.count(F.lit(1)).alias("y")))
 
 
+def _placements(cat) -> DataFrame:
+    return demand.open_holds(cat, ("id", "record_id", "placed_gmt"))
+
+
 def hold_demand_forecast(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                          months: int = 6) -> DataFrame:
     """Next month's eligible holds per title or volume, from the linear trend
     of the last ``months`` complete months."""
     as_of = as_date(as_of)
-    holds = demand.eligible_holds(load_catalog(spark, root), target_columns=("bcode2",))
-    counts = monthly_counts(holds, ["record_id", "bcode2"], as_of, months)
-    return monthly_trend(counts, ["record_id", "bcode2"], months)
+    cat = load_catalog(spark, root)
+    trend = monthly_trend(monthly_counts(_placements(cat), ["record_id"], as_of, months),
+                          ["record_id"], months)
+    return demand.on_eligible_targets(cat, trend, ("bcode2",)).select(
+        "record_id", "bcode2", "mean_per_month", "slope_per_month", "forecast_next_month")
 
 
 def hold_demand_forecast_by_material(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
@@ -67,25 +74,31 @@ def hold_demand_forecast_by_material(spark: SparkSession, root: str, as_of=DEFAU
     """Next month's eligible holds per material code (NULL: titles without a
     code or bib row), from the trend of the material's monthly totals."""
     as_of = as_date(as_of)
-    holds = demand.eligible_holds(load_catalog(spark, root), target_columns=("bcode2",))
-    return monthly_trend(monthly_counts(holds, ["bcode2"], as_of, months), ["bcode2"], months)
+    cat = load_catalog(spark, root)
+    per_record = monthly_counts(_placements(cat), ["record_id"], as_of, months)
+    counts = demand.on_eligible_targets(cat, per_record, ("bcode2",)).select("bcode2", "x", "y")
+    return monthly_trend(counts, ["bcode2"], months)
 
 
 def forecast_backtest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                       months: int = 6) -> DataFrame:
     """Mean absolute error of the trend forecast and of repeating the last
-    month, predicting the last complete month from the months before it."""
+    month, predicting the last complete month from the months before it.
+
+    Every target with a hold in any of these months counts; one without
+    earlier holds is forecast 0."""
     as_of = as_date(as_of)
-    holds = demand.eligible_holds(load_catalog(spark, root))
+    cat = load_catalog(spark, root)
+    holds = _placements(cat)
     fitted = monthly_trend(monthly_counts(holds, ["record_id"], as_of, months, skip=1),
                            ["record_id"], months)
     actual = (monthly_counts(holds, ["record_id"], as_of, 1)
               .select("record_id", F.col("y").alias("actual")))
     last = (monthly_counts(holds, ["record_id"], as_of, 1, skip=1)
             .select("record_id", F.col("y").alias("last_month")))
-    joined = (fitted.join(actual, "record_id", "left").join(last, "record_id", "left")
-              .fillna(0, ["actual", "last_month"]))
-    return joined.agg(
+    joined = (fitted.join(actual, "record_id", "full_outer").join(last, "record_id", "left")
+              .fillna(0, ["forecast_next_month", "actual", "last_month"]))
+    return demand.on_eligible_targets(cat, joined).agg(
         F.avg(F.abs(F.col("forecast_next_month") - F.col("actual"))).alias("trend_mae"),
         F.avg(F.abs(F.col("last_month") - F.col("actual"))).alias("last_month_mae"),
         F.count(F.lit(1)).alias("targets"))
@@ -94,13 +107,14 @@ def forecast_backtest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 # Department classifier ---------------------------------------------------
 
 def routing_features(dim: DataFrame) -> DataFrame:
-    """Text and code features of a title for department prediction."""
-    text = F.concat_ws(" ", F.coalesce("best_title_norm", F.lit("")),
-                       F.coalesce("preferred_call_number", F.lit("")),
-                       F.regexp_replace(F.coalesce("abbv_bib_locations", F.lit("")), ",", " "))
-    return dim.select("bib_record_id", "best_title", text.alias("text"),
-                      F.coalesce("bcode2", F.lit("?")).alias("mat"),
-                      F.coalesce(F.col("first_item_itype").cast("string"), F.lit("?")).alias("itype"),
+    """Words of a title's name, author and call number, and the department the rules give it.
+
+    The locations, material and item type that the rules read are no features:
+    a row that no rule matches has none of their values, so a model of them
+    would only repeat the rules.
+    """
+    text = F.lower(F.concat_ws(" ", "best_title_norm", "best_author", "preferred_call_number"))
+    return dim.select("bib_record_id", "best_title", "best_author", text.alias("text"),
                       department(F.col("abbv_bib_locations"), F.col("bcode2"),
                                  F.col("first_item_itype"), F.col("preferred_call_number"))
                       .alias("rule_department"))
@@ -110,12 +124,9 @@ def department_pipeline() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="rule_department", outputCol="label"),
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^0-9a-z]+"),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14),
-        StringIndexer(inputCols=["mat", "itype"], outputCols=["mat_i", "itype_i"],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["mat_i", "itype_i"], outputCols=["mat_v", "itype_v"]),
-        VectorAssembler(inputCols=["tf", "mat_v", "itype_v"], outputCol="features"),
-        LogisticRegression(maxIter=60, regParam=0.01, family="multinomial"),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 14),
+        # Most words say nothing about a department; the penalty drops them.
+        LogisticRegression(maxIter=60, regParam=0.03, elasticNetParam=0.9, family="multinomial"),
     ])
 
 
@@ -131,8 +142,7 @@ def department_classifier(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     """Suggest a department for each no-copies row the rules leave in 'other'.
 
     A multinomial logistic regression is trained on every title the rules do
-    route (title words, call-number words, location prefixes, material code
-    and item type), then applied to the no-copies rows routed to 'other'.
+    route (words of title, author and call number), then applied to the no-copies rows routed to 'other'.
     """
     cat = load_catalog(spark, root)
     feats = routing_features(bib_dimension(cat, rules))
@@ -169,7 +179,8 @@ def patron_features(cat, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFr
     patrons = cat.patron_records.select(
         F.col("record_id").alias("patron_record_id"),
         F.col("owed_amt").cast("double").alias("owed"),
-        (F.timestamp_diff("DAY", F.col("activity_gmt"), end)).cast("double")
+        # A patron who was never active has been inactive since they joined.
+        (F.timestamp_diff("DAY", F.coalesce("activity_gmt", "created_gmt"), end)).cast("double")
         .alias("days_since_activity"))
     return (patrons.join(per_holds, "patron_record_id", "left")
             .join(per_loans, "patron_record_id", "left")
@@ -206,12 +217,12 @@ def copy_transfer_plan(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     as_of = as_date(as_of)
     cat = load_catalog(spark, root)
     b = ReportBuilder(cat, as_of, rules)
-    over = (b.ratio_breaches.filter(F.col("record_type_code") == "b")
+    over = written(spark, b.ratio_breaches.filter(F.col("record_type_code") == "b")
             .select(F.col("record_id").alias("title_id"), "bcode2",
                     applicable_limit(F.col("record_type_code"), F.col("bcode2"), rules)
-                    .alias("limit")))
-    branch_of = cat.library_locations.select(F.col("code").alias("location_code"),
-                                             F.col("branch_code_num").alias("branch"))
+                    .alias("limit")), "over_limit")
+    branch_of = (cat.library_locations.filter(F.col("branch_code_num").isNotNull())
+                 .select(F.col("code").alias("location_code"), F.col("branch_code_num").alias("branch")))
     counted = F.coalesce(F.col("ptype_code").isin(*rules.counted_ptypes), F.lit(False))
     wanted = (demand.eligible_holds(cat).filter(counted)
               .filter(F.col("record_type_code") == "b")
@@ -227,11 +238,11 @@ def copy_transfer_plan(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
             .select(F.col("record_id").alias("item_record_id"),
                     F.col("bib_record_id").alias("title_id"), "branch"))
     shelf = idle.groupBy("title_id", "branch").agg(F.count(F.lit(1)).alias("idle"))
-    balance = (wanted.join(shelf, ["title_id", "branch"], "full_outer")
+    balance = written(spark, wanted.join(shelf, ["title_id", "branch"], "full_outer")
                .fillna(0, ["holds", "idle"]).join(over, "title_id", "inner")
                .withColumn("keep", F.ceil(F.col("holds") / F.col("limit")).cast("long"))
                .withColumn("spare", F.greatest(F.lit(0), F.col("idle") - F.col("keep")))
-               .withColumn("short", F.greatest(F.lit(0), F.col("keep") - F.col("idle"))))
+               .withColumn("short", F.greatest(F.lit(0), F.col("keep") - F.col("idle"))), "branch_balance")
     spare_total = balance.groupBy("title_id").agg(F.sum("spare").alias("spare_total"))
     title_rank = lambda *order: F.row_number().over(Window.partitionBy("title_id").orderBy(*order))
     donors = (idle.join(balance.select("title_id", "branch", "spare"), ["title_id", "branch"])

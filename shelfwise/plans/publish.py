@@ -97,45 +97,51 @@ def published_counts(spark: SparkSession, root: str, as_of: dt.date,
 
 def daily_report_run(spark: SparkSession, root: str, out_root: str | None = None,
                      as_of=DEFAULT_AS_OF, report: str = "system-wide",
-                     rules: Rules = DEFAULT_RULES, only_incomplete: bool = False,
-                     fmt: str = "parquet") -> DataFrame:
-    """Build and publish all three reports of one report date.
+                     rules: Rules = DEFAULT_RULES, fmt: str = "parquet") -> DataFrame:
+    """Build all three reports of one report date and publish them together.
 
     ``report`` names the report of interest (system-wide, ninety-day or
-    holds-no-copies); every run builds all three. Source schemas are checked
-    before any work, and any failing stage raises, so no empty or partial
-    report is left looking complete. With ``only_incomplete`` reports whose
-    date folder already holds a finished write are kept. ``fmt`` is parquet
-    or csv (with a header row).
+    holds-no-copies); every run builds all three. They are written to a
+    staging folder first, and the date's published folders change only after
+    all three succeeded, so a failing stage leaves the date as it was.
+    ``fmt`` is parquet or csv (with a header row).
     """
     if report not in REPORT_NAMES:
         raise ValueError(f"unknown report {report!r}; expected one of {sorted(REPORT_NAMES)}")
     as_of = as_date(as_of)
     out = publish_root(spark, out_root)
+    run = sinks.start_run(spark, out, as_of)
     b = ReportBuilder(load_catalog(spark, root, verify=True), as_of, rules)
-    # The per-target tables feed all three reports; keep them between writes.
-    shared = [b.report_waterfall]
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
+    # The per-target table feeds all three reports; keep it between writes.
+    waterfall = b.report_waterfall.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name, publish in PUBLISHERS:
-            if only_incomplete and sinks.is_complete(
-                    spark, sinks.date_path(out, name, as_of)):
-                continue
-            publish(b, out, fmt)
+        for _, publish in PUBLISHERS:
+            publish(b, run, fmt)
     finally:
-        for df in shared:
-            df.unpersist()
+        waterfall.unpersist()
+    sinks.mark_staged(spark, run)
+    sinks.publish_staged(spark, out, run, [name for name, _ in PUBLISHERS], as_of)
     return published_counts(spark, out, as_of, fmt)
 
 
 def resume_report_run(spark: SparkSession, root: str, out_root: str | None = None,
                       as_of=DEFAULT_AS_OF, report: str = "system-wide",
                       rules: Rules = DEFAULT_RULES, fmt: str = "parquet") -> DataFrame:
-    """Finish a stopped daily run: republish every report of the date whose
-    folder is missing or lacks the committer's success marker."""
-    return daily_report_run(spark, root, out_root, as_of, report, rules,
-                            only_incomplete=True, fmt=fmt)
+    """Finish a stopped daily run, so that the date holds the reports of one run.
+
+    If the date's last run had staged all its reports, the rest of them is
+    published. Otherwise nothing of that run was published, and the tables may
+    have changed since, so the date is built anew.
+    """
+    as_of = as_date(as_of)
+    out = publish_root(spark, out_root)
+    names = [name for name, _ in PUBLISHERS]
+    run = sinks.last_run(spark, out, as_of)
+    if run and sinks.is_staged(spark, run):
+        sinks.publish_staged(spark, out, run, names, as_of)
+        if all(sinks.is_complete(spark, sinks.date_path(out, name, as_of)) for name in names):
+            return published_counts(spark, out, as_of, fmt)
+    return daily_report_run(spark, root, out, as_of, report, rules, fmt)
 
 
 def system_wide_published(spark: SparkSession, root: str, out_root: str | None = None,
@@ -238,7 +244,7 @@ def bib_dimension(cat, rules: Rules = DEFAULT_RULES) -> DataFrame:
                 F.col("cataloging_date_gmt").cast("date").alias("cataloging_date"),
                 "best_title", "best_title_norm", "best_author")
             .join(labels, "bib_record_id", "left")
-            .join(F.broadcast(names), "bcode2", "left")
+            .join(names, "bcode2", "left")
             .join(by_title(details.bib_call_number(cat), "record_id"), "bib_record_id", "left")
             .join(pcn, "bib_record_id", "left")
             .join(details.first_item_type(cat), "bib_record_id", "left")

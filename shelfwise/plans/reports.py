@@ -170,7 +170,7 @@ class ReportBuilder:
             F.col("code").alias("bcode2"), F.col("name").alias("media_type"))
         rows = (self._with_labels(self.ratio_breaches)
                 .join(self._title_details(), "title_id", "inner")
-                .join(F.broadcast(names), "bcode2", "inner")
+                .join(names, "bcode2", "inner")
                 .join(self._call_numbers(), "title_id", "left")
                 .select("bib_num", "vol", "publish_year", "cat_date", "media_type",
                         "best_title", "best_title_norm", "call_number",
@@ -214,7 +214,7 @@ class ReportBuilder:
         copies = by_title(details.first_copies(cat))
         rows = (targets
                 .join(self._title_details(), "title_id", "inner")
-                .join(F.broadcast(names), "bcode2", "left")
+                .join(names, "bcode2", "left")
                 .join(title_fields, "title_id", "left")
                 .join(copies, "title_id", "left")
                 .withColumn("call_number",

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 DEFAULT_FETCH_SIZE = 5000
 
 
-def range_predicates(key: str, lower: int, upper: int, partitions: int) -> list[str]:
-    """SQL predicates of ``partitions`` disjoint key ranges covering every row."""
+def range_predicates(key: str, lower: int | None, upper: int | None, partitions: int) -> list[str]:
+    """SQL predicates of ``partitions`` disjoint key ranges covering every row.
+
+    Without bounds, as an empty relation has none, one range covers all.
+    """
     partitions = max(1, int(partitions))
-    if partitions == 1 or upper <= lower:
+    if partitions == 1 or lower is None or upper is None or upper <= lower:
         return ["1 = 1"]
     stride = max(1, (upper - lower) // partitions)
     bounds = [lower + stride * i for i in range(1, partitions)]

@@ -44,6 +44,67 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.exists(marker))
 
 
+# A run stages its reports below <root>/_runs/report_date=<date>/<run>/. Runs are
+# numbered, so the last one of a date is known after a restart.
+STAGED = "_STAGED"
+
+
+def _runs(spark: SparkSession, root: str, as_of: dt.date) -> list[str]:
+    fs, folder = _fs_and_path(spark, f"{root.rstrip('/')}/_runs/report_date={as_of.isoformat()}")
+    if not fs.exists(folder):
+        return []
+    return sorted(str(s.getPath()) for s in fs.listStatus(folder))
+
+
+def start_run(spark: SparkSession, root: str, as_of: dt.date) -> str:
+    """A new staging folder, after all earlier ones of the date."""
+    number = len(_runs(spark, root, as_of)) + 1
+    run = f"{root.rstrip('/')}/_runs/report_date={as_of.isoformat()}/{number:06d}"
+    fs, folder = _fs_and_path(spark, run)
+    fs.mkdirs(folder)
+    return run
+
+
+def last_run(spark: SparkSession, root: str, as_of: dt.date) -> str | None:
+    runs = _runs(spark, root, as_of)
+    return runs[-1] if runs else None
+
+
+def mark_staged(spark: SparkSession, run: str) -> None:
+    """Record that a run has staged all its reports."""
+    fs, marker = _fs_and_path(spark, f"{run}/{STAGED}")
+    fs.create(marker).close()
+
+
+def is_staged(spark: SparkSession, run: str) -> bool:
+    fs, marker = _fs_and_path(spark, f"{run}/{STAGED}")
+    return bool(fs.exists(marker))
+
+
+def publish_staged(spark: SparkSession, root: str, run: str, reports: list[str], as_of: dt.date) -> None:
+    """Move a run's staged reports to their date folders; calling it again finishes what is left.
+
+    The folder that a report replaces moves into the run's own folder, so
+    nothing is deleted and the earlier version can still be looked up.
+    """
+    for report in reports:
+        fs, staged = _fs_and_path(spark, date_path(run, report, as_of))
+        if not fs.exists(staged):
+            continue
+        _, target = _fs_and_path(spark, date_path(root, report, as_of))
+        if fs.exists(target):
+            _, replaced = _fs_and_path(spark, f"{run}/replaced/{report}")
+            fs.mkdirs(replaced.getParent())
+            _move(fs, target, replaced)
+        fs.mkdirs(target.getParent())
+        _move(fs, staged, target)
+
+
+def _move(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
+
+
 @contextmanager
 def _held(df: DataFrame):
     """Keep a report's rows cached while it is written: a sorted write samples

@@ -16,6 +16,7 @@ restarts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +30,17 @@ from shelfwise.sources.schemas import HOLD_REQUESTS
 BATCH = "batch_id"
 
 
-def hold_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the hold files at ``path`` (a folder, or one file) in file order."""
+def hold_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the hold files at ``path`` (a folder, or one file), oldest first.
+
+    A micro-batch takes all waiting files unless ``max_files_per_trigger`` is set.
+    """
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = (spark.readStream.schema(HOLD_REQUESTS)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+    reader = spark.readStream.schema(HOLD_REQUESTS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
         reader = reader.option("pathGlobFilter", jpath.getName())
         path = jpath.getParent().toString()
@@ -74,7 +79,7 @@ def _source(spark, root, source):
 
 
 def hold_stream_ingest(spark: SparkSession, root: str, out_root: str | None = None,
-                       source: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                       source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each distinct hold once to the hold table, surviving restarts.
 
     The file sink commits each batch in its metadata log together with the
@@ -119,7 +124,7 @@ def _running_counts(holds: DataFrame, rules: Rules) -> DataFrame:
 
 def stream_active_hold_counts(spark: SparkSession, root: str, out_root: str | None = None,
                               source: str | None = None, rules: Rules = DEFAULT_RULES,
-                              max_files_per_trigger: int = 1) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-target active and eligible hold counts, kept current as holds stream in."""
     folder = job_folder(spark, out_root, "active_hold_counts")
     counts = _running_counts(
@@ -144,7 +149,7 @@ def static_supply(cat, as_of, rules: Rules) -> DataFrame:
 
 def stream_ratio_alerts(spark: SparkSession, root: str, out_root: str | None = None,
                         as_of=DEFAULT_AS_OF, source: str | None = None,
-                        rules: Rules = DEFAULT_RULES, max_files_per_trigger: int = 1) -> DataFrame:
+                        rules: Rules = DEFAULT_RULES, max_files_per_trigger: int | None = None) -> DataFrame:
     """One alert per target, the first time streamed holds push it over its limit.
 
     Supply is static at the report date and written once per run, which cuts
@@ -163,6 +168,13 @@ def stream_ratio_alerts(spark: SparkSession, root: str, out_root: str | None = N
     alerts_path, log_path = f"{folder}/alerts", f"{folder}/log"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)  # read twice, and stateful
+        try:
+            record_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def record_batch(batch: DataFrame, batch_id: int) -> None:
         _log_writer(log_path)(batch, batch_id)
         supplied = batch.join(spark.read.parquet(supply_path), "record_id", "inner")
         total = F.col("count_active_copies") + F.col("count_copies_on_order")
@@ -196,7 +208,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def stream_hourly_pickup_counts(spark: SparkSession, root: str, out_root: str | None = None,
                                 source: str | None = None,
-                                max_files_per_trigger: int = 1) -> DataFrame:
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct holds per hourly placement window and pickup location.
 
     Without a watermark a late hold updates its own window however late; the

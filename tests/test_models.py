@@ -42,20 +42,55 @@ def test_material_forecast_sums_target_trends(spark, sf_small):
 
 def test_forecast_backtest_reports_errors(spark, sf_small):
     row = models.forecast_backtest(spark, sf_small).first()
-    assert row["targets"] > 0 and row["trend_mae"] >= 0 and row["last_month_mae"] >= 0
-
-
-def test_department_classifier_beats_majority_on_held_out_titles(spark, data_dir):
+    series = {}
+    for r in jobs.eligible_holds_job(spark, sf_small).select("record_id", "placed_gmt").collect():
+        k = (AS_OF.year - r["placed_gmt"].year) * 12 + AS_OF.month - r["placed_gmt"].month
+        if 1 <= k <= 7:
+            series.setdefault(r["record_id"], [0] * 7)[7 - k] += 1
+    trend = [max(0.0, np.polyval(np.polyfit(np.arange(-6, 0), y[:6], 1), 0)) for y in series.values()]
+    actual = [y[6] for y in series.values()]
+    assert any(sum(y[:6]) == 0 for y in series.values())
+    assert row["targets"] == len(series)
+    assert row["trend_mae"] == pytest.approx(np.mean(np.abs(np.subtract(trend, actual))))
+    assert row["last_month_mae"] == pytest.approx(np.mean([abs(y[6] - y[5]) for y in series.values()]))
+
+
+def held_out_accuracy(titles):
+    """(accuracy, share of the largest department) on titles of authors unseen in training."""
+    fold = F.pmod(F.xxhash64(F.coalesce("best_author", "best_title")), F.lit(5))
+    test = titles.filter(fold == 0)
+    model, _ = models.train_department_model(titles.filter(fold > 0))
+    known = test.join(titles.filter(fold > 0).select("rule_department").distinct(), "rule_department", "left_semi")
+    scored, n = model.transform(known), test.count()
+    largest = test.groupBy("rule_department").count().agg(F.max("count")).first()[0]
+    return scored.filter(F.col("label") == F.col("prediction")).count() / n, largest / n
+
+
+def test_department_classifier_beats_majority_on_held_out_authors(spark):
+    # Titles are made up: one word in each tells the department, the rest are noise.
+    words = {"clc": "picture", "tee": "teen", "mag": "weekly", "pop": "thriller"}
+    rows = [(i, f"t{i}", f"author {i // 3}", f"{w} word{i % 7} word{i % 11} word{i % 5}", d)
+            for i in range(600) for d, w in [list(words.items())[(i * i) % 10 % 4]]]
+    titles = spark.createDataFrame(rows, "bib_record_id long, best_title string, best_author string, "
+                                         "text string, rule_department string")
+    accuracy, majority = held_out_accuracy(titles)
+    assert majority < 0.7 and accuracy > 0.95
+
+
+def test_department_classifier_falls_back_to_majority_without_telling_words(spark, data_dir):
+    feats = models.routing_features(bib_dimension(load_catalog(spark, f"{data_dir}/sf0.01")))
+    accuracy, majority = held_out_accuracy(feats.filter(F.col("rule_department") != "other"))
+    assert accuracy > majority - 0.03
+
+
+def test_never_active_patrons_count_from_joining(spark, data_dir):
     cat = load_catalog(spark, f"{data_dir}/sf0.01")
-    feats = models.routing_features(bib_dimension(cat))
-    labelled = feats.filter(F.col("rule_department") != "other")
-    train, test = labelled.randomSplit([0.8, 0.2], seed=3)
-    model, _ = models.train_department_model(train)
-    scored = model.transform(test)
-    n = scored.count()
-    accuracy = scored.filter(F.col("label") == F.col("prediction")).count() / n
-    majority = (test.groupBy("rule_department").count().agg(F.max("count")).first()[0]) / n
-    assert accuracy > majority
+    never = (cat.patron_records.filter("activity_gmt IS NULL")
+             .select(F.col("record_id").alias("patron_record_id"), "created_gmt"))
+    rows = models.patron_features(cat, AS_OF).join(never, "patron_record_id").collect()
+    assert rows
+    for r in rows:
+        assert r["days_since_activity"] == (dt.datetime(2026, 1, 1) - r["created_gmt"]).days
 
 
 def test_patron_segments_cover_every_patron_once(spark, sf_small):
