@@ -213,7 +213,8 @@ def repeated_windows(docs: DataFrame, window: int, shard_words: int = 1_000_000)
                                              ["anchor", "digest", "_key", "words", "hashes"])
 
     every = docs.select("_key", "_text").mapInArrow(
-        cut, "anchor long, digest long, _key long, place long").repartition("anchor")
+        cut, "anchor long not null, digest long not null, _key long not null, place long not null"
+    ).repartition("anchor")
     variants = every.groupBy("anchor", "digest").agg(
         F.min("_key").alias("first"), F.max("_key").alias("last"), F.min_by("place", "_key").alias("place"))
     shared = (variants.groupBy("anchor").agg(F.min("first").alias("a"), F.max("last").alias("b"))
