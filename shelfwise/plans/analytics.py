@@ -380,8 +380,7 @@ def pickup_branch_demand(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     active copies shelved at its locations, to see where demand outruns the
     shelves. Holds are summed per pickup location before the branch lookup."""
     b = _builder(spark, root, as_of, rules)
-    branch_of = (b.cat.library_locations.filter(F.col("branch_code_num").isNotNull())
-                 .select(F.col("code").alias("location_code"), "branch_code_num"))
+    branch_of = b.cat.library_locations.select(F.col("code").alias("location_code"), "branch_code_num")
     counted = F.coalesce(F.col("ptype_code").isin(*rules.counted_ptypes), F.lit(False))
     holds = (demand.eligible_holds(b.cat).filter(counted)
              .groupBy(F.col("pickup_location_code").alias("location_code"))
@@ -394,6 +393,10 @@ def pickup_branch_demand(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
               .groupBy("location_code").agg(F.count(F.lit(1)).alias("_c"))
               .join(branch_of, "location_code", "inner")
               .groupBy("branch_code_num").agg(F.sum("_c").cast("long").alias("active_copies")))
-    out = (holds.join(copies, "branch_code_num", "full_outer")
-           .fillna(0, ["holds", "active_copies"]))
+    # Locations without a branch form one row.
+    shelved = copies.withColumnRenamed("branch_code_num", "_branch")
+    out = (holds.join(shelved, F.col("branch_code_num").eqNullSafe(F.col("_branch")), "full_outer")
+           .select(F.coalesce("branch_code_num", "_branch").alias("branch_code_num"),
+                   F.coalesce("holds", F.lit(0)).alias("holds"),
+                   F.coalesce("active_copies", F.lit(0)).alias("active_copies")))
     return out.withColumn("holds_per_copy", holds_ratio(F.col("holds"), F.col("active_copies")))

@@ -32,4 +32,4 @@ FROM (SELECT l.branch_code_num, count(*) AS holds FROM eh JOIN library_locations
 FULL OUTER JOIN (SELECT l.branch_code_num, count(*) AS active_copies FROM ias
       JOIN item_records i ON i.record_id = ias.item_record_id
       JOIN library_locations l ON l.code = i.location_code WHERE ias.is_active GROUP BY 1) c
-  ON h.branch_code_num = c.branch_code_num
+  ON h.branch_code_num IS NOT DISTINCT FROM c.branch_code_num
