@@ -55,13 +55,13 @@ def volume_titles(volume_links: DataFrame) -> DataFrame:
 def target_records(cat: Catalog) -> DataFrame:
     """Every title and volume record with its title and the title's bib state.
 
-    Columns: record_id, record_type_code, title_id, has_bib, uncataloged,
-    bcode2. ``uncataloged`` is true when the title has a bib row with a NULL
+    Columns: record_id, record_type_code, record_num, title_id, has_bib,
+    uncataloged, bcode2. ``uncataloged`` is true when the title has a bib row with a NULL
     cataloging date; a title without a bib row is not uncataloged.
     """
     meta = (cat.record_metadata
             .filter(F.col("record_type_code").isin(*TARGET_TYPES))
-            .select(F.col("id").alias("record_id"), "record_type_code"))
+            .select(F.col("id").alias("record_id"), "record_type_code", "record_num"))
     vols = volume_titles(cat.volume_links).withColumnRenamed(
         "volume_record_id", "record_id")
     bibs = cat.bib_records.select(
@@ -73,7 +73,7 @@ def target_records(cat: Catalog) -> DataFrame:
                               F.when(F.col("record_type_code") == "b", F.col("record_id"))
                               .otherwise(F.col("title_id"))))
     return (with_title.join(bibs, "title_id", "left")
-            .select("record_id", "record_type_code", "title_id",
+            .select("record_id", "record_type_code", "record_num", "title_id",
                     F.coalesce("has_bib", F.lit(False)).alias("has_bib"),
                     F.coalesce("uncataloged", F.lit(False)).alias("uncataloged"),
                     "bcode2"))
@@ -98,11 +98,12 @@ def on_eligible_targets(cat: Catalog, per_record: DataFrame,
     return per_record.join(eligible_targets(cat).select("record_id", *target_columns), "record_id")
 
 
-def holds_with_ptype(cat: Catalog, patron_columns: tuple[str, ...] = ()) -> DataFrame:
+def holds_with_ptype(cat: Catalog, patron_columns: tuple[str, ...] = (),
+                     hold_columns: tuple[str, ...] = ()) -> DataFrame:
     """Distinct unflagged holds with the patron's type (NULL for unknown patrons)."""
     patrons = cat.patron_records.select(
         F.col("record_id").alias("patron_record_id"), "ptype_code", *patron_columns)
-    return open_holds(cat).join(patrons, "patron_record_id", "left")
+    return open_holds(cat, HOLD_COLUMNS + hold_columns).join(patrons, "patron_record_id", "left")
 
 
 ELIGIBLE_COLUMNS = ("hold_id", "record_id", "record_type_code", "title_id",
@@ -111,19 +112,21 @@ ELIGIBLE_COLUMNS = ("hold_id", "record_id", "record_type_code", "title_id",
 
 
 def eligible_holds(cat: Catalog, target_columns: tuple[str, ...] = (),
-                   patron_columns: tuple[str, ...] = ()) -> DataFrame:
+                   patron_columns: tuple[str, ...] = (),
+                   hold_columns: tuple[str, ...] = ()) -> DataFrame:
     """Hold-grain list of the holds that enter every report.
 
-    ``target_columns`` (from ``target_records``, e.g. bcode2) and
-    ``patron_columns`` (from patron_records) are carried along. The join on
+    ``target_columns`` (from ``target_records``, e.g. bcode2),
+    ``patron_columns`` (from patron_records) and ``hold_columns`` (further
+    ones of the hold, e.g. expires_gmt) are carried along. The join on
     the target key is skew-prone; adaptive execution splits the oversized
     partitions of the hold side.
     """
     targets = eligible_targets(cat).select("record_id", "record_type_code", "title_id",
                                            *target_columns)
-    return (holds_with_ptype(cat, patron_columns).join(targets, "record_id", "inner")
+    return (holds_with_ptype(cat, patron_columns, hold_columns).join(targets, "record_id", "inner")
             .withColumnRenamed("id", "hold_id")
-            .select(*ELIGIBLE_COLUMNS, *target_columns, *patron_columns))
+            .select(*ELIGIBLE_COLUMNS, *target_columns, *patron_columns, *hold_columns))
 
 
 def with_hold_age(holds: DataFrame, as_of: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -55,9 +55,10 @@ def active_copy_counts(status: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count_active_copies")))
 
 
-def open_order_lines(order_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def open_order_lines(order_lines: DataFrame, rules: Rules = DEFAULT_RULES,
+                     columns: tuple[str, ...] = ()) -> DataFrame:
     """Awaited order lines: open status, a real location, and no line of the
-    order received yet."""
+    order received yet. ``columns`` names further ones to carry along."""
     received = (order_lines.filter(F.col("received_gmt").isNotNull())
                 .select("order_record_id"))
     loc = F.col("location_code")
@@ -65,7 +66,7 @@ def open_order_lines(order_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
             .filter((F.col("order_status_code") == rules.open_order_status)
                     & loc.isNotNull() & (loc != rules.multi_location))
             .join(received, "order_record_id", "left_anti")
-            .select("order_record_id", "bib_record_id", "copies", "location_code"))
+            .select("order_record_id", "bib_record_id", "copies", "location_code", *columns))
 
 
 def copies_on_order(open_lines: DataFrame) -> DataFrame:

@@ -71,11 +71,13 @@ def purchase_suggestions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 
 
 def queue_positions(holds: DataFrame, bucket: str = "minute",
-                    targets: DataFrame | None = None) -> DataFrame:
+                    targets: DataFrame | None = None,
+                    columns: tuple[str, ...] = ()) -> DataFrame:
     """Place of each hold in its record's queue by (placed_gmt, hold_id).
 
     With ``targets`` only the queues of their record ids are returned; the
-    lookup meets the counts, not the holds.
+    lookup meets the counts, not the holds. ``columns`` of the holds are
+    carried along.
 
     A window over the record would put a popular title's whole queue into one
     task. Instead holds are counted per (record, time bucket) with map-side
@@ -84,7 +86,7 @@ def queue_positions(holds: DataFrame, bucket: str = "minute",
     and the queue length; and holds are ranked only within their bucket.
     """
     b = F.date_trunc(bucket, "placed_gmt").alias("_bucket")
-    keyed = holds.select("hold_id", "record_id", "placed_gmt", b)
+    keyed = holds.select("hold_id", "record_id", "placed_gmt", b, *columns)
     counts = keyed.groupBy("record_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     per_record = Window.partitionBy("record_id")
     before = per_record.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -99,7 +101,7 @@ def queue_positions(holds: DataFrame, bucket: str = "minute",
             .select("hold_id", "record_id",
                     (F.col("_offset") + F.row_number().over(within)).cast("long")
                     .alias("queue_position"),
-                    F.col("queue_length").cast("long")))
+                    F.col("queue_length").cast("long"), *columns))
 
 
 def hold_queue_position(spark: SparkSession, root: str) -> DataFrame:
@@ -365,9 +367,7 @@ def expiring_holds(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: in
     start = as_of_timestamp(as_of)
     end = ntz_literal(dt.datetime(as_of.year, as_of.month, as_of.day) + dt.timedelta(days=days))
     cat = load_catalog(spark, root)
-    expiry = (demand.distinct_holds(cat.hold_requests, ("id", "expires_gmt"))
-              .withColumnRenamed("id", "hold_id"))
-    holds = demand.eligible_holds(cat).join(expiry, "hold_id", "inner")
+    holds = demand.eligible_holds(cat, hold_columns=("expires_gmt",))
     left = F.timestamp_diff("MICROSECOND", start, F.col("expires_gmt")) / F.lit(float(US_PER_DAY))
     return (holds.filter((F.col("expires_gmt") >= start) & (F.col("expires_gmt") < end))
             .select("hold_id", "record_id", "patron_record_id", "expires_gmt",

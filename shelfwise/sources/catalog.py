@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shelfwise.sources.schemas import SOURCE_SCHEMAS
+from shelfwise.sources.schemas import ARCHIVE_SCHEMAS, SOURCE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -41,7 +41,7 @@ def read_table(spark: SparkSession, root: str, name: str,
     first (a metadata read, no data scan), so a missing or retyped column
     fails instead of reading as NULL.
     """
-    declared = SOURCE_SCHEMAS[name]
+    declared = {**SOURCE_SCHEMAS, **ARCHIVE_SCHEMAS}[name]
     path = table_path(root, name)
     if verify:
         check_schema(name, spark.read.parquet(path).schema, declared)

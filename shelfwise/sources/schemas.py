@@ -20,6 +20,10 @@ HOLD_REQUESTS = _schema(
     ("delay_days", I), ("pickup_location_code", S), ("is_ir", B), ("is_ill", B),
     ("is_frozen", B), ("expires_gmt", TS), ("note", S))
 
+HOLD_HISTORY = _schema(
+    ("id", L), ("record_id", L), ("patron_record_id", L), ("placed_gmt", TS),
+    ("delay_days", I), ("pickup_location_code", S), ("closed_gmt", TS), ("close_code", S))
+
 PATRON_RECORDS = _schema(
     ("record_id", L), ("ptype_code", I), ("home_library_code", S),
     ("expiration_date_gmt", TS), ("block_until_date_gmt", TS),
@@ -81,6 +85,9 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "library_branches": LIBRARY_BRANCHES,
 }
 
+# Archives lie beside the source tables; a snapshot of a date leaves them out.
+ARCHIVE_SCHEMAS: dict[str, T.StructType] = {"hold_history": HOLD_HISTORY}
+
 # Small fixed lookup tables: their size does not grow with the catalog, so
 # they may be broadcast.
 LOOKUP_TABLES = ("material_types", "library_locations", "library_branches")

@@ -118,15 +118,16 @@ def _held(df: DataFrame):
 
 
 def write_report(df: DataFrame, root: str, report: str, as_of: dt.date,
-                 fmt: str = "parquet") -> str:
+                 fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> str:
     """Publish a report under its date, replacing an earlier run of that date.
 
     ``df`` should already be sorted; a sorted DataFrame is written as
     range-partitioned files in order. CSV output carries a header.
+    ``partition_by`` splits the date's folder into one part per value.
     """
     path = date_path(root, report, as_of)
     with _held(df) as rows:
-        writer = rows.write.mode("overwrite").format(fmt)
+        writer = rows.write.mode("overwrite").format(fmt).partitionBy(*partition_by)
         if fmt == "csv":
             writer = writer.option("header", "true")
         writer.save(path)

@@ -165,3 +165,23 @@ def test_preferred_call_number_first_copy_only(spark):
            for r in jobs.preferred_call_number_job(spark, root).collect()}
     assert got[t] == "fic smith"
     assert got[u] == ""
+
+
+def test_pull_list_serves_volumes_first_then_titles_from_what_is_left(spark):
+    from shelfwise.plans.fulfilment import holds_pull_list
+    c = CatalogBuilder()
+    title = c.title()
+    volume = c.volume(title)
+    copies = [c.copy(title, volume), c.copy(title, volume), c.copy(title)]
+    c.copy(title, status="m")
+    c.copy(title, due=dt.datetime(2026, 1, 9))
+    patron = c.patron()
+    late = c.hold(title, patron, placed=dt.datetime(2025, 12, 3))
+    early = c.hold(title, patron, placed=dt.datetime(2025, 12, 2), copies=2)
+    c.hold(title, patron, placed=dt.datetime(2025, 12, 4))
+    c.hold(title, patron, placed=dt.datetime(2025, 12, 1), delay=60)
+    on_volume = c.hold(volume, patron, placed=dt.datetime(2025, 12, 20))
+    rows = holds_pull_list(spark, c.write(spark)).collect()
+    assert {r.hold_id: r.item_record_id for r in rows} == {
+        on_volume: copies[0], early: copies[1], late: copies[2]}
+    assert all(r.branch_code_num is None for r in rows)
