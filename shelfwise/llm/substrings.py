@@ -217,8 +217,10 @@ def repeated_windows(docs: DataFrame, window: int, shard_words: int = 1_000_000)
     ).repartition("anchor")
     variants = every.groupBy("anchor", "digest").agg(
         F.min("_key").alias("first"), F.max("_key").alias("last"), F.min_by("place", "_key").alias("place"))
-    shared = (variants.groupBy("anchor").agg(F.min("first").alias("a"), F.max("last").alias("b"))
-              .filter("a < b").select("anchor"))
+    # Asks for the place too: a shuffle is shared only by readers of the same columns.
+    shared = (variants.groupBy("anchor")
+              .agg(F.min("first").alias("a"), F.max("last").alias("b"), F.min("place").alias("place"))
+              .filter("a < b AND place >= 0").select("anchor"))
     wanted = (variants.join(shared, "anchor", "left_semi")
               .select(F.col("first").alias("_key"), F.struct("anchor", "digest", "place").alias("w"))
               .groupBy("_key").agg(F.collect_list("w").alias("wanted")))
@@ -227,7 +229,8 @@ def repeated_windows(docs: DataFrame, window: int, shard_words: int = 1_000_000)
               .repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_search_shards(window, shard_words),
                           "anchor long, digest long, owners array<long>"))
-    return (every.join(shared, "anchor", "left_semi").join(owners, ["anchor", "digest"])
+    # An inner join with the distinct anchors: Spark moves a semi join below the repartition, which shuffles anew.
+    return (every.join(shared, "anchor").join(owners, ["anchor", "digest"])
             .filter(F.exists("owners", lambda o: o < F.col("_key")))
             .groupBy("_key").agg(F.collect_list(F.struct("place", "digest", "owners")).alias("_found")))
 
