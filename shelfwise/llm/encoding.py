@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from shelfwise.llm.frames import slices_by_bytes
 
-# Characters with Unicode's White_Space property, as the library's \s has them.
-SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# No token of a byte-level or white-space-dropping vocabulary spans two of these pieces.
-PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
-
 
 def ship(spark: SparkSession, path: str) -> Broadcast:
     """A vocabulary file of fixed size, read once and sent to the executors."""
@@ -25,40 +22,71 @@ def ship(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Whether a piece may start at each byte: at a space or line end before a visible character.
+
+    No token of a byte-level or white-space-dropping vocabulary spans such a
+    place. White space beyond ASCII starts with one of four bytes, which never
+    count as visible.
+    """
+    cuts = np.zeros(len(data), bool)
+    after = data[1:]
+    cuts[:-1] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & (after > ord(" "))
+    cuts[:-1] &= ~np.isin(after, np.array([0xC2, 0xE1, 0xE2, 0xE3], np.uint8))
+    return cuts
+
+
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the ids of frequent pieces.
 
     Natural text repeats its words, so most pieces are looked up rather than
-    encoded. The memory is bounded by ``remembered`` pieces; pieces beyond it
-    are encoded again in each call. A text that holds one of the vocabulary's
-    special strings is handed to the library whole.
+    encoded, and each only once for a few neighbouring texts. The memory is
+    bounded by ``remembered`` pieces; pieces beyond it are encoded again in
+    each call. A text that holds one of the vocabulary's special strings is
+    handed to the library whole.
     """
 
-    def __init__(self, definition: bytes, remembered: int = 800_000, batch_bytes: int = 2_000_000):
+    def __init__(self, definition: bytes, remembered: int = 800_000, batch_bytes: int = 4_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition.decode())
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.remembered, self.batch_bytes = remembered, batch_bytes
 
-    def _library(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    def parts(self, texts: list[str]) -> Iterator[tuple[slice, list[bytes]]]:
-        """Little-endian unsigned 32-bit ids of each text, for a few neighbouring texts at a time."""
+    def _lookup(self, pieces: list[str]) -> list[bytes]:
+        """Ids of distinct pieces."""
+        unseen = [p for p in pieces if p not in self.known]
+        encoded = self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
+        self.known.update(zip(unseen, (array("I", e.ids).tobytes() for e in encoded)))
+        found = [self.known[p] for p in pieces]
+        for piece in unseen[max(0, self.remembered - len(self.known) + len(unseen)):]:
+            del self.known[piece]
+        return found
+
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
+        data = b"".join(texts)
+        bounds = np.cumsum([0, *map(len, texts)])
+        cuts = np.append(_cuts(np.frombuffer(data, np.uint8)), True)
+        for text, start, end in zip(texts, bounds, bounds[1:]):
+            if any(s in text for s in self.special):
+                cuts[start:end] = False
+        cuts[np.maximum(bounds - 1, 0)] = False  # what follows is another text
+        cuts[bounds] = True
+        starts = np.flatnonzero(cuts)
+        pieces = pa.StringArray.from_buffers(
+            len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
+        ids = pa.array(self._lookup(pieces.dictionary.to_pylist()), pa.binary()).take(pieces.indices)
+        of_text = pa.ListArray.from_arrays(np.searchsorted(starts, bounds).astype(np.int32), ids)
+        return pc.binary_join(of_text, b"").to_pylist()
+
+    def parts(self, texts: list[bytes]) -> Iterator[tuple[slice, list[bytes]]]:
+        """Little-endian unsigned 32-bit ids of each UTF-8 text, for a few neighbouring texts at a time."""
         for part in slices_by_bytes([len(t) for t in texts], self.batch_bytes):
-            pieces = [[t] if any(s in t for s in self.special) else PIECE.findall(t)
-                      for t in texts[part]]
-            unseen = list(set().union(*pieces) - self.known.keys())
-            self.known.update(zip(unseen, self._library(unseen)))
-            yield part, [b"".join(map(self.known.__getitem__, p)) for p in pieces]
-            for piece in unseen[max(0, self.remembered - len(self.known) + len(unseen)):]:
-                del self.known[piece]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+            yield part, self._encode(texts[part])
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
         return [ids for _, part in self.parts(texts) for ids in part]
 
 

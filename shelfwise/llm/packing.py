@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from shelfwise.llm.encoding import piece_encoder, ship
-from shelfwise.llm.frames import texts
+from shelfwise.llm.frames import raw_texts
 from shelfwise.session import written
 
 
@@ -31,7 +31,7 @@ def document_pieces(spark: SparkSession, docs: DataFrame, vocabulary: str, end_i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("_key")
-            for part, encoded in piece_encoder(definition.value).parts(texts(batch, "_text")):
+            for part, encoded in piece_encoder(definition.value).parts(raw_texts(batch, "_text")):
                 rows, number, ids = [], [], []
                 for i, whole in enumerate(encoded, part.start):
                     whole += end

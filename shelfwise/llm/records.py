@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.encoding import piece_encoder, ship
-from shelfwise.llm.frames import slices_by_bytes, texts
+from shelfwise.llm.frames import raw_texts, slices_by_bytes
 from shelfwise.session import written
 
 # A record: payload length and its masked checksum, the payload, its masked checksum.
@@ -67,7 +67,7 @@ def write_records(spark: SparkSession, docs: DataFrame, vocabulary: str, folder:
         offsets, tokens, out = [0], 0, None
         for batch in batches:
             keys = batch.column("_key").to_pylist()
-            for part, encoded in encoder.parts(texts(batch, "_text")):
+            for part, encoded in encoder.parts(raw_texts(batch, "_text")):
                 for doc, ids in zip(keys[part], encoded):
                     ids = np.append(np.frombuffer(ids, "<u4"), end_id).astype(kind)
                     record = framed(struct.pack(HEAD, doc is not None, kind.itemsize, doc or 0) + ids.tobytes())

@@ -151,11 +151,11 @@ def test_encoder_equals_library(vocabularies, corpus):
         @given(st.lists(st.text(alphabet=st.sampled_from(list("aAé' .,\n\t1!\x1c\x85 ́ß<|")))))
         def same(texts):
             wanted = [library.encode(t, add_special_tokens=False).ids for t in texts]
-            assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode(texts)] == wanted
+            assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode([t.encode() for t in texts])] == wanted
 
         same()
         for text in [t or "" for _, t, *_ in corpus] + extra:
-            ids = np.frombuffer(encoder.encode([text])[0], "<u4").tolist()
+            ids = np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist()
             assert ids == library.encode(text, add_special_tokens=False).ids
 
 
