@@ -11,11 +11,15 @@ update log: the rows of batch N are written to ``batch_id=N`` with overwrite,
 so a batch replayed after a failure replaces its own output and never adds
 to it. The current result is the newest row per key in the log. Together with
 the checkpointed offsets and state this gives exactly-once results across
-restarts.
+restarts. From time to time a run merges the log into one table, so that reads
+need only that table and the batches after it; older batches may then be
+deleted by hand.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +32,7 @@ from shelfwise.sources.catalog import load_catalog, table_path
 from shelfwise.sources.schemas import HOLD_REQUESTS
 
 BATCH = "batch_id"
+MERGE_EVERY = 50  # log batches
 
 
 def hold_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -60,12 +65,34 @@ def _log_writer(path: str):
     return write
 
 
-def latest_rows(spark: SparkSession, log_path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest logged row of each key (combined map-side per key)."""
-    log = spark.read.parquet(log_path)
+def _batches(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the completely written batches below ``path``, oldest first."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH}=*/_SUCCESS")
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(found.getPath().getParent().getName().partition("=")[2])
+                  for found in fs.globStatus(jpath) or [])
+
+
+def latest_rows(spark: SparkSession, folder: str, keys: list[str], values: list[str],
+                merge_every: int = MERGE_EVERY) -> DataFrame:
+    """The newest logged row of each key (combined map-side per key).
+
+    Call it between runs of the stream. When ``merge_every`` batches have been
+    logged since the last merge, their newest rows are first written to one table.
+    """
+    merged = _batches(spark, f"{folder}/merged")[-1:]
+    recent = [n for n in _batches(spark, f"{folder}/log") if not merged or n > merged[0]]
+    parts = [spark.read.option("basePath", f"{folder}/{kind}").parquet(
+                 *[f"{folder}/{kind}/{BATCH}={n}" for n in numbers]).select(*keys, *values, BATCH)
+             for kind, numbers in (("merged", merged), ("log", recent)) if numbers]
     newest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
-    return (log.groupBy(*keys).agg(newest)
+    rows = (reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(newest)
             .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
+    if len(recent) < merge_every:
+        return rows
+    path = f"{folder}/merged/{BATCH}={recent[-1]}"
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_until_drained(writer, checkpoint: str) -> None:
@@ -131,7 +158,7 @@ def stream_active_hold_counts(spark: SparkSession, root: str, out_root: str | No
         _counted_holds(spark, root, source, rules, max_files_per_trigger, folder), rules)
     writer = counts.writeStream.outputMode("update").foreachBatch(_log_writer(f"{folder}/log"))
     run_until_drained(writer, f"{folder}/_checkpoint")
-    return latest_rows(spark, f"{folder}/log", ["record_id"],
+    return latest_rows(spark, folder, ["record_id"],
                        ["count_active_holds", "count_eligible_holds"])
 
 
@@ -191,7 +218,7 @@ def stream_ratio_alerts(spark: SparkSession, root: str, out_root: str | None = N
 
     writer = counts.writeStream.outputMode("update").foreachBatch(on_batch)
     run_until_drained(writer, f"{folder}/_checkpoint")
-    latest = latest_rows(spark, log_path, ["record_id"], ["count_active_holds"])
+    latest = latest_rows(spark, folder, ["record_id"], ["count_active_holds"])
     supplied = spark.read.parquet(supply_path).select(
         "record_id", (F.col("count_active_copies") + F.col("count_copies_on_order"))
         .alias("total_count_copies"))
@@ -222,4 +249,4 @@ def stream_hourly_pickup_counts(spark: SparkSession, root: str, out_root: str |
               .select(F.col("w.start").alias("window_start"), "pickup_location_code", "holds"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_log_writer(f"{folder}/log"))
     run_until_drained(writer, f"{folder}/_checkpoint")
-    return latest_rows(spark, f"{folder}/log", ["window_start", "pickup_location_code"], ["holds"])
+    return latest_rows(spark, folder, ["window_start", "pickup_location_code"], ["holds"])

@@ -45,3 +45,22 @@ def test_hourly_pickup_counts_resume(spark, sf_small):
                 .agg(F.count_distinct("id").alias("holds")))
     assert sorted(map(tuple, final.collect()), key=str) == \
         sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_merged_log_gives_the_same_rows(spark):
+    folder = tempfile.mkdtemp(prefix="shelfwise-log-")
+    log = streams._log_writer(f"{folder}/log")
+    newest = {}
+
+    def rows(merge_every):
+        return {r.k: r.v for r in streams.latest_rows(spark, folder, ["k"], ["v"], merge_every).collect()}
+
+    for batch in range(7):
+        changed = {batch % 3: batch, batch + 10: -batch}
+        log(spark.createDataFrame(list(changed.items()), "k long, v long"), batch)
+        newest |= changed
+        assert rows(merge_every=3) == newest
+    assert streams._batches(spark, f"{folder}/merged") == [2, 5]
+    # What has been merged is no longer read: a change to an old batch has no effect.
+    log(spark.createDataFrame([(99, 99)], "k long, v long"), 0)
+    assert rows(merge_every=3) == newest
