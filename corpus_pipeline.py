@@ -26,7 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Texts without runs of three lines that an earlier document has."""
+    """Texts without runs of three lines or 50 words that an earlier document has, and without boilerplate."""
     return _recounted(line_dedup.remove_repeated_lines(spark, docs, window=3).select(*docs.columns))
 
 

@@ -12,6 +12,8 @@ from pyspark.sql.types import LongType, StringType, StructField
 from shelfwise.llm.frames import add_columns, numbered, raw_texts
 from shelfwise.session import written
 
+MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, so that no bit of a line's hash is lost
+
 
 def _lines(text: bytes) -> tuple[list[bytes], list[int]]:
     """All lines of a text, and the numbers of those that hold a word."""
@@ -19,85 +21,93 @@ def _lines(text: bytes) -> tuple[list[bytes], list[int]]:
     return lines, [i for i, line in enumerate(lines) if not line.isspace() and line]
 
 
-def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
-    """For each window of line hashes, the place of its smallest, the last one if several are."""
-    if len(hashes) < window:
-        return np.empty(0, np.int64)
-    views = np.lib.stride_tricks.sliding_window_view(hashes, window)
-    return np.arange(len(views)) + window - 1 - np.argmin(views[:, ::-1], axis=1)
-
-
-def _fingerprints(window: int):
+def _runs(window: int, run_words: int, common_docs: int, common_words: int):
+    """Runs of lines as rows: where they begin, their size and hash, and how many documents must hold them."""
     def run(batches):
         for batch in batches:
-            rows, prints, places, around = [], [], [], []
-            for i, text in enumerate(raw_texts(batch, "_text")):
-                lines, full = _lines(text)
-                if len(full) < window:
-                    continue
-                hashes = np.fromiter((xxhash.xxh64_intdigest(lines[n]) for n in full),
-                                     np.uint64, len(full)).view(np.int64)
-                for at in np.unique(winnow(hashes, window)):
-                    low = max(0, at - window + 1)
-                    rows.append(i)
-                    prints.append(hashes[at])
-                    places.append(low)
-                    around.append(hashes[low:at + window])
-            rows = pa.array(rows, pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_key").take(rows), batch.column("_copy").take(rows),
-                 pa.array(prints, pa.int64()), pa.array(places, pa.int32()),
-                 pa.array(around, pa.list_(pa.int64()))],
-                ["_key", "_copy", "print", "place", "around"])
+            full = [[lines[n] for n in at] for lines, at in map(_lines, raw_texts(batch, "_text"))]
+            counts = np.array([len(x) for x in full], np.int64)
+            owner = np.repeat(np.arange(len(full)), counts)
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+            hashes = np.fromiter((xxhash.xxh64_intdigest(x) for lines in full for x in lines),
+                                 np.uint64, len(owner))
+            words = np.fromiter((len(x.split()) for lines in full for x in lines), np.int64, len(owner))
+            shorter, prints, n_words, found = np.zeros(len(owner) + 1, bool), 0, 0, []
+            for size in range(1, min(window, len(owner)) + 1):
+                last = slice(size - 1, None)
+                span = len(owner) - size + 1
+                prints = hashes if size == 1 else prints[:span] * MIX + hashes[last]
+                n_words = words if size == 1 else n_words[:span] + words[last]
+                enough = (owner[:span] == owner[last]) & ((n_words >= run_words) | (size == window))
+                # A run is the union of its two shorter ones where both are long enough.
+                at = np.flatnonzero(enough & ~(shorter[:-1] & shorter[1:]))
+                found.append((at, prints[at], size, 1, np.ones(len(at), bool)))
+                if size == 1:
+                    at = np.flatnonzero(~enough & (words >= common_words))
+                    _, once = np.unique(hashes[at] + owner[at].astype(np.uint64) * MIX, return_index=True)
+                    found.append((at, hashes[at], 1, common_docs, np.isin(np.arange(len(at)), once)))
+                shorter = enough
+            for at, prints, size, needs, once in found:
+                rows = pa.array(owner[at], pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("_key").take(rows), batch.column("_copy").take(rows),
+                     pa.array(place[at], pa.int32()), pa.array(np.full(len(at), size), pa.int32()),
+                     pa.array(prints.view(np.int64), pa.int64()),
+                     pa.array(np.full(len(at), needs), pa.int32()), pa.array(once)],
+                    ["_key", "_copy", "start", "size", "run", "needs", "once"])
     return run
 
 
-def repeated_runs(spark: SparkSession, docs: DataFrame, window: int = 3) -> DataFrame:
-    """(_key, _copy, _starts): where runs of ``window`` lines begin that occur earlier.
+def repeated_runs(spark: SparkSession, docs: DataFrame, window: int = 3, run_words: int = 50,
+                  common_docs: int = 100, common_words: int = 3) -> DataFrame:
+    """(_key, _copy, _runs): start and size of the runs of lines that occur earlier.
 
-    Winnowing keeps the smallest line hash of each window as a fingerprint, so
-    two documents that share ``window`` lines in a row share a fingerprint at
-    the same place of the run. Only fingerprints found twice or more are
-    followed: the match is extended over the lines before and after it, in all
-    runs of ``window`` lines that hold the fingerprint. Of equal runs the first
-    one, by key and place, stays. A fingerprint or a run that a third of all
-    documents share is counted by partial aggregation, never paired.
+    A run counts from ``window`` lines or ``run_words`` words on. Longer runs
+    are unions of the shortest ones that count, so only those are hashed and
+    compared. A shorter line of ``common_words`` words or more counts if
+    ``common_docs`` documents hold it. Of equal runs the first one, by key and
+    place, stays. A run that a third of all documents share is counted by
+    partial aggregation, never paired.
     """
-    fields = "_key {}, _copy long, print long, place int, around array<long>"
-    prints = written(spark, docs.mapInArrow(
-        _fingerprints(window), fields.format(docs.schema["_key"].dataType.simpleString())), "lines")
-    shared = (prints.groupBy("print").agg(F.count(F.lit(1)).alias("n"))
-              .filter("n > 1").select("print"))
-    run = F.transform(
-        F.sequence(F.lit(0), F.size("around") - window),
-        lambda i: F.struct((F.col("place") + i).alias("start"),
-                           F.xxhash64(F.slice("around", i + 1, F.lit(window))).alias("run")))
-    runs = (prints.join(shared, "print", "left_semi")
-            .select("_key", "_copy", F.explode(run).alias("r"))
-            .select("_key", "_copy", "r.start", "r.run"))
+    fields = "_key {}, _copy long, start int, size int, run long, needs int, once boolean"
+    runs = written(spark, docs.mapInArrow(
+        _runs(window, run_words, common_docs, common_words),
+        fields.format(docs.schema["_key"].dataType.simpleString())), "lines")
+    shared = (runs.groupBy("run", "needs").agg(F.count(F.lit(1)).alias("n"), F.count_if("once").alias("docs"))
+              .filter("n > 1 AND docs >= needs").select("run"))
+    # Written, so that a run that many documents share can be split over tasks in each step.
+    runs = written(spark, runs.join(shared, "run", "left_semi").select("_key", "_copy", "start", "size", "run"),
+                   "shared_lines")
     at = F.struct("_key", "_copy", "start")
-    first = runs.groupBy("run").agg(F.min(at).alias("first"), F.max(at).alias("last")).filter(
-        F.col("first") < F.col("last"))
+    first = written(spark, runs.groupBy("run").agg(F.min(at).alias("first"), F.max(at).alias("last")).filter(
+        F.col("first") < F.col("last")).select("run", "first"), "first_lines")
     return (runs.join(first, "run").filter(at > F.col("first"))
-            .groupBy("_key", "_copy").agg(F.collect_set("start").alias("_starts")))
+            .groupBy("_key", "_copy").agg(F.collect_set(F.struct("start", "size")).alias("_runs")))
 
 
-def _without(text: bytes, starts: list[int] | None, window: int) -> tuple[bytes, int]:
-    if not starts:
+def _without(text: bytes, runs: list[dict] | None) -> tuple[bytes, int]:
+    if not runs:
         return text, 0
     lines, full = _lines(text)
-    gone = {full[s + i] for s in starts for i in range(window)}
+    gone = {full[r["start"] + i] for r in runs for i in range(r["size"])}
     return b"\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)
 
 
-def remove_repeated_lines(spark: SparkSession, docs: DataFrame, window: int = 3,
+def remove_repeated_lines(spark: SparkSession, docs: DataFrame, window: int = 3, run_words: int = 50,
+                          common_docs: int = 100, common_words: int = 3,
                           text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` without lines that repeat, and with n_lines_removed.
 
-    A line goes if it lies in a run of ``window`` lines that also begins
-    earlier: in a row with a smaller key, or further up in the same text. Lines
-    must be equal to the byte. Lines without a word take no part and stay, so
-    do texts with fewer lines. The first occurrence of every run stays whole.
+    A line goes if it lies in a run of ``window`` lines, or of fewer lines with
+    together ``run_words`` words, that also begins earlier: in a row with a
+    smaller key, or further up in the same text. Lines must be equal to the
+    byte. The first occurrence of every run stays whole.
+
+    A shorter line alone may repeat by chance, as answers and headings do. It
+    goes as boilerplate if ``common_docs`` documents hold it and it has
+    ``common_words`` words; its first occurrence stays too. Lines without a
+    word take no part and stay.
+
     NULL texts stay NULL, rows with a NULL key stay as they are. Rows that
     repeat a key but differ in text are told apart by a hash of the text; rows
     equal in both are treated alike. A column named n_lines_removed is replaced.
@@ -105,13 +115,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, window: int = 3,
     rows, (body, own) = numbered(docs, text, key)
     copy = F.xxhash64(body)
     runs = repeated_runs(spark, rows.filter(F.col(own).isNotNull()).select(
-        F.col(own).alias("_key"), copy.alias("_copy"), F.col(body).alias("_text")), window)
+        F.col(own).alias("_key"), copy.alias("_copy"), F.col(body).alias("_text")),
+        window, run_words, common_docs, common_words)
     joined = (rows.join(runs, (F.col(own) == F.col("_key")) & (copy == F.col("_copy")), "left")
               .drop("_key", "_copy"))
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        done = [_without(t, s, window)
-                for t, s in zip(raw_texts(batch, body), batch.column("_starts").to_pylist())]
+        done = [_without(t, r)
+                for t, r in zip(raw_texts(batch, body), batch.column("_runs").to_pylist())]
         empty = batch.column(body).is_null().to_pylist()
         return {body: pa.array([None if e else t.decode() for (t, _), e in zip(done, empty)], pa.string()),
                 "n_lines_removed": pa.array([n for _, n in done], pa.int64())}

@@ -61,7 +61,7 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Documents without runs of three lines that an earlier document has."""
+    """Documents without runs of three lines or 50 words that an earlier document has, and without boilerplate."""
     return line_dedup.remove_repeated_lines(spark, _documents(spark, root), window=3)
 
 

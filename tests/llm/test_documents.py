@@ -18,7 +18,7 @@ from shelfwise.llm import (bpe, encoding, line_dedup, packing, quality, records,
                            token_counts)
 from shelfwise.operators.graph import connected_components
 
-ROWS = "doc_id long, text string, ids string, n_tokens string, _starts string"
+ROWS = "doc_id long, text string, ids string, n_tokens string, _runs string"
 SPACE = " \t\n\v\f\r"
 
 
@@ -240,17 +240,22 @@ def test_byte_bpe_equals_library_and_decodes(spark, docs, corpus, vocabularies):
     same()
 
 
-def lines_by_hand(corpus, window):
-    runs, out = {}, {}
+def lines_by_hand(corpus, window, common_docs=100):
+    held = Counter(line for _, text, *_ in corpus for line in set((text or "").split("\n")))
+    runs, out = set(), {}
     for d, text, *_ in sorted((r for r in corpus), key=lambda r: r[0]):
         lines = (text or "").split("\n")
         full = [i for i, line in enumerate(lines) if words_of(line)]
         gone = set()
-        for i in range(len(full) - window + 1):
-            run = tuple(lines[n] for n in full[i:i + window])
-            if run in runs:
-                gone |= set(full[i:i + window])
-            runs.setdefault(run, (d, i))
+        for i in range(len(full)):
+            for size in range(1, min(window, len(full) - i) + 1):
+                run = tuple(lines[n] for n in full[i:i + size])
+                n_words = sum(len(words_of(line)) for line in run)
+                common = size == 1 and n_words >= 3 and held[run[0]] >= common_docs
+                if size == window or n_words >= 50 or common:
+                    if run in runs:
+                        gone |= set(full[i:i + size])
+                    runs.add(run)
         out[d] = ("\n".join(line for i, line in enumerate(lines) if i not in gone) if text is not None else None,
                   len(gone))
     return out
@@ -267,6 +272,23 @@ def test_line_dedup(spark, docs, corpus, window):
     assert line_dedup.remove_repeated_lines(spark, docs.limit(0)).count() == 0
 
 
+def test_line_dedup_finds_long_passages_of_few_lines_and_boilerplate(spark):
+    # Made-up texts.
+    long, half, other = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 50), ("b", 30), ("c", 20)))
+    notice = "All rights reserved."
+    texts = [long, f"{half}\n{other}", f"own\n{long}", f"{half}\n\n{other}\nend", f"{half}\nalone",
+             f"{long}\n{other}\nlast", f"{long}\n{other}", f"Yes.\n{notice}\none\n{notice}",
+             f"Yes.\n{notice}\ntwo", f"Yes.\nthree\n{notice}", "rare line here", "rare line here"]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for common_docs in (3, 4):
+        done = line_dedup.remove_repeated_lines(spark, docs, common_docs=common_docs)
+        found = {r.doc_id: (r.text, r.n_lines_removed) for r in done.collect()}
+        assert found == lines_by_hand(rows, 3, common_docs)
+        assert [found[i][0] for i in (0, 2, 6, 11)] == [long, "own", "", "rare line here"]
+        assert found[9][0] == ("Yes.\nthree" if common_docs == 3 else texts[9])
+
+
 @pytest.mark.parametrize("shard_words", [300, 1_000_000])
 def test_substring_dedup(spark, docs, corpus, shard_words, monkeypatch):
     monkeypatch.setattr(substrings.repeated_windows, "__defaults__", (shard_words,))
