@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,27 +47,31 @@ def grow(sample: np.ndarray, depth: int, rng: np.random.Generator) -> Tree:
     return Tree(planes.astype(np.float32), cuts.astype(np.float32))
 
 
-def probe(forest: list[Tree], unit: np.ndarray, leaves: int) -> list[tuple[int, int]]:
-    """The ``leaves`` most promising (tree, leaf) of all trees together.
+def distances(forest: list[Tree], unit: np.ndarray) -> np.ndarray:
+    """How far a point lies from each leaf, for the leaves of all trees in a row.
 
-    One priority queue holds open branches of every tree. A branch is as good
-    as the worst margin on its way, so the search turns to the tree where the
-    point lies clearest on one side.
+    A leaf is as far as the widest margin at which the way to it leaves the
+    point's side, so a search turns to the tree where the point lies clearest.
     """
-    sides = [(tree.planes @ unit - tree.cuts).tolist() for tree in forest]
-    queue = [(-np.inf, t, 0) for t in range(len(forest))]
     found = []
-    while queue and len(found) < leaves:
-        worst, t, node = heapq.heappop(queue)
-        side = sides[t]
-        while node < len(side):
-            margin = side[node]
-            near = 2 * node + 1 + (margin > 0)
-            far = 4 * node + 3 - near
-            heapq.heappush(queue, (max(worst, abs(margin)), t, far))
-            node = near
-        found.append((t, node - len(side)))
-    return found
+    for tree in forest:
+        sides, far = tree.planes @ unit - tree.cuts, np.full(1, -np.inf)
+        while len(far) <= len(sides):
+            margin = sides[len(far) - 1:2 * len(far) - 1]
+            far = np.stack([np.where(margin > 0, np.maximum(far, margin), far),
+                            np.where(margin > 0, far, np.maximum(far, -margin))], axis=1).ravel()
+        found.append(far)
+    return np.concatenate(found)
+
+
+def leaves_needed(forest: list[Tree], units: np.ndarray, known: list[tuple[int, list[int]]], recall: float) -> int:
+    """How many nearest leaves hold the share ``recall`` of ``known``: (row of units, a neighbour's leaves)."""
+    ranks = []
+    for i, unit in enumerate(units):
+        far = distances(forest, unit)
+        ordered = np.sort(far)
+        ranks += [np.searchsorted(ordered, far[leaves].min(), "right") for row, leaves in known if row == i]
+    return int(np.sort(ranks)[int(np.ceil(recall * len(ranks))) - 1]) if ranks else len(forest)
 
 
 def _matrix(column) -> np.ndarray:
@@ -87,8 +90,8 @@ def _usable(vector: Column, size: int) -> Column:
 
 
 def nearest_neighbours(spark: SparkSession, vectors: DataFrame, is_query: Column, k: int = 5,
-                       trees: int = 8, leaf_rows: int = 64, effort: float = 5.0,
-                       sample_rows: int = 20_000, seed: int = 7,
+                       trees: int = 8, leaf_rows: int = 64, recall: float = 0.95,
+                       tried: int = 200, sample_rows: int = 20_000, seed: int = 7,
                        key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank, key, score): the ``k`` nearest rows found for each row that ``is_query`` picks.
 
@@ -99,8 +102,10 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, is_query: Column
     do those whose length isn't the most frequent one of the sample. Rows with
     a NULL key take no part.
 
-    A search visits ``effort`` times the square root of the forest's number of
-    leaves, so it grows much slower than the table.
+    How many leaves a search must visit depends on the vectors and on their
+    number. So ``tried`` of the queries are first compared with all rows, and
+    every search visits as many leaves as hold the share ``recall`` of the
+    neighbours found that way.
 
     Equal vectors are searched and indexed once. Only the ``k + 1`` smallest
     keys of equal vectors can be among the results, so a vector that a third
@@ -122,8 +127,9 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, is_query: Column
     rng = np.random.default_rng(seed)
     unit = _unit(_matrix(sample.column("v"))) if sample.num_rows else np.zeros((0, 1))
     forest = spark.sparkContext.broadcast([grow(unit, depth, rng) for _ in range(trees)])
-    leaves = int(np.ceil(effort * np.sqrt(trees << depth)))
-    asked = valid.filter("asks").select("v").distinct()
+    nodes = distinct.select(F.col("ids")[0].cast("long").alias("node"), "v")
+    asked = written(spark, nodes.join(valid.filter("asks").select("v").distinct(), "v").select("node", "v"), "asked")
+    leaves = _leaves_to_visit(nodes, asked.orderBy(F.xxhash64("node")).limit(tried).toArrow(), forest, k, recall)
 
     def index(batches):
         for batch in batches:
@@ -133,16 +139,13 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, is_query: Column
 
     def search(batches):
         for batch in batches:
-            found = [(i, t, leaf) for i, row in enumerate(_unit(_matrix(batch.column("v"))))
-                     for t, leaf in probe(forest.value, row, leaves)]
-            i, t, leaf = np.array(found, dtype=np.int64).reshape(-1, 3).T
-            yield _members(batch, t, leaf, i, True)
+            for i, row in enumerate(_unit(_matrix(batch.column("v")))):
+                t, leaf = np.divmod(np.argsort(distances(forest.value, row), kind="stable")[:leaves], 1 << depth)
+                yield _members(batch, t, leaf, np.full(len(t), i), True)
 
     members = "tree int, leaf long, node long, v array<{}>, asks boolean".format(
         valid.schema["v"].dataType.elementType.simpleString())
-    nodes = distinct.select(F.col("ids")[0].cast("long").alias("node"), "v")
-    entries = nodes.mapInArrow(index, members).unionByName(
-        nodes.join(asked, "v").select("node", "v").mapInArrow(search, members))
+    entries = nodes.mapInArrow(index, members).unionByName(asked.mapInArrow(search, members))
     near = (entries.groupBy("tree", "leaf").applyInArrow(_rank(k), "query long, node long, score double")
             .groupBy("query", "node").agg(F.max("score").alias("score")))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
@@ -158,6 +161,31 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, is_query: Column
             .select("query_id", "rank", F.col("id").alias(key), "score"))
 
 
+def _leaves_to_visit(nodes: DataFrame, asked: pa.Table, forest, k: int, recall: float) -> int:
+    """The number of leaves that finds ``recall`` of the true neighbours of the rows ``asked``."""
+    if not asked.num_rows:
+        return 1
+    units, own = _unit(_matrix(asked.column("v"))), asked.column("node").to_numpy()
+
+    def compare(batches):
+        for batch in batches:
+            rows, ids = _unit(_matrix(batch.column("v"))), batch.column("node").to_numpy()
+            scores = np.where(own[:, None] == ids, -np.inf, units @ rows.T)
+            best = np.argsort(-scores, axis=1)[:, :k]
+            query, at = np.repeat(np.arange(len(own)), best.shape[1]), best.ravel()
+            there = np.stack([(t << len(tree.cuts).bit_length()) + tree.leaves(rows)
+                              for t, tree in enumerate(forest.value)], axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(query, pa.int64()), pa.array(ids[at], pa.int64()), pa.array(scores[query, at]),
+                 pa.array(list(there[at]), pa.list_(pa.int64()))], ["query", "node", "score", "leaves"])
+
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
+    known = (nodes.mapInArrow(compare, "query long, node long, score double, leaves array<long>")
+             .filter(F.col("score") > float("-inf")).withColumn("n", F.row_number().over(best))
+             .filter(F.col("n") <= k).select("query", "leaves").collect())
+    return leaves_needed(forest.value, units, [(r.query, r.leaves) for r in known], recall)
+
+
 def _members(batch: pa.RecordBatch, tree, leaf, rows, asks: bool) -> pa.RecordBatch:
     rows = pa.array(rows, pa.int64())
     return pa.RecordBatch.from_arrays(

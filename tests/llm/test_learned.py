@@ -81,12 +81,15 @@ def test_neighbours_of_a_small_table_are_exact(spark):
     assert neighbours.nearest_neighbours(spark, table.limit(0), F.lit(True)).count() == 0
 
 
-def test_neighbours_recall(spark):
+@pytest.mark.parametrize("n_rows, width, spread, leaf_rows", [(6000, 32, 1, 16), (12000, 64, 50, 4)])
+def test_neighbours_recall(spark, n_rows, width, spread, leaf_rows):
     rnd = np.random.default_rng(6)
-    centres = rnd.standard_normal((40, 32))
-    rows = [(i, (centres[i % 40] + rnd.standard_normal(32)).astype(np.float32).tolist()) for i in range(6000)]
+    centres = rnd.standard_normal((40, width))
+    rows = [(i, (centres[i % 40] + spread * rnd.standard_normal(width)).astype(np.float32).tolist())
+            for i in range(n_rows)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    found = neighbours.nearest_neighbours(spark, table, F.col("vec_id") % 100 == 0, k=5, leaf_rows=16).collect()
-    wanted = nearest_by_hand(rows, set(range(0, 6000, 100)), 5)
+    found = neighbours.nearest_neighbours(spark, table, F.col("vec_id") % 100 == 0, k=5,
+                                          leaf_rows=leaf_rows).collect()
+    wanted = nearest_by_hand(rows, set(range(0, n_rows, 100)), 5)
     hits = sum(r.vec_id in [i for i, _ in wanted[r.query_id]] for r in found)
     assert hits >= 0.9 * 5 * len(wanted)
