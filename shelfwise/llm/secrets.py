@@ -11,14 +11,22 @@ from pyspark.sql import functions as F
 from shelfwise.llm.frames import numbered
 from shelfwise.session import written
 
-# Characters that keys and tokens are made of, and the shortest run worth a look.
-CORE, SHORTEST = r"A-Za-z0-9+/_\-", 16
-CANDIDATE = rf"(?<![{CORE}])(?=[{CORE}]{{{SHORTEST}}})(?=[{CORE}]*[0-9])"
 CONTEXT = 48  # characters kept before and after a candidate
 
 # Words that name a secret when they stand before it.
 SECRET_NAMES = ("token", "secret", "password", "passwd", "pwd", "api_key", "apikey", "api-key",
                 "access_key", "private_key", "credential", "auth", "bearer")
+# What a secret is assigned to: a name, a sign and perhaps a quote. The first two checks are cheap and fail fast.
+ASSIGNED = (r"(?<=[:=>\s\"'])(?<=[:=]>?\s{0,3}[\"']?)"
+            rf"(?<=(?i:{'|'.join(SECRET_NAMES)})[\"']?\s{{0,3}}[:=]{{1,2}}>?\s{{0,3}}[\"']?)")
+# All up to the closing quote, or else up to the next space without punctuation marks at the end.
+ANY_VALUE = (r"(?:(?<=\")[^\"\n]+(?:(?<=\\)\"[^\"\n]+)*(?=\")|(?<=')[^'\n]+(?:(?<=\\)'[^'\n]+)*(?=')"
+             r"|[^\s\"']*[^\s\"'.,;:)\]}>])")
+# Characters that keys and tokens are made of, and the shortest run worth a look whatever stands before it.
+CORE, SHORTEST = r"A-Za-z0-9+/_\-", 16
+KEY = rf"(?<![{CORE}])(?=[{CORE}]{{{SHORTEST}}})(?=[{CORE}]*[0-9])[{CORE}]+"
+CANDIDATE = rf"(?=[^\s=:>\"']){ASSIGNED}{ANY_VALUE}|{KEY}"
+
 # Words that name a harmless value of the same shape.
 HARMLESS_NAMES = ("sha1", "sha256", "md5", "commit", "checksum", "digest", "hash", "revision", "uuid",
                   "guid", "isbn", "order", "invoice", "card", "phone", "id")
@@ -36,26 +44,36 @@ FEATURES = ("length", "digit_share", "upper_share", "vowel_share", "changes", "d
             "harmless_word")
 
 
+def _values(text: str) -> Column:
+    """All candidates of a text; they stand between the pieces that a split at CANDIDATE gives."""
+    return F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+
+
 def candidates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """(key, copy, part, start, value, before, after) of each run that looks like a key.
+    """(key, copy, part, start, value, before, after) of each value that may be a secret.
 
-    A candidate is a whole run of at least 16 letters, digits and ``+/_-`` with
-    a digit in it; start counts characters from 0. The text is cut before each
-    candidate, so ``part`` numbers its pieces; copy is a hash of the text.
+    A candidate is whatever is assigned to a name for secrets, or a whole run
+    of at least 16 letters, digits and ``+/_-`` with a digit in it. start counts
+    characters from 0, ``part`` the candidates of a text; copy is a hash of the
+    text.
     """
-    parts = F.split(text, CANDIDATE, -1)
-    cut = (docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("copy"), parts.alias("parts"))
-           .filter(F.size("parts") + F.when(F.col("parts")[0].rlike(rf"^{CANDIDATE}"), 1).otherwise(0) > 1)
-           .withColumn("sizes", F.transform("parts", F.length)))
-    part = F.col("parts")[F.col("part")]
-    value = F.regexp_extract(part, rf"^[{CORE}]+", 0)
-    before = F.when(F.col("part") > 0, F.col("parts")[F.greatest(F.col("part") - 1, F.lit(0))]).otherwise("")
-    start = F.aggregate(F.slice("sizes", F.lit(1), F.col("part")), F.lit(0), lambda a, n: a + n)
-    return (cut.withColumn("part", F.explode(F.sequence(F.lit(0), F.size("parts") - 1)))
-            .filter(part.rlike(rf"^{CANDIDATE}"))
-            .select("key", "copy", "part", start.alias("start"), value.alias("value"),
-                    F.right(before, F.lit(CONTEXT)).alias("before"),
-                    F.substring(part, F.length(value) + 1, F.lit(CONTEXT)).alias("after")))
+    part = F.col("part")
+
+    def total(sizes: str, n: Column) -> Column:
+        return F.aggregate(F.slice(sizes, F.lit(1), n), F.lit(0), lambda a, n: a + n)
+
+    cut = (docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("copy"), F.col(text).alias("text"),
+                       F.split(text, CANDIDATE, -1).alias("gaps"))
+           .filter(F.size("gaps") > 1)
+           .select("key", "copy", "gaps", _values("text").alias("values"))
+           .withColumn("gap_sizes", F.transform("gaps", F.length))
+           .withColumn("value_sizes", F.transform("values", F.length)))
+    earlier = F.when(part > 0, F.col("values")[F.greatest(part - 1, F.lit(0))]).otherwise("")
+    return (cut.select("*", F.posexplode("values").alias("part", "value"))
+            .select("key", "copy", "part",
+                    (total("gap_sizes", part + 1) + total("value_sizes", part)).alias("start"), "value",
+                    F.right(F.concat(earlier, F.col("gaps")[part]), F.lit(CONTEXT)).alias("before"),
+                    F.substring(F.col("gaps")[part + 1], 1, CONTEXT).alias("after")))
 
 
 def _named(names: tuple[str, ...]) -> Column:
@@ -81,7 +99,7 @@ def with_features(found: DataFrame) -> DataFrame:
         "dictionary_share": 1 - F.length(F.regexp_replace(F.lower("value"), words, "")) / size,
         "slashes": share("[/_-]"),
         "in_path": F.col("before").rlike(r"[/\\.][^\s]*$") | F.col("after").rlike(r"^(?:\.[a-z]{2,4}\b|[\\?&])"),
-        "assigned": F.col("before").rlike(r"[:=]\s*[\"']?$"),
+        "assigned": F.col("before").rlike(r"[:=]>?\s*[\"']?$"),
         "quoted": F.col("before").rlike("[\"']$"),
         "secret_word": _named(SECRET_NAMES),
         "harmless_word": _named(HARMLESS_NAMES),
@@ -145,9 +163,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, mark: str = "[SECRET]",
                .groupBy(F.col("key").alias("_key"), F.col("copy").alias("_copy"))
                .agg(F.map_from_entries(F.collect_set(F.struct("part", F.lit(True)))).alias("_parts")))
     same = F.col(own).eqNullSafe(F.col("_key")) & (F.xxhash64(body) == F.col("_copy"))
-    clean = F.array_join(F.transform(
-        F.split(body, CANDIDATE, -1),
-        lambda p, i: F.when(F.col("_parts")[i], F.regexp_replace(p, rf"^[{CORE}]+", mark)).otherwise(p)), "")
+    kept = F.transform(_values(body), lambda v, i: F.when(F.col("_parts")[i], F.lit(mark)).otherwise(v))
+    clean = F.array_join(F.zip_with(F.split(body, CANDIDATE, -1), kept,
+                                    lambda gap, v: F.concat(gap, F.coalesce(v, F.lit("")))), "")
     return (rows.join(secrets, same, "left")
             .withColumn(body, F.when(F.col("_parts").isNull(), F.col(body)).otherwise(clean))
             .select(*rows.columns).toDF(*docs.columns))

@@ -56,6 +56,19 @@ def test_secrets_are_masked_and_the_rest_stays(spark):
     assert secrets.redact_secrets(spark, docs.limit(0)).count() == 0
 
 
+def test_assigned_passwords_of_any_form_are_masked(spark):
+    texts = ['password = "Tr0ub4dor&3" here', "DB_PASSWORD=p4$$.w,rd!, next", "{'pwd': 'two w0rds #1'}",
+             'passwd: "a\\"b1c"', "the password is long", 'password = ""', "author: x1y2"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    done = {r.doc_id: r.text for r in secrets.redact_secrets(spark, docs).collect()}
+    assert [done[i] for i in range(len(texts))] == [
+        'password = "[SECRET]" here', "DB_PASSWORD=[SECRET], next", "{'pwd': '[SECRET]'}",
+        'passwd: "[SECRET]"', *texts[4:]]
+    found = secrets.candidates(docs.union(spark.createDataFrame(
+        [(20, "pwd=a!b then token: swordfish.")], docs.schema))).collect()
+    assert {(r.value, r.start) for r in found if r.key == 20} == {("a!b", 4), ("swordfish", 20)}
+
+
 def nearest_by_hand(rows, queries, k):
     ids = np.array([i for i, _ in rows])
     v = np.array([x for _, x in rows], dtype=np.float64)
