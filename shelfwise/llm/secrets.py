@@ -30,6 +30,9 @@ CANDIDATE = rf"(?=[^\s=:>\"']){ASSIGNED}{ANY_VALUE}|{KEY}"
 # Words that name a harmless value of the same shape.
 HARMLESS_NAMES = ("sha1", "sha256", "md5", "commit", "checksum", "digest", "hash", "revision", "uuid",
                   "guid", "isbn", "order", "invoice", "card", "phone", "id")
+# How the keys of some services begin; such a value is a secret wherever it stands.
+KNOWN_KEY = (r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}$|gh[pousr]_[A-Za-z0-9]{36}|github_pat_\w{22}|glpat-[\w-]{20}"
+             r"|xox[abprs]-[\w-]{10}|sk_live_\w{16}|AIza[\w-]{35}$)")
 # Frequent parts of identifiers and file names, which random keys don't hold.
 DICTIONARY = ("access", "account", "admin", "block", "build", "class", "client", "config", "content",
               "count", "data", "date", "default", "document", "example", "field", "file", "first",
@@ -39,9 +42,9 @@ DICTIONARY = ("access", "account", "admin", "block", "build", "class", "client",
               "system", "table", "test", "text", "time", "title", "type", "update", "user", "value",
               "version", "view", "width", "word")
 
-FEATURES = ("length", "digit_share", "upper_share", "vowel_share", "changes", "distinct_share",
-            "dictionary_share", "slashes", "in_path", "assigned", "quoted", "secret_word",
-            "harmless_word")
+# What a value is made of. Its surroundings make the labels, so a forest that learns from those must not see them.
+SHAPE = ("length", "upper_share", "vowel_share", "changes", "distinct_share", "dictionary_share", "slashes", "quoted")
+FEATURES = (*SHAPE, "digit_share", "in_path", "assigned", "secret_word", "harmless_word", "known_key")
 
 
 def _values(text: str) -> Column:
@@ -76,9 +79,9 @@ def candidates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Data
                     F.substring(F.col("gaps")[part + 1], 1, CONTEXT).alias("after")))
 
 
-def _named(names: tuple[str, ...]) -> Column:
-    """Whether one of the names is the last word before a candidate, signs aside."""
-    return F.lower("before").rlike(rf"(?:{'|'.join(names)})[\"']?[\s:=>]*[\"']?$")
+def _named(names: str) -> Column:
+    """Whether a pattern of names matches the last word before a candidate, signs aside."""
+    return F.lower("before").rlike(rf"(?:{names})[\"']?[\s:=>]*[\"']?$")
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -88,6 +91,9 @@ def with_features(found: DataFrame) -> DataFrame:
     def share(pattern: str) -> Column:
         return F.regexp_count("value", F.lit(pattern)) / size
 
+    # Names for secrets may end a longer one, as in dbPassword. Names for harmless values are whole parts of one.
+    secret_word = _named(rf"(?:{'|'.join(SECRET_NAMES)})(?:[_-]?id)?")
+    harmless_word = _named(rf"(?<![a-z0-9])(?:{'|'.join(HARMLESS_NAMES)})")
     words = "|".join(sorted(DICTIONARY, key=len, reverse=True))
     features = {
         "length": size,
@@ -98,26 +104,32 @@ def with_features(found: DataFrame) -> DataFrame:
         "distinct_share": F.size(F.array_distinct(F.split("value", ""))) / size,
         "dictionary_share": 1 - F.length(F.regexp_replace(F.lower("value"), words, "")) / size,
         "slashes": share("[/_-]"),
-        "in_path": F.col("before").rlike(r"[/\\.][^\s]*$") | F.col("after").rlike(r"^(?:\.[a-z]{2,4}\b|[\\?&])"),
+        "in_path": F.col("before").rlike(r"[/\\.][^\s:=\"']*$") | F.col("after").rlike(r"^(?:\.[a-z]{2,4}\b|[\\?&])"),
         "assigned": F.col("before").rlike(r"[:=]>?\s*[\"']?$"),
         "quoted": F.col("before").rlike("[\"']$"),
-        "secret_word": _named(SECRET_NAMES),
-        "harmless_word": _named(HARMLESS_NAMES),
+        "secret_word": secret_word,
+        "harmless_word": harmless_word & ~secret_word,
+        "known_key": F.col("value").rlike(KNOWN_KEY),
     }
     return found.select("*", *[f.cast("double").alias(name) for name, f in features.items()])
 
 
-def label_findings(found: DataFrame) -> DataFrame:
-    """Findings whose surroundings tell what they are, with label 1 (secret) or 0.
-
-    A value that is assigned to a name for secrets, mixes digits with letters
-    and is no path is a secret. A value after a harmless name, in a path or of
-    digits alone is none. Other findings are left out.
-    """
+def _label() -> Column:
     mixed = (F.col("digit_share") > 0) & (F.col("digit_share") < 1)
     secret = (F.col("secret_word") == 1) & (F.col("assigned") == 1) & mixed & (F.col("in_path") == 0)
     harmless = (F.col("harmless_word") == 1) | (F.col("in_path") == 1) | (F.col("digit_share") == 1)
-    return found.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).filter("label IS NOT NULL")
+    return F.when((F.col("known_key") == 1) | secret, 1.0).when(harmless, 0.0)
+
+
+def label_findings(found: DataFrame) -> DataFrame:
+    """Findings whose format or surroundings tell what they are, with label 1 (secret) or 0.
+
+    A key in the format of a known service is a secret, and so is a value that
+    is assigned to a name for secrets, mixes digits with other characters and is
+    no path. A value after a harmless name, in a path or of digits alone is
+    none. Other findings are left out.
+    """
+    return found.withColumn("label", _label()).filter("label IS NOT NULL")
 
 
 def find_secrets(spark: SparkSession, docs: DataFrame, labelled: DataFrame | None = None,
@@ -126,11 +138,13 @@ def find_secrets(spark: SparkSession, docs: DataFrame, labelled: DataFrame | Non
     """(key, copy, part, start, value, before, after, probability, is_secret) of each candidate.
 
     A random forest tells secrets from values that only look like one. It
-    learns from ``labelled`` findings (value, before, after, label), or else
-    from those of ``docs`` that ``label_findings`` can tell. Of each label at
-    most ``training_rows`` distinct findings are used, chosen by a hash; all
-    candidates are classified. If a label is missing, there is nothing to
-    learn, and the probability is 1 for what is labelled a secret, else 0.
+    learns from ``labelled`` findings (value, before, after, label) and then
+    judges all candidates by their make-up and surroundings. Without them it
+    learns from the findings of ``docs`` that ``label_findings`` can tell. Those
+    keep their label as probability; the forest judges the others, by make-up
+    alone. Of each label at most ``training_rows`` distinct findings are used,
+    chosen by a hash. If a label is missing, there is nothing to learn, and the
+    probability is 1 for what is labelled a secret, else 0.
     """
     found = written(spark, with_features(candidates(docs, text, key)), "candidates")
     known = label_findings(found) if labelled is None else with_features(
@@ -141,14 +155,14 @@ def find_secrets(spark: SparkSession, docs: DataFrame, labelled: DataFrame | Non
         known.filter("label = 0").orderBy(order).limit(training_rows)), "findings")
     plain = [c for c in found.columns if c not in FEATURES]
     if train.select("label").distinct().count() < 2:
-        labels = label_findings(found).filter("label = 1").select("key", "copy", "part", "label").distinct()
-        scored = found.join(labels, ["key", "copy", "part"], "left").withColumn(
-            "probability", F.coalesce("label", F.lit(0.0)))
+        scored = found.withColumn("probability", F.coalesce(_label(), F.lit(0.0)))
     else:
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        inputs = SHAPE if labelled is None else FEATURES
+        vectors = VectorAssembler(inputCols=list(inputs), outputCol="features")
         model = RandomForestClassifier(numTrees=30, maxDepth=8, seed=11).fit(vectors.transform(train))
+        judged = vector_to_array("probability")[1]
         scored = model.transform(vectors.transform(found)).withColumn(
-            "probability", vector_to_array("probability")[1])
+            "probability", F.coalesce(_label(), judged) if labelled is None else judged)
     return scored.select(*plain, "probability", (F.col("probability") >= threshold).alias("is_secret"))
 
 

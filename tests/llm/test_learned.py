@@ -57,18 +57,34 @@ def test_secrets_are_masked_and_the_rest_stays(spark):
 
 
 def test_assigned_passwords_of_any_form_are_masked(spark):
+    # Made-up passwords.
     texts = ['password = "Tr0ub4dor&3" here', "DB_PASSWORD=p4$$.w,rd!, next", "{'pwd': 'two w0rds #1'}",
-             'passwd: "a\\"b1c"', "the password is long", 'password = ""', "author: x1y2"]
+             'passwd: "a\\"b1c"', 'app.password="n0!se"', "the password is long", 'password = ""', "author: x1y2"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     done = {r.doc_id: r.text for r in secrets.redact_secrets(spark, docs).collect()}
     assert [done[i] for i in range(len(texts))] == [
         'password = "[SECRET]" here', "DB_PASSWORD=[SECRET], next", "{'pwd': '[SECRET]'}",
-        'passwd: "[SECRET]"', *texts[4:]]
+        'passwd: "[SECRET]"', 'app.password="[SECRET]"', *texts[5:]]
     found = secrets.candidates(docs.union(spark.createDataFrame(
         [(20, "pwd=a!b then token: swordfish.")], docs.schema))).collect()
     assert {(r.value, r.start) for r in found if r.key == 20} == {("a!b", 4), ("swordfish", 20)}
 
 
+def test_keys_without_a_naming_word_are_found(spark):
+    # Made-up keys.
+    rnd = random.Random(4)
+    key = lambda n, of=LETTERS: "".join(rnd.choice(of) for _ in range(n))
+    texts = [f'token = "{key(32)}"' for _ in range(60)]
+    texts += [f"open /static/image-width-{i + 1000}-size.png" for i in range(60)]
+    akia = "AKIA" + key(16, string.ascii_uppercase + string.digits)
+    texts += [f'aws_access_key_id = "{akia}"', f"id {akia}", f"see ghp_{key(36)} there",
+              f"order {key(30, string.digits)}", *[f'we got "{key(32)}" today' for _ in range(10)],
+              *[f"the sample-report-version-{i}-data is new" for i in range(10)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.key: r.is_secret for r in secrets.find_secrets(spark, docs).collect()}
+    assert [found[i] for i in range(120, 144)] == [True] * 3 + [False] + [True] * 10 + [False] * 10
+
+
 def nearest_by_hand(rows, queries, k):
     ids = np.array([i for i, _ in rows])
     v = np.array([x for _, x in rows], dtype=np.float64)
