@@ -1,111 +1,121 @@
-"""Nearest neighbours by cosine, through a forest of random-projection trees."""
+"""Nearest neighbours by cosine, through forests of random-projection trees."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import heapq
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.vector_slices import best_matches, deal_slices, is_finite, usual_length
 from shelfwise.session import written
 
 
-@dataclass(frozen=True)
-class Tree:
-    """A balanced tree of hyperplanes. Node i has the children 2i+1 and 2i+2; leaves follow."""
-
-    planes: np.ndarray
-    cuts: np.ndarray
-
-    def leaves(self, unit: np.ndarray) -> np.ndarray:
-        """The leaf of each row."""
-        node = np.zeros(len(unit), np.int64)
-        for _ in range(len(self.cuts).bit_length()):
-            right = np.einsum("ij,ij->i", unit, self.planes[node]) > self.cuts[node]
-            node = 2 * node + 1 + right
-        return node - len(self.cuts)
-
-
-def grow(sample: np.ndarray, depth: int, rng: np.random.Generator) -> Tree:
-    """Split at each node between two random points, at the median of the projections."""
-    inner = (1 << depth) - 1
-    planes = rng.standard_normal((inner, sample.shape[1]))
-    cuts = np.zeros(inner)
-    members = {0: np.arange(len(sample))}
-    for node in range(inner):
-        rows = members.pop(node)
-        if len(rows) > 1:
-            a, b = sample[rng.choice(rows, 2, replace=False)]
-            if not np.array_equal(a, b):
-                planes[node] = a - b
-        planes[node] /= np.linalg.norm(planes[node])
-        side = sample[rows] @ planes[node]
-        cuts[node] = np.median(side) if len(rows) else 0.0
-        members[2 * node + 1], members[2 * node + 2] = rows[side <= cuts[node]], rows[side > cuts[node]]
-    return Tree(planes.astype(np.float32), cuts.astype(np.float32))
-
-
-def distances(forest: list[Tree], unit: np.ndarray) -> np.ndarray:
-    """How far a point lies from each leaf, for the leaves of all trees in a row.
-
-    A leaf is as far as the widest margin at which the way to it leaves the
-    point's side, so a search turns to the tree where the point lies clearest.
-    """
-    found = []
-    for tree in forest:
-        sides, far = tree.planes @ unit - tree.cuts, np.full(1, -np.inf)
-        while len(far) <= len(sides):
-            margin = sides[len(far) - 1:2 * len(far) - 1]
-            far = np.stack([np.where(margin > 0, np.maximum(far, margin), far),
-                            np.where(margin > 0, far, np.maximum(far, -margin))], axis=1).ravel()
-        found.append(far)
-    return np.concatenate(found)
-
-
-def leaves_needed(forest: list[Tree], units: np.ndarray, known: list[tuple[int, list[int]]], recall: float) -> int:
-    """How many nearest leaves hold the share ``recall`` of ``known``: (row of units, a neighbour's leaves)."""
-    ranks = []
-    for i, unit in enumerate(units):
-        far = distances(forest, unit)
-        ordered = np.sort(far)
-        ranks += [np.searchsorted(ordered, far[leaves].min(), "right") for row, leaves in known if row == i]
-    return int(np.sort(ranks)[int(np.ceil(recall * len(ranks))) - 1]) if ranks else len(forest)
-
-
-def _matrix(column) -> np.ndarray:
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    flat = column.flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(len(column), -1).astype(np.float64)
-
-
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
-def _usable(vector: Column, size: int) -> Column:
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (F.size(vector) == size) & finite & F.exists(vector, lambda x: x != 0)
+class Forest:
+    """Trees of hyperplanes over the rows of one slice, searched through one queue."""
+
+    def __init__(self, units: np.ndarray, trees: int, leaf_rows: int, rng: np.random.Generator):
+        self.planes: list[np.ndarray] = []
+        self.cuts: list[float] = []
+        self.sides: list[tuple[int, int]] = []  # of each node; leaves are numbered from -1 downwards
+        self.leaves: list[np.ndarray] = []
+        self.roots = [self._grow(units, np.arange(len(units)), leaf_rows, rng) for _ in range(trees)]
+
+    def _grow(self, units: np.ndarray, rows: np.ndarray, leaf_rows: int, rng: np.random.Generator) -> int:
+        """Split halfway between two random rows' directions, so that a leaf never exceeds ``leaf_rows``."""
+        if len(rows) <= leaf_rows:
+            self.leaves.append(rows)
+            return -len(self.leaves)
+        a, b = units[rng.choice(rows, 2, replace=False)]
+        plane = a - b if not np.array_equal(a, b) else rng.standard_normal(units.shape[1])
+        plane = plane / np.linalg.norm(plane)
+        side, half = units[rows] @ plane, len(rows) // 2
+        order = np.argpartition(side, half)
+        node = len(self.planes)
+        self.planes.append(plane)
+        self.cuts.append(float(side[order[half]]))
+        self.sides.append((0, 0))
+        self.sides[node] = (self._grow(units, rows[order[:half]], leaf_rows, rng),
+                            self._grow(units, rows[order[half:]], leaf_rows, rng))
+        return node
+
+    def near(self, unit: np.ndarray) -> Iterator[np.ndarray]:
+        """The rows of each leaf, nearest leaves first, whichever tree they belong to.
+
+        All trees share one queue. Its key is the widest margin by which the way
+        to a node leaves the point's side; only nodes on the way are looked at.
+        """
+        number = count()
+        queue = [(0.0, next(number), root) for root in self.roots]
+        while queue:
+            far, _, node = heapq.heappop(queue)
+            while node >= 0:
+                margin = float(self.planes[node] @ unit) - self.cuts[node]
+                left, right = self.sides[node]
+                node, other = (right, left) if margin > 0 else (left, right)
+                heapq.heappush(queue, (max(far, abs(margin)), next(number), other))
+            yield self.leaves[-node - 1]
+
+
+def _cosines(rows: np.ndarray, norms: np.ndarray, point: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,j->i", rows, point) / (norms * np.linalg.norm(point))
+
+
+def leaves_needed(forest: Forest, rows: np.ndarray, norms: np.ndarray, points: np.ndarray,
+                  k: int, recall: float) -> int:
+    """How many leaves a search must visit to find the share ``recall`` of the true ``k`` nearest rows."""
+    seen_after = []
+    for point in points:
+        missing = set(np.argsort(-_cosines(rows, norms, point), kind="stable")[:k].tolist())
+        for n, leaf in enumerate(forest.near(point / np.linalg.norm(point)), 1):
+            found = missing.intersection(leaf.tolist())
+            seen_after += [n] * len(found)
+            missing -= found
+            if not missing:
+                break
+    return int(np.sort(seen_after)[int(np.ceil(recall * len(seen_after))) - 1]) if seen_after else 1
+
+
+def through_forest(k: int, trees: int, leaf_rows: int, recall: float, tried: int, seed: int):
+    """A search that reranks the rows of the nearest leaves by their exact cosine."""
+    def search(ids, columns, own, points, least):
+        rows = np.ascontiguousarray(columns.T)
+        norms = np.linalg.norm(rows, axis=1)
+        rng = np.random.default_rng(seed)
+        forest = Forest(rows / norms[:, None], trees, leaf_rows, rng)
+        some = rng.choice(len(points), min(tried, len(points)), replace=False)
+        visited = leaves_needed(forest, rows, norms, points[some], k, recall)
+        for i, point in enumerate(points):
+            leaves = [leaf for leaf, _ in zip(forest.near(point / np.linalg.norm(point)), range(visited))]
+            at = np.unique(np.concatenate(leaves))
+            scores = _cosines(rows[at], norms[at], point)
+            best = np.lexsort((ids[at], -scores))[:k]
+            best = best[scores[best] >= least[i]]
+            if len(best):
+                yield i, at[best], scores[best]
+    return search
 
 
 def nearest_neighbours(spark: SparkSession, vectors: DataFrame, is_query: Column, k: int = 5,
-                       trees: int = 8, leaf_rows: int = 64, recall: float = 0.95,
-                       tried: int = 200, sample_rows: int = 20_000, seed: int = 7,
+                       trees: int = 8, leaf_rows: int = 32, recall: float = 0.96, tried: int = 60,
+                       slice_rows: int = 100_000, seed: int = 7,
                        key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank, key, score): the ``k`` nearest rows found for each row that ``is_query`` picks.
 
     Nearness is the cosine in double precision, ties go to the smaller key, a
-    row is never its own neighbour. Trees are fitted on ``sample_rows`` rows,
-    chosen by a hash of the key; every row is indexed in every tree. Vectors
-    that are NULL, zero or hold NULL or non-finite components take no part, nor
-    do those whose length isn't the most frequent one of the sample. Rows with
-    a NULL key take no part.
+    row is never its own neighbour. The table is dealt into slices of at most
+    about ``slice_rows`` rows, each with a forest of its own over all its rows.
+    Vectors that are NULL, zero or hold NULL or non-finite components take no
+    part, nor do those whose length isn't the most frequent one. Rows with a
+    NULL key take no part.
 
     How many leaves a search must visit depends on the vectors and on their
-    number. So ``tried`` of the queries are first compared with all rows, and
-    every search visits as many leaves as hold the share ``recall`` of the
-    neighbours found that way.
+    number. So in each slice ``tried`` of the queries are first compared with
+    all rows, and every search visits as many leaves as hold the share
+    ``recall`` of the neighbours found that way.
 
     Equal vectors are searched and indexed once. Only the ``k + 1`` smallest
     keys of equal vectors can be among the results, so a vector that a third
@@ -113,43 +123,16 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, is_query: Column
     """
     given = vectors.select(F.col(key).alias("id"), F.col(vector).alias("v"), is_query.alias("asks")
                            ).filter("id IS NOT NULL AND v IS NOT NULL")
-    lengths = (given.groupBy(F.size("v").alias("n")).count()
-               .orderBy(F.desc("count"), "n").select("n").head())
-    size = lengths.n if lengths else 0
-    valid = written(spark, given.filter(_usable(F.col("v"), size)), "vectors")
+    usable = is_finite(F.col("v"), usual_length(given, "v")) & F.exists("v", lambda x: x != 0)
+    valid = written(spark, given.filter(usable), "vectors")
     same = Window.partitionBy("v").orderBy("id")
     distinct = written(spark, valid.select("id", "v").withColumn("n", F.row_number().over(same))
                        .filter(F.col("n") <= k + 1)
                        .groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")), "distinct")
-    total = distinct.count()
-    sample = distinct.orderBy(F.xxhash64(F.col("ids")[0])).limit(sample_rows).toArrow()
-    depth = max(0, min(int(np.log2(max(1, total / leaf_rows))), int(np.log2(max(1, sample.num_rows / 2)))))
-    rng = np.random.default_rng(seed)
-    unit = _unit(_matrix(sample.column("v"))) if sample.num_rows else np.zeros((0, 1))
-    forest = spark.sparkContext.broadcast([grow(unit, depth, rng) for _ in range(trees)])
-    nodes = distinct.select(F.col("ids")[0].cast("long").alias("node"), "v")
-    asked = written(spark, nodes.join(valid.filter("asks").select("v").distinct(), "v").select("node", "v"), "asked")
-    leaves = _leaves_to_visit(nodes, asked.orderBy(F.xxhash64("node")).limit(tried).toArrow(), forest, k, recall)
-
-    def index(batches):
-        for batch in batches:
-            rows = _unit(_matrix(batch.column("v")))
-            for t, tree in enumerate(forest.value):
-                yield _members(batch, np.full(len(rows), t), tree.leaves(rows), np.arange(len(rows)), False)
-
-    def search(batches):
-        for batch in batches:
-            for i, row in enumerate(_unit(_matrix(batch.column("v")))):
-                t, leaf = np.divmod(np.argsort(distances(forest.value, row), kind="stable")[:leaves], 1 << depth)
-                yield _members(batch, t, leaf, np.full(len(t), i), True)
-
-    members = "tree int, leaf long, node long, v array<{}>, asks boolean".format(
-        valid.schema["v"].dataType.elementType.simpleString())
-    entries = nodes.mapInArrow(index, members).unionByName(asked.mapInArrow(search, members))
-    near = (entries.groupBy("tree", "leaf").applyInArrow(_rank(k), "query long, node long, score double")
-            .groupBy("query", "node").agg(F.max("score").alias("score")))
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-    near = near.withColumn("n", F.row_number().over(best)).filter(F.col("n") <= k + 1)
+    nodes = distinct.select(F.col("ids")[0].cast("long").alias("id"), "v")
+    asked = written(spark, nodes.join(valid.filter("asks").select("v").distinct(), "v").select("id", "v"), "asked")
+    near = best_matches(spark, deal_slices(spark, nodes, "<f8", slice_rows), asked, "<f8", k + 1,
+                        through_forest(k + 1, trees, leaf_rows, recall, tried, seed))
     ids = distinct.select(F.col("ids")[0].alias("node"), "ids", "v")
     asking = (valid.filter("asks").select(F.col("id").alias("query_id"), "v")
               .join(ids.select(F.col("node").alias("query"), "v"), "v").select("query_id", "query"))
@@ -159,58 +142,3 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, is_query: Column
             .join(asking, "query").filter(F.col("id") != F.col("query_id"))
             .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(key), "score"))
-
-
-def _leaves_to_visit(nodes: DataFrame, asked: pa.Table, forest, k: int, recall: float) -> int:
-    """The number of leaves that finds ``recall`` of the true neighbours of the rows ``asked``."""
-    if not asked.num_rows:
-        return 1
-    units, own = _unit(_matrix(asked.column("v"))), asked.column("node").to_numpy()
-
-    def compare(batches):
-        for batch in batches:
-            rows, ids = _unit(_matrix(batch.column("v"))), batch.column("node").to_numpy()
-            scores = np.where(own[:, None] == ids, -np.inf, units @ rows.T)
-            best = np.argsort(-scores, axis=1)[:, :k]
-            query, at = np.repeat(np.arange(len(own)), best.shape[1]), best.ravel()
-            there = np.stack([(t << len(tree.cuts).bit_length()) + tree.leaves(rows)
-                              for t, tree in enumerate(forest.value)], axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(query, pa.int64()), pa.array(ids[at], pa.int64()), pa.array(scores[query, at]),
-                 pa.array(list(there[at]), pa.list_(pa.int64()))], ["query", "node", "score", "leaves"])
-
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-    known = (nodes.mapInArrow(compare, "query long, node long, score double, leaves array<long>")
-             .filter(F.col("score") > float("-inf")).withColumn("n", F.row_number().over(best))
-             .filter(F.col("n") <= k).select("query", "leaves").collect())
-    return leaves_needed(forest.value, units, [(r.query, r.leaves) for r in known], recall)
-
-
-def _members(batch: pa.RecordBatch, tree, leaf, rows, asks: bool) -> pa.RecordBatch:
-    rows = pa.array(rows, pa.int64())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(tree, pa.int32()), pa.array(leaf, pa.int64()), batch.column("node").take(rows),
-         batch.column("v").take(rows), pa.array([asks] * len(rows), pa.bool_())],
-        ["tree", "leaf", "node", "v", "asks"])
-
-
-def _rank(k: int, block: int = 256):
-    def rank(table: pa.Table) -> pa.Table:
-        """Exact cosines of a leaf's queries and members; per query the best k + 1."""
-        asks = table.column("asks").to_numpy()
-        nodes = table.column("node").to_numpy()
-        rows = _matrix(table.column("v"))
-        norms = np.linalg.norm(rows, axis=1)
-        asking, there = np.flatnonzero(asks), np.flatnonzero(~asks)
-        there = there[np.argsort(nodes[there])]
-        out = []
-        for at in range(0, len(asking), block) if len(there) else ():
-            q = asking[at:at + block]
-            scores = np.einsum("ij,kj->ik", rows[q], rows[there]) / np.outer(norms[q], norms[there])
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k + 1]
-            out.append((np.repeat(nodes[q], best.shape[1]), nodes[there][best].ravel(),
-                        np.take_along_axis(scores, best, axis=1).ravel()))
-        query, node, score = (np.concatenate(x) for x in zip(*out)) if out else ([], [], [])
-        return pa.table({"query": pa.array(query, pa.int64()), "node": pa.array(node, pa.int64()),
-                         "score": pa.array(score, pa.float64())})
-    return rank

@@ -8,7 +8,7 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (bpe, line_dedup, neighbours, packing, quality, records, secrets, simhash,
+from shelfwise.llm import (bpe, exact_search, line_dedup, neighbours, packing, quality, records, secrets, simhash,
                            substrings, token_counts)
 from shelfwise.session import scratch_path
 
@@ -60,6 +60,12 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
         spark, spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 50 == 0, k=5)
 
 
+def largest_embedding_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 embeddings of largest inner product, in whole numbers, with every hundredth one."""
+    return exact_search.largest_products(
+        spark, spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 100 == 0, k=10, scale=1024)
+
+
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Documents without runs of three lines or 50 words that an earlier document has, and without boilerplate."""
     return line_dedup.remove_repeated_lines(spark, _documents(spark, root), window=3)
