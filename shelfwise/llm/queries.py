@@ -8,8 +8,8 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (bpe, exact_search, line_dedup, neighbours, packing, quality, records, secrets, simhash,
-                           substrings, token_counts)
+from shelfwise.llm import (alignment, bpe, exact_search, line_dedup, neighbours, packing, phrases, quality,
+                           records, secrets, simhash, substrings, token_counts)
 from shelfwise.session import scratch_path
 
 
@@ -98,3 +98,16 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return bpe.decode_ids(spark, encoded, ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary cover each other in every document."""
+    return alignment.align_tokenizers(
+        spark, _documents(spark, root), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")).select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best",
+        "count_sum", "groups_sha256")
+
+
+def corpus_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 best fixed phrases of two to four words in each language."""
+    return phrases.fixed_phrases(spark, spark.read.parquet(f"{root}/documents.parquet"), least=30, top=2000)
