@@ -87,7 +87,7 @@ class PieceAligner:
     sentencepiece model; without that, texts stay whole.
     """
 
-    def __init__(self, definition: bytes, model: bytes, remembered: int = 250_000):
+    def __init__(self, definition: bytes, model: bytes, remembered: int = 200_000, batch: int = 10_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -107,7 +107,7 @@ class PieceAligner:
         self.first_sizes = [len(b) for b in self.first_bytes]
         self.second_sizes = [len(b) for b in self.second_bytes]
         self.known: dict[str, Aligned | None] = {}
-        self.remembered = remembered
+        self.remembered, self.batch = remembered, batch
 
     def _align(self, piece: str, first: list[int], second: list[int]) -> Aligned | None:
         """None if the tokens of either side don't spell the piece."""
@@ -124,9 +124,12 @@ class PieceAligner:
     def pieces(self, pieces: list[str]) -> list[Aligned | None]:
         """Each distinct piece aligned; it starts with the space that the second model adds by itself."""
         unseen = [p for p in pieces if p not in self.known]
-        first = self.first.encode_batch_fast(unseen, add_special_tokens=False)
-        second = self.second.encode([p[1:] for p in unseen], num_threads=1)
-        new = {p: self._align(p, a.ids, b) for p, a, b in zip(unseen, first, second)}
+        new = {}
+        for at in range(0, len(unseen), self.batch):  # the library's results take far more memory than the ids
+            part = unseen[at:at + self.batch]
+            first = self.first.encode_batch_fast(part, add_special_tokens=False)
+            second = self.second.encode([p[1:] for p in part], num_threads=1)
+            new.update((p, self._align(p, a.ids, b)) for p, a, b in zip(part, first, second))
         found = [self.known[p] if p in self.known else new[p] for p in pieces]
         for piece in unseen[:max(0, self.remembered - len(self.known))]:
             self.known[piece] = new[piece]
@@ -196,7 +199,7 @@ def _block(aligner: PieceAligner, keys: pa.Array, texts: list[bytes]) -> dict:
 
 
 def align_tokenizers(spark: SparkSession, docs: DataFrame, vocabulary: str, model: str,
-                     block_bytes: int = 16_000_000, text: str = "text", key: str = "doc_id") -> DataFrame:
+                     block_bytes: int = 8_000_000, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Per document, how the tokens of two tokenizers cover each other, weighed by the whole corpus.
 
     ``vocabulary`` is a byte-level tokenizer file, ``model`` a sentencepiece
