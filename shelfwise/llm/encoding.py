@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -22,17 +22,25 @@ def ship(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+# Letters, digits and signs of ASCII. Apostrophes belong to none, as they may begin a token with the letters after them.
+KINDS = np.zeros(256, np.uint8)
+for _kind, _characters in enumerate((string.ascii_letters, string.digits, string.punctuation.replace("'", "")), 1):
+    KINDS[list(_characters.encode())] = _kind
+# Bytes that begin a visible character. White space beyond ASCII starts with one of the four left out.
+VISIBLE = np.array([b > ord(" ") and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
+
+
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """Whether a piece may start at each byte: at a space or line end before a visible character.
+    """Whether a piece may start at each byte.
 
-    No token of a byte-level or white-space-dropping vocabulary spans such a
-    place. White space beyond ASCII starts with one of four bytes, which never
-    count as visible.
+    That is at a space or line end before a visible character, and between
+    ASCII characters of different kinds. No token of a byte-level or
+    white-space-dropping vocabulary spans such a place.
     """
     cuts = np.zeros(len(data), bool)
-    after = data[1:]
-    cuts[:-1] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & (after > ord(" "))
-    cuts[:-1] &= ~np.isin(after, np.array([0xC2, 0xE1, 0xE2, 0xE3], np.uint8))
+    cuts[:-1] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & VISIBLE[data[1:]]
+    kinds = KINDS[data]
+    cuts[1:] |= (kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0)
     return cuts
 
 
@@ -78,8 +86,9 @@ class PieceEncoder:
         pieces = pa.StringArray.from_buffers(
             len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
         ids = pa.array(self._lookup(pieces.dictionary.to_pylist()), pa.binary()).take(pieces.indices)
-        of_text = pa.ListArray.from_arrays(np.searchsorted(starts, bounds).astype(np.int32), ids)
-        return pc.binary_join(of_text, b"").to_pylist()
+        _, ends, whole = ids.buffers()  # the ids of all texts in a row
+        at = np.frombuffer(ends, np.int32, len(ids) + 1)[np.searchsorted(starts, bounds)].tolist()
+        return [whole[a:b].to_pybytes() for a, b in zip(at, at[1:])] if whole else [b""] * len(texts)
 
     def parts(self, texts: list[bytes]) -> Iterator[tuple[slice, list[bytes]]]:
         """Little-endian unsigned 32-bit ids of each UTF-8 text, for a few neighbouring texts at a time."""
