@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.frames import numbered
@@ -33,18 +33,19 @@ HARMLESS_NAMES = ("sha1", "sha256", "md5", "commit", "checksum", "digest", "hash
 # How the keys of some services begin; such a value is a secret wherever it stands.
 KNOWN_KEY = (r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}$|gh[pousr]_[A-Za-z0-9]{36}|github_pat_\w{22}|glpat-[\w-]{20}"
              r"|xox[abprs]-[\w-]{10}|sk_live_\w{16}|AIza[\w-]{35}$)")
-# Frequent parts of identifiers and file names, which random keys don't hold.
-DICTIONARY = ("access", "account", "admin", "block", "build", "class", "client", "config", "content",
-              "count", "data", "date", "default", "document", "example", "field", "file", "first",
-              "function", "group", "header", "http", "image", "index", "item", "label", "last", "library",
-              "list", "local", "module", "name", "number", "object", "order", "page", "part", "path",
-              "report", "result", "sample", "server", "service", "size", "source", "string", "style",
-              "system", "table", "test", "text", "time", "title", "type", "update", "user", "value",
-              "version", "view", "width", "word")
+# Frequent parts of identifiers, file names and placeholders, which keys don't hold.
+DICTIONARY = ("access", "account", "admin", "block", "bool", "build", "change", "class", "client", "config",
+              "content", "count", "data", "date", "default", "dist", "document", "environ", "example", "false",
+              "field", "file", "first", "function", "getenv", "group", "header", "here", "http", "image", "index",
+              "item", "key", "label", "last", "lib", "library", "list", "local", "module", "name", "none", "null",
+              "number", "object", "optional", "order", "package", "page", "part", "password", "path", "python",
+              "read", "report", "request", "required", "result", "sample", "secret", "self", "server", "service",
+              "size", "source", "static", "string", "style", "system", "table", "test", "text", "time", "title",
+              "token", "true", "type", "undefined", "update", "user", "usr", "value", "version", "view", "width",
+              "word", "your")
 
-# What a value is made of. Its surroundings make the labels, so a forest that learns from those must not see them.
-SHAPE = ("length", "upper_share", "vowel_share", "changes", "distinct_share", "dictionary_share", "slashes", "quoted")
-FEATURES = (*SHAPE, "digit_share", "in_path", "assigned", "secret_word", "harmless_word", "known_key")
+FEATURES = ("length", "digit_share", "upper_share", "vowel_share", "changes", "distinct_share", "dictionary_share",
+            "slashes", "code_signs", "in_path", "assigned", "quoted", "secret_word", "harmless_word", "known_key")
 
 
 def _values(text: str) -> Column:
@@ -58,25 +59,25 @@ def candidates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Data
     A candidate is whatever is assigned to a name for secrets, or a whole run
     of at least 16 letters, digits and ``+/_-`` with a digit in it. start counts
     characters from 0, ``part`` the candidates of a text; copy is a hash of the
-    text.
+    text. NULL and empty texts have none, repeated rows have theirs each time. The
+    work grows in proportion to a text's length.
     """
-    part = F.col("part")
-
-    def total(sizes: str, n: Column) -> Column:
-        return F.aggregate(F.slice(sizes, F.lit(1), n), F.lit(0), lambda a, n: a + n)
-
     cut = (docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("copy"), F.col(text).alias("text"),
-                       F.split(text, CANDIDATE, -1).alias("gaps"))
+                       F.split(text, CANDIDATE, -1).alias("gaps"), F.monotonically_increasing_id().alias("row"))
            .filter(F.size("gaps") > 1)
-           .select("key", "copy", "gaps", _values("text").alias("values"))
-           .withColumn("gap_sizes", F.transform("gaps", F.length))
-           .withColumn("value_sizes", F.transform("values", F.length)))
-    earlier = F.when(part > 0, F.col("values")[F.greatest(part - 1, F.lit(0))]).otherwise("")
-    return (cut.select("*", F.posexplode("values").alias("part", "value"))
-            .select("key", "copy", "part",
-                    (total("gap_sizes", part + 1) + total("value_sizes", part)).alias("start"), "value",
-                    F.right(F.concat(earlier, F.col("gaps")[part]), F.lit(CONTEXT)).alias("before"),
-                    F.substring(F.col("gaps")[part + 1], 1, CONTEXT).alias("after")))
+           .select("row", "key", "copy", "gaps", _values("text").alias("values")))
+
+    def finding(value: Column, i: Column) -> Column:
+        earlier = F.when(i > 0, F.col("values")[F.greatest(i - 1, F.lit(0))]).otherwise("")
+        gap = F.col("gaps")[i]
+        return F.struct((F.length(gap) + F.length(value)).alias("size"), value.alias("value"),
+                        F.right(F.concat(earlier, gap), F.lit(CONTEXT)).alias("before"),
+                        F.substring(F.col("gaps")[i + 1], 1, CONTEXT).alias("after"))
+
+    so_far = Window.partitionBy("row").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
+    return (cut.select("row", "key", "copy", F.posexplode(F.transform("values", finding)).alias("part", "found"))
+            .select("key", "copy", "part", (F.sum("found.size").over(so_far) - F.length("found.value")).alias("start"),
+                    "found.value", "found.before", "found.after"))
 
 
 def _named(names: str) -> Column:
@@ -104,6 +105,7 @@ def with_features(found: DataFrame) -> DataFrame:
         "distinct_share": F.size(F.array_distinct(F.split("value", ""))) / size,
         "dictionary_share": 1 - F.length(F.regexp_replace(F.lower("value"), words, "")) / size,
         "slashes": share("[/_-]"),
+        "code_signs": share(r"[(){}<>\[\]$]"),
         "in_path": F.col("before").rlike(r"[/\\.][^\s:=\"']*$") | F.col("after").rlike(r"^(?:\.[a-z]{2,4}\b|[\\?&])"),
         "assigned": F.col("before").rlike(r"[:=]>?\s*[\"']?$"),
         "quoted": F.col("before").rlike("[\"']$"),
@@ -114,22 +116,64 @@ def with_features(found: DataFrame) -> DataFrame:
     return found.select("*", *[f.cast("double").alias(name) for name, f in features.items()])
 
 
-def _label() -> Column:
-    mixed = (F.col("digit_share") > 0) & (F.col("digit_share") < 1)
-    secret = (F.col("secret_word") == 1) & (F.col("assigned") == 1) & mixed & (F.col("in_path") == 0)
-    harmless = (F.col("harmless_word") == 1) | (F.col("in_path") == 1) | (F.col("digit_share") == 1)
-    return F.when((F.col("known_key") == 1) | secret, 1.0).when(harmless, 0.0)
+def labelled_examples(spark: SparkSession, rows: int = 12_000) -> DataFrame:
+    """(value, before, after, label): made-up secrets (1) and values that only look like one (0).
 
-
-def label_findings(found: DataFrame) -> DataFrame:
-    """Findings whose format or surroundings tell what they are, with label 1 (secret) or 0.
-
-    A key in the format of a known service is a secret, and so is a value that
-    is assigned to a name for secrets, mixes digits with other characters and is
-    no path. A value after a harmless name, in a path or of digits alone is
-    none. Other findings are left out.
+    They follow how secrets and their lookalikes are written in code, settings
+    and prose: names and signs before them, random keys, passwords and
+    passphrases against placeholders, expressions, paths, digests and numbers.
+    All are derived from the row number by hashes, so every run learns the same.
     """
-    return found.withColumn("label", _label()).filter("label IS NOT NULL")
+    def pick(salt: str, *options: str | int) -> Column:
+        return F.array(*map(F.lit, options))[F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(options))).cast("int")]
+
+    def hexes(salt: str) -> Column:
+        return F.sha2(F.concat("id", F.lit(salt)), 256)
+
+    def cut(value: Column, *sizes: int) -> Column:
+        return F.left(value, pick("size", *sizes))
+
+    def spoken(salt: str) -> Column:
+        return cut(F.translate(hexes(salt), "0123456789abcdef", "baceduferigolamo"), 4, 5, 6, 7, 8)
+
+    mixed = F.translate(F.base64(F.unhex(F.sha2(F.concat("id", F.lit("m")), 512))), "+/=", "xY")
+    digits = F.translate(hexes("d"), "abcdef", "012345")
+    sign = pick("sign", "!", "#", "$", "&", "-", "_", ".", " ")
+    password = F.concat(F.initcap(spoken("p")), cut(digits, 1, 2, 3), sign, pick("end", "", "x", "Q", "7", "!"))
+    phrase = F.concat(spoken("p"), sign, spoken("q"), pick("more", "", "-", "_"), pick("last", "", "moon", "tiger"))
+    joint = pick("joint", "-", "_", "/")
+    words = F.concat(pick("a", *DICTIONARY), joint, pick("b", *DICTIONARY), joint, pick("c", *DICTIONARY))
+    quoted = pick("quote", ' = "', '="', ': "', "='", '": "', "': '")
+    bare = pick("bare", " = ", "=", ": ", ":")
+    secret_name = F.concat(pick("prefix", "", "db_", "my ", "the ", "app."), pick("name", *SECRET_NAMES))
+    harmless_name = F.concat(pick("prefix", "", "the ", "see "), pick("name", *HARMLESS_NAMES))
+    prose = pick("prose", "we got ", "use \"", "and then ", "(", "it is ")
+    placeholder = pick("placeholder", "string", "str", "none", "null", "true", "false", "required", "password", "text",
+                       "your-token-here", "example", "changeme", "secret", "value", "optional", "undefined", "token")
+    expression = F.concat(pick("call", "get_", "os.environ[", "${", "<", "self.", "read("), pick("of", *DICTIONARY),
+                          pick("close", "()", "]", "}", ">", ")"))
+    path = F.concat(pick("root", "/usr/lib/", "/static/", "docs/", "src/", "/home/user/"), words, F.lit("-"),
+                    cut(digits, 1, 2, 4), pick("tail", "", "/index", "-small"))
+    known = F.when(F.col("id") % 2 == 0, F.concat(F.lit("AKIA"), F.left(F.upper(mixed), F.lit(16)))).otherwise(
+        F.concat(F.lit("ghp_"), F.left(mixed, F.lit(36))))
+    cased = F.when(F.col("id") % 3 == 0, F.upper(hexes("h"))).otherwise(hexes("h"))
+    made = (
+        (1, F.concat(secret_name, quoted), cut(mixed, 12, 20, 32, 40, 64)), (1, F.concat(secret_name, bare), cut(mixed, 16, 24, 32)),
+        (1, F.concat(secret_name, quoted), cut(cased, 32, 40, 64)), (1, F.concat(secret_name, bare), cut(cased, 32, 40)),
+        (1, F.concat(secret_name, quoted), password), (1, F.concat(secret_name, bare), F.translate(password, " ", "+")),
+        (1, F.concat(secret_name, quoted), phrase), (1, F.concat(secret_name, bare), F.translate(phrase, " ", "-")),
+        (1, prose, cut(mixed, 20, 32, 40)), (1, F.concat(harmless_name, bare), known), (1, prose, known),
+        (0, F.concat(secret_name, quoted), placeholder), (0, F.concat(secret_name, bare), placeholder),
+        (0, F.concat(secret_name, bare), expression), (0, F.concat(secret_name, bare), path),
+        (0, F.concat(harmless_name, pick("bare", " ", ": ", "=")), cut(cased, 32, 40, 64)),
+        (0, F.concat(harmless_name, quoted), cut(mixed, 16, 22)), (0, F.concat(harmless_name, F.lit(" ")), cut(digits, 16, 20)),
+        (0, prose, cut(digits, 16, 18, 24, 30)), (0, prose, path), (0, prose, F.concat(words, F.lit("-"), cut(digits, 1, 2, 4))))
+    recipe = F.array(*[F.struct(F.lit(float(label)).alias("label"), before.alias("before"), value.alias("value"))
+                       for label, before, value in made])[(F.col("id") % len(made)).cast("int")]
+    after = F.when(F.col("made.before").rlike("\"$"), F.lit("\" ")).when(
+        F.col("made.before").rlike("'$"), F.lit("' ")).otherwise(" and")
+    return spark.range(rows).select("id", recipe.alias("made")).select(
+        "made.value", "made.before", after.alias("after"), "made.label")
 
 
 def find_secrets(spark: SparkSession, docs: DataFrame, labelled: DataFrame | None = None,
@@ -137,33 +181,26 @@ def find_secrets(spark: SparkSession, docs: DataFrame, labelled: DataFrame | Non
                  key: str = "doc_id") -> DataFrame:
     """(key, copy, part, start, value, before, after, probability, is_secret) of each candidate.
 
-    A random forest tells secrets from values that only look like one. It
-    learns from ``labelled`` findings (value, before, after, label) and then
-    judges all candidates by their make-up and surroundings. Without them it
-    learns from the findings of ``docs`` that ``label_findings`` can tell. Those
-    keep their label as probability; the forest judges the others, by make-up
-    alone. Of each label at most ``training_rows`` distinct findings are used,
-    chosen by a hash. If a label is missing, there is nothing to learn, and the
-    probability is 1 for what is labelled a secret, else 0.
+    A random forest tells secrets from values that only look like one, by their
+    length and make-up, the words in them, paths and neighbouring words. It
+    learns from ``labelled`` findings (value, before, after, label), of each
+    label at most ``training_rows`` distinct ones chosen by a hash, or else from
+    ``labelled_examples``. Both labels must occur. Nothing that it judges is
+    used to train it.
+
+    NULL and empty texts have no findings. Rows that repeat have theirs each time.
     """
-    found = written(spark, with_features(candidates(docs, text, key)), "candidates")
-    known = label_findings(found) if labelled is None else with_features(
-        labelled.select("value", "before", "after", F.col("label").cast("double").alias("label")))
-    known = known.select("value", "before", "after", "label", *FEATURES).distinct()
+    known = labelled_examples(spark) if labelled is None else labelled
+    known = known.select("value", "before", "after", F.col("label").cast("double").alias("label")).distinct()
     order = F.xxhash64("value", "before", "after")
-    train = written(spark, known.filter("label = 1").orderBy(order).limit(training_rows).unionByName(
-        known.filter("label = 0").orderBy(order).limit(training_rows)), "findings")
-    plain = [c for c in found.columns if c not in FEATURES]
-    if train.select("label").distinct().count() < 2:
-        scored = found.withColumn("probability", F.coalesce(_label(), F.lit(0.0)))
-    else:
-        inputs = SHAPE if labelled is None else FEATURES
-        vectors = VectorAssembler(inputCols=list(inputs), outputCol="features")
-        model = RandomForestClassifier(numTrees=30, maxDepth=8, seed=11).fit(vectors.transform(train))
-        judged = vector_to_array("probability")[1]
-        scored = model.transform(vectors.transform(found)).withColumn(
-            "probability", F.coalesce(_label(), judged) if labelled is None else judged)
-    return scored.select(*plain, "probability", (F.col("probability") >= threshold).alias("is_secret"))
+    train = written(spark, with_features(known.filter("label = 1").orderBy(order).limit(training_rows).unionByName(
+        known.filter("label = 0").orderBy(order).limit(training_rows))), "findings")
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    model = RandomForestClassifier(numTrees=40, maxDepth=10, seed=11).fit(vectors.transform(train))
+    found = written(spark, candidates(docs, text, key), "candidates")
+    scored = model.transform(vectors.transform(with_features(found)))
+    return scored.select(*found.columns, vector_to_array("probability")[1].alias("probability")).withColumn(
+        "is_secret", F.col("probability") >= threshold)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, mark: str = "[SECRET]",
@@ -173,9 +210,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, mark: str = "[SECRET]",
     NULL texts stay NULL. Rows with a NULL key are scanned and cleaned too.
     """
     rows, (body, own) = numbered(docs, text, key)
-    secrets = (find_secrets(spark, rows, text=body, key=own, **options).filter("is_secret")
+    # All verdicts of a text in order, so that each is found by its place.
+    secrets = (find_secrets(spark, rows, text=body, key=own, **options)
                .groupBy(F.col("key").alias("_key"), F.col("copy").alias("_copy"))
-               .agg(F.map_from_entries(F.collect_set(F.struct("part", F.lit(True)))).alias("_parts")))
+               .agg(F.sort_array(F.collect_set(F.struct("part", "is_secret"))).alias("_parts"))
+               .filter(F.exists("_parts", lambda p: p.is_secret))
+               .withColumn("_parts", F.transform("_parts", lambda p: p.is_secret)))
     same = F.col(own).eqNullSafe(F.col("_key")) & (F.xxhash64(body) == F.col("_copy"))
     kept = F.transform(_values(body), lambda v, i: F.when(F.col("_parts")[i], F.lit(mark)).otherwise(v))
     clean = F.array_join(F.zip_with(F.split(body, CANDIDATE, -1), kept,

@@ -2,6 +2,7 @@
 
 import random
 import string
+import time
 
 import numpy as np
 import pytest
@@ -85,6 +86,31 @@ def test_keys_without_a_naming_word_are_found(spark):
     assert [found[i] for i in range(120, 144)] == [True] * 3 + [False] + [True] * 10 + [False] * 10
 
 
+def test_forest_judges_named_values_by_what_they_are(spark):
+    # Made-up passwords and placeholders.
+    texts = ["secret: string", '{"password": "string"}', "open /usr/lib/python3/dist-packages/requests now",
+             "pwd: correct-horse-battery", "token = None", 'api_key = "your-api-key-here"', "token = get_token()",
+             'password = "Gr33n&Lamp"', f"commit {'0a1b2c3d4e' * 4} fixed it", f'token = "{"0a1b2c3d4e" * 4}"',
+             "card 4000123412341234 expired", 'auth: "blue tiger 77"']
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    secret = {r.key for r in secrets.find_secrets(spark, docs).filter("is_secret").collect()}
+    assert secret == {3, 7, 9, 11}
+
+
+def test_a_text_full_of_candidates_takes_time_in_proportion(spark):
+    value = "0123456789abcdef0123456789abcdef01234567"  # made up
+    times = []
+    for n in (25_000, 100_000):
+        docs = spark.createDataFrame([(1, f"token = {value} " * n)], "doc_id long, text string")
+        start = time.monotonic()
+        done = secrets.redact_secrets(spark, docs).head().text
+        times.append(time.monotonic() - start)
+        assert done == "token = [SECRET] " * n
+        last = secrets.candidates(docs).orderBy(F.desc("part")).head()
+        assert (last.part, last.start) == (n - 1, 49 * n - 41)
+    assert times[1] < 8 * times[0] + 5
+
+
 def nearest_by_hand(rows, queries, k):
     ids = np.array([i for i, _ in rows])
     v = np.array([x for _, x in rows], dtype=np.float64)
