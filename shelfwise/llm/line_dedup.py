@@ -21,8 +21,16 @@ def _lines(text: bytes) -> tuple[list[bytes], list[int]]:
     return lines, [i for i, line in enumerate(lines) if not line.isspace() and line]
 
 
-def _runs(window: int, run_words: int, common_docs: int, common_words: int):
-    """Runs of lines as rows: where they begin, their size and hash, and how many documents must hold them."""
+RUNS = "array<struct<start:int,size:int,run:long>>"
+
+
+def _fingerprints(window: int, run_words: int, common_words: int):
+    """Fingerprints of texts as rows: a line's hash, and the runs of lines around it that must match.
+
+    Each shortest run that counts has the smallest of its line hashes as its
+    fingerprint, so two texts that share the run select the same line of it.
+    Shorter lines that may be boilerplate are fingerprints of their own.
+    """
     def run(batches):
         for batch in batches:
             full = [[lines[n] for n in at] for lines, at in map(_lines, raw_texts(batch, "_text"))]
@@ -38,49 +46,63 @@ def _runs(window: int, run_words: int, common_docs: int, common_words: int):
                 span = len(owner) - size + 1
                 prints = hashes if size == 1 else prints[:span] * MIX + hashes[last]
                 n_words = words if size == 1 else n_words[:span] + words[last]
+                least = np.arange(span) if size == 1 else np.where(hashes[last] < hashes[least[:span]],
+                                                                   np.arange(size - 1, len(owner)), least[:span])
                 enough = (owner[:span] == owner[last]) & ((n_words >= run_words) | (size == window))
                 # A run is the union of its two shorter ones where both are long enough.
                 at = np.flatnonzero(enough & ~(shorter[:-1] & shorter[1:]))
-                found.append((at, prints[at], size, 1, np.ones(len(at), bool)))
+                found.append((least[at], at, size, prints[at]))
                 if size == 1:
-                    at = np.flatnonzero(~enough & (words >= common_words))
-                    _, once = np.unique(hashes[at] + owner[at].astype(np.uint64) * MIX, return_index=True)
-                    found.append((at, hashes[at], 1, common_docs, np.isin(np.arange(len(at)), once)))
+                    short = np.flatnonzero(~enough & (words >= common_words))
                 shorter = enough
-            for at, prints, size, needs, once in found:
-                rows = pa.array(owner[at], pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("_key").take(rows), batch.column("_copy").take(rows),
-                     pa.array(place[at], pa.int32()), pa.array(np.full(len(at), size), pa.int32()),
-                     pa.array(prints.view(np.int64), pa.int64()),
-                     pa.array(np.full(len(at), needs), pa.int32()), pa.array(once)],
-                    ["_key", "_copy", "start", "size", "run", "needs", "once"])
+            if not len(owner):
+                continue
+            line, start, print_ = (np.concatenate([f[i] for f in found]) for i in (0, 1, 3))
+            size = np.repeat([f[2] for f in found], [len(f[0]) for f in found])
+            order = np.argsort(line, kind="stable")
+            selected, first = np.unique(line[order], return_index=True)
+            _, once = np.unique(hashes[short] + owner[short].astype(np.uint64) * MIX, return_index=True)
+            lines = np.concatenate([selected, short])
+            runs = pa.StructArray.from_arrays(
+                [pa.array(np.concatenate([place[start][order], place[short]]), pa.int32()),
+                 pa.array(np.concatenate([size[order], np.ones(len(short), np.int64)]), pa.int32()),
+                 pa.array(np.concatenate([print_[order], hashes[short]]).view(np.int64))], ["start", "size", "run"])
+            bounds = np.concatenate([first, np.arange(len(order), len(order) + len(short) + 1)])
+            rows = pa.array(owner[lines], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("_key").take(rows), batch.column("_copy").take(rows),
+                 pa.array(hashes[lines].view(np.int64)), pa.array(np.arange(len(lines)) >= len(selected)),
+                 pa.array(np.isin(np.arange(len(lines)) - len(selected), once)),
+                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), runs)],
+                ["_key", "_copy", "print", "short", "once", "around"])
     return run
 
 
 def repeated_runs(spark: SparkSession, docs: DataFrame, window: int = 3, run_words: int = 50,
-                  common_docs: int = 100, common_words: int = 3) -> DataFrame:
+                  common_share: float = 0.05, common_words: int = 3) -> DataFrame:
     """(_key, _copy, _runs): start and size of the runs of lines that occur earlier.
 
-    A run counts from ``window`` lines or ``run_words`` words on. Longer runs
-    are unions of the shortest ones that count, so only those are hashed and
-    compared. A shorter line of ``common_words`` words or more counts if
-    ``common_docs`` documents hold it. Of equal runs the first one, by key and
-    place, stays. A run that a third of all documents share is counted by
-    partial aggregation, never paired.
+    A run counts from ``window`` lines or ``run_words`` words on. Texts are
+    winnowed first: only lines of smallest hash among those of a shortest run
+    are compared, which no shared run can do without. Where such a line occurs
+    again, the match is extended both ways to the runs around it. Runs that
+    overlap add up to the longer ones. A shorter line of ``common_words`` words
+    or more counts if ``common_share`` of all documents hold it. Of equal runs
+    the first one, by key and place, stays. A run that a third of all documents
+    share is counted by partial aggregation, never paired.
     """
-    fields = "_key {}, _copy long, start int, size int, run long, needs int, once boolean"
-    runs = written(spark, docs.mapInArrow(
-        _runs(window, run_words, common_docs, common_words),
-        fields.format(docs.schema["_key"].dataType.simpleString())), "lines")
-    shared = (runs.groupBy("run", "needs").agg(F.count(F.lit(1)).alias("n"), F.count_if("once").alias("docs"))
-              .filter("n > 1 AND docs >= needs").select("run"))
+    fields = f"_key {docs.schema['_key'].dataType.simpleString()}, _copy long, print long, short boolean, once boolean"
+    prints = written(spark, docs.mapInArrow(_fingerprints(window, run_words, common_words),
+                                            f"{fields}, around {RUNS}"), "fingerprints")
+    least = common_share * docs.count()
+    shared = (prints.groupBy("print", "short").agg(F.count(F.lit(1)).alias("n"), F.count_if("once").alias("docs"))
+              .filter(F.col("n") > 1).filter(~F.col("short") | (F.col("docs") >= least)).select("print", "short"))
     # Written, so that a run that many documents share can be split over tasks in each step.
-    runs = written(spark, runs.join(shared, "run", "left_semi").select("_key", "_copy", "start", "size", "run"),
-                   "shared_lines")
+    runs = written(spark, prints.join(shared, ["print", "short"], "left_semi")
+                   .select("_key", "_copy", F.explode("around").alias("r")).select("_key", "_copy", "r.*"), "runs")
     at = F.struct("_key", "_copy", "start")
     first = written(spark, runs.groupBy("run").agg(F.min(at).alias("first"), F.max(at).alias("last")).filter(
-        F.col("first") < F.col("last")).select("run", "first"), "first_lines")
+        F.col("first") < F.col("last")).select("run", "first"), "first_runs")
     return (runs.join(first, "run").filter(at > F.col("first"))
             .groupBy("_key", "_copy").agg(F.collect_set(F.struct("start", "size")).alias("_runs")))
 
@@ -94,7 +116,7 @@ def _without(text: bytes, runs: list[dict] | None) -> tuple[bytes, int]:
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, window: int = 3, run_words: int = 50,
-                          common_docs: int = 100, common_words: int = 3,
+                          common_share: float = 0.05, common_words: int = 3,
                           text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` without lines that repeat, and with n_lines_removed.
 
@@ -104,9 +126,10 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, window: int = 3,
     byte. The first occurrence of every run stays whole.
 
     A shorter line alone may repeat by chance, as answers and headings do. It
-    goes as boilerplate if ``common_docs`` documents hold it and it has
-    ``common_words`` words; its first occurrence stays too. Lines without a
-    word take no part and stay.
+    goes as boilerplate if the share ``common_share`` of all documents hold it and
+    it has ``common_words`` words; its first occurrence stays too. As only the
+    share counts, a growing corpus doesn't turn ordinary sentences into
+    boilerplate. Lines without a word take no part and stay.
 
     NULL texts stay NULL, rows with a NULL key stay as they are. Rows that
     repeat a key but differ in text are told apart by a hash of the text; rows
@@ -116,7 +139,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, window: int = 3,
     copy = F.xxhash64(body)
     runs = repeated_runs(spark, rows.filter(F.col(own).isNotNull()).select(
         F.col(own).alias("_key"), copy.alias("_copy"), F.col(body).alias("_text")),
-        window, run_words, common_docs, common_words)
+        window, run_words, common_share, common_words)
     joined = (rows.join(runs, (F.col(own) == F.col("_key")) & (copy == F.col("_copy")), "left")
               .drop("_key", "_copy"))
 

@@ -240,7 +240,7 @@ def test_byte_bpe_equals_library_and_decodes(spark, docs, corpus, vocabularies):
     same()
 
 
-def lines_by_hand(corpus, window, common_docs=100):
+def lines_by_hand(corpus, window, common_docs=1e9):
     held = Counter(line for _, text, *_ in corpus for line in set((text or "").split("\n")))
     runs, out = set(), {}
     for d, text, *_ in sorted((r for r in corpus), key=lambda r: r[0]):
@@ -263,7 +263,7 @@ def lines_by_hand(corpus, window, common_docs=100):
 
 @pytest.mark.parametrize("window", [1, 3])
 def test_line_dedup(spark, docs, corpus, window):
-    done = line_dedup.remove_repeated_lines(spark, docs, window)
+    done = line_dedup.remove_repeated_lines(spark, docs, window, common_share=2)
     assert done.columns == [*docs.columns, "n_lines_removed"]
     found = {r.doc_id: (r.text, r.n_lines_removed) for r in done.collect()}
     assert found == lines_by_hand(corpus, window)
@@ -282,7 +282,7 @@ def test_line_dedup_finds_long_passages_of_few_lines_and_boilerplate(spark):
     rows = list(enumerate(texts))
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     for common_docs in (3, 4):
-        done = line_dedup.remove_repeated_lines(spark, docs, common_docs=common_docs)
+        done = line_dedup.remove_repeated_lines(spark, docs, common_share=common_docs / len(rows))
         found = {r.doc_id: (r.text, r.n_lines_removed) for r in done.collect()}
         assert found == lines_by_hand(rows, 3, common_docs)
         assert [found[i][0] for i in (0, 2, 6, 11)] == [long, "own", "", "rare line here"]
