@@ -92,15 +92,31 @@ def epoch_age_micros(ts: Column, as_of: dt.date) -> Column:
                    + F.pmod(m, F.lit(12)) * US_PER_30_DAY_MONTH + r)
 
 
+def _rounded_age_days(later: Column, earlier: Column) -> Column:
+    """Age in whole days, halves up, for later >= earlier."""
+    m, r = _months_and_micros(later, earlier)
+    micros = F.floor(m / 12) * US_PER_YEAR + F.pmod(m, F.lit(12)) * US_PER_30_DAY_MONTH + r
+    return F.floor((micros + US_PER_DAY // 2) / US_PER_DAY)
+
+
 def hold_age_days(wanted: Column, as_of: dt.date) -> Column:
     """Hold age in whole days, rounded half up; the negative of the rounded
     reverse age for a hold wanted after the report date."""
-    as_of_ts = as_of_timestamp(as_of)
-    half = US_PER_DAY // 2
+    now = as_of_timestamp(as_of)
+    return F.when(wanted <= now, _rounded_age_days(now, wanted)).otherwise(
+        -_rounded_age_days(wanted, now)).cast("int")
+
+
+def aged_from(wanted: Column, days: int) -> Column:
+    """The first report date on which ``hold_age_days`` reaches ``days``.
+
+    A hold never gets younger, and its age stays within a few days in a hundred
+    of the elapsed time, so only the dates around ``days`` are tried.
+    """
+    start = wanted.cast("date")
+    tried = F.sequence(F.lit(days * 9 // 10 - 2), F.lit(days * 21 // 20 + 3))
 
-    def rounded(m, r):
-        micros = (F.floor(m / 12) * US_PER_YEAR
-                  + F.pmod(m, F.lit(12)) * US_PER_30_DAY_MONTH + r)
-        return F.floor((micros + half) / US_PER_DAY)
+    def reached(k: Column) -> Column:
+        return _rounded_age_days(F.date_add(start, k).cast("timestamp_ntz"), wanted) >= days
 
-    return _signed(as_of_ts, wanted, rounded).cast("int")
+    return F.date_add(start, F.filter(tried, reached)[0])
