@@ -86,7 +86,11 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 # Archives lie beside the source tables; a snapshot of a date leaves them out.
-ARCHIVE_SCHEMAS: dict[str, T.StructType] = {"hold_history": HOLD_HISTORY}
+LOAN_HISTORY = _schema(
+    ("id", L), ("item_record_id", L), ("patron_record_id", L), ("checkout_gmt", TS),
+    ("due_gmt", TS), ("checkin_gmt", TS), ("renewal_count", I))
+
+ARCHIVE_SCHEMAS: dict[str, T.StructType] = {"hold_history": HOLD_HISTORY, "loan_history": LOAN_HISTORY}
 
 # Small fixed lookup tables: their size does not grow with the catalog, so
 # they may be broadcast.

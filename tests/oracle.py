@@ -10,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("hold_requests", "hold_history", "record_metadata", "volume_links", "bib_records",
+TABLES = ("hold_requests", "hold_history", "loan_history", "record_metadata", "volume_links", "bib_records",
           "patron_records", "item_records", "checkouts", "order_lines", "varfields",
           "material_types", "library_locations", "library_branches")
 

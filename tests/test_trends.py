@@ -6,9 +6,11 @@ import duckdb
 import oracle
 import pytest
 
-from shelfwise.plans import search, trends
+from shelfwise.plans import overview, search, trends
 
 QUERIES = {
+    "report_totals": overview.report_totals,
+    "title_turnover": overview.title_turnover,
     "title_search": search.title_search,
     "month_end_demand": trends.month_end_demand,
     "unusual_pickup_days": trends.unusual_pickup_days,
