@@ -16,12 +16,12 @@ islands AS (
   FROM (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY item_record_id ORDER BY a, b, id) AS island FROM marked)
   GROUP BY item_record_id, island),
 days AS (
-  SELECT item_record_id, sum(epoch_us(b) - epoch_us(a)) / 86400000000.0 AS days FROM islands GROUP BY item_record_id),
+  SELECT item_record_id, sum(epoch_us(b) - epoch_us(a))::BIGINT AS micros FROM islands GROUP BY item_record_id),
 counts AS (
   SELECT item_record_id, count(*) AS n FROM loans
   WHERE checkout_gmt >= TIMESTAMP '2025-01-01' AND checkout_gmt < TIMESTAMP '2026-01-01' GROUP BY item_record_id)
 SELECT i.bib_record_id, count(*) AS copies, coalesce(sum(c.n), 0)::BIGINT AS loans,
-       coalesce(sum(c.n), 0) / count(*) AS turnover, coalesce(sum(d.days), 0) AS days_out,
-       coalesce(sum(d.days), 0) / (365 * count(*)) AS share_out, count(*) FILTER (d.days IS NULL) AS idle_copies
+       coalesce(sum(c.n), 0) / count(*) AS turnover, coalesce(sum(d.micros), 0) / 86400000000.0 AS days_out,
+       coalesce(sum(d.micros), 0) / 86400000000.0 / (365 * count(*)) AS share_out, count(*) FILTER (d.micros IS NULL) AS idle_copies
 FROM item_records i LEFT JOIN days d ON d.item_record_id = i.record_id LEFT JOIN counts c ON c.item_record_id = i.record_id
 WHERE i.bib_record_id IS NOT NULL GROUP BY i.bib_record_id
