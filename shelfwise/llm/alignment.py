@@ -235,7 +235,8 @@ def align_tokenizers(spark: SparkSession, docs: DataFrame, vocabulary: str, mode
 
     blocks = written(spark, docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
                      .mapInArrow(run, BLOCK.format(kind)), "aligned")
-    each = blocks.select(F.col("block").alias("within"), F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "found"))
+    each = blocks.select(F.col("block").alias("within"),
+                         F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "found"))
     totals = written(spark, each.groupBy(F.col("found.pairs").alias("pair")).agg(F.sum("found.counts").alias("total")),
                      "pairs")
     second = F.col("pair").bitwiseAND(F.lit((1 << SHIFT) - 1)).alias("second")

@@ -30,6 +30,12 @@ def masked(data: bytes) -> bytes:
     return struct.pack(CHECK, ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF)
 
 
+def shared_folder(folder: str) -> tuple[FileSystem, str]:
+    """The file system and path of a folder; Hadoop's names for S3 count as s3."""
+    scheme, colon, rest = folder.partition("://")
+    return FileSystem.from_uri(f"s3://{rest}" if colon and scheme in ("s3a", "s3n") else folder)
+
+
 def framed(payload: bytes) -> bytes:
     size = struct.pack(LENGTH, len(payload))
     return size + masked(size) + payload + masked(payload)
@@ -62,7 +68,7 @@ def write_records(spark: SparkSession, docs: DataFrame, vocabulary: str, folder:
         encoder = piece_encoder(definition.value)
         most = max(end_id, encoder.tokenizer.get_vocab_size(with_added_tokens=True))
         kind = np.dtype("<u2" if most < 1 << 16 else "<u4")
-        files, path = FileSystem.from_uri(folder)
+        files, path = shared_folder(folder)
         name = f"{path}/ids-{TaskContext.get().partitionId():05d}-{uuid4().hex}.rec"
         offsets, tokens, out = [0], 0, None
         for batch in batches:
@@ -101,7 +107,7 @@ def read_records(files: DataFrame, folder: str, key: str = "doc_id") -> DataFram
     listed = files.withColumn("before", F.coalesce(F.sum("tokens").over(order), F.lit(0)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = FileSystem.from_uri(folder)
+        system, path = shared_folder(folder)
         for row in (r for batch in batches for r in batch.to_pylist()):
             with system.open_input_stream(f"{path}/{row['file']}.index") as index:
                 offsets = np.frombuffer(index.read(), "<i8")

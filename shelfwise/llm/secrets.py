@@ -158,16 +158,20 @@ def labelled_examples(spark: SparkSession, rows: int = 12_000) -> DataFrame:
         F.concat(F.lit("ghp_"), F.left(mixed, F.lit(36))))
     cased = F.when(F.col("id") % 3 == 0, F.upper(hexes("h"))).otherwise(hexes("h"))
     made = (
-        (1, F.concat(secret_name, quoted), cut(mixed, 12, 20, 32, 40, 64)), (1, F.concat(secret_name, bare), cut(mixed, 16, 24, 32)),
-        (1, F.concat(secret_name, quoted), cut(cased, 32, 40, 64)), (1, F.concat(secret_name, bare), cut(cased, 32, 40)),
+        (1, F.concat(secret_name, quoted), cut(mixed, 12, 20, 32, 40, 64)),
+        (1, F.concat(secret_name, bare), cut(mixed, 16, 24, 32)),
+        (1, F.concat(secret_name, quoted), cut(cased, 32, 40, 64)),
+        (1, F.concat(secret_name, bare), cut(cased, 32, 40)),
         (1, F.concat(secret_name, quoted), password), (1, F.concat(secret_name, bare), F.translate(password, " ", "+")),
         (1, F.concat(secret_name, quoted), phrase), (1, F.concat(secret_name, bare), F.translate(phrase, " ", "-")),
         (1, prose, cut(mixed, 20, 32, 40)), (1, F.concat(harmless_name, bare), known), (1, prose, known),
         (0, F.concat(secret_name, quoted), placeholder), (0, F.concat(secret_name, bare), placeholder),
         (0, F.concat(secret_name, bare), expression), (0, F.concat(secret_name, bare), path),
         (0, F.concat(harmless_name, pick("bare", " ", ": ", "=")), cut(cased, 32, 40, 64)),
-        (0, F.concat(harmless_name, quoted), cut(mixed, 16, 22)), (0, F.concat(harmless_name, F.lit(" ")), cut(digits, 16, 20)),
-        (0, prose, cut(digits, 16, 18, 24, 30)), (0, prose, path), (0, prose, F.concat(words, F.lit("-"), cut(digits, 1, 2, 4))))
+        (0, F.concat(harmless_name, quoted), cut(mixed, 16, 22)),
+        (0, F.concat(harmless_name, F.lit(" ")), cut(digits, 16, 20)),
+        (0, prose, cut(digits, 16, 18, 24, 30)), (0, prose, path),
+        (0, prose, F.concat(words, F.lit("-"), cut(digits, 1, 2, 4))))
     recipe = F.array(*[F.struct(F.lit(float(label)).alias("label"), before.alias("before"), value.alias("value"))
                        for label, before, value in made])[(F.col("id") % len(made)).cast("int")]
     after = F.when(F.col("made.before").rlike("\"$"), F.lit("\" ")).when(
