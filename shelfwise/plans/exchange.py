@@ -111,7 +111,8 @@ def catalog_exchange_files(spark: SparkSession, root: str, out_root: str | None
     """Export all titles, read the files back, and say per title what was written or why it wasn't."""
     folder = f"{publish_root(spark, out_root)}/exchange"
     titles = exchange_records(load_catalog(spark, root))
-    titles.filter("problem IS NULL").select("record").write.mode("overwrite").text(f"{folder}/records", lineSep=RECORD_END)
+    titles.filter("problem IS NULL").select("record").write.mode("overwrite").text(
+        f"{folder}/records", lineSep=RECORD_END)
     titles.filter("problem IS NOT NULL").select("bib_record_id", "problem").write.mode("overwrite").parquet(
         f"{folder}/not_exported")
     back = read_exchange_files(spark, f"{folder}/records").select(

@@ -55,7 +55,8 @@ def shared_patrons(spark: SparkSession, holders: DataFrame, wanted: DataFrame, o
                     .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")), "title_pairs")
     seen = holders.select("title_id", "patron")
     others = [pairs.select("a", "b").join(active.withColumnRenamed("title_id", one), one)
-              .join(seen.withColumnRenamed("title_id", other), [other, "patron"], "left_semi").select("a", "b", "patron")
+              .join(seen.withColumnRenamed("title_id", other), [other, "patron"], "left_semi")
+              .select("a", "b", "patron")
               for one, other in (("a", "b"), ("b", "a"))]
     more = others[0].unionByName(others[1]).distinct().groupBy("a", "b").agg(F.count(F.lit(1)).alias("more"))
     return (pairs.join(more, ["a", "b"], "left")
@@ -74,7 +75,8 @@ def alternative_title_offers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
     holders = written(spark, title_patrons(spark, root, cat), "holders")
     reported = written(spark, ReportBuilder(cat, as_of).report_waterfall.filter("report IS NOT NULL")
                        .select("title_id").distinct(), "reported_titles")
-    idle = written(spark, free_copies(cat).join(pull_list(cat, as_of).select("item_record_id"), "item_record_id", "left_anti")
+    needed = pull_list(cat, as_of).select("item_record_id")
+    idle = written(spark, free_copies(cat).join(needed, "item_record_id", "left_anti")
                    .filter("bib_record_id IS NOT NULL").groupBy(F.col("bib_record_id").alias("title_id"))
                    .agg(F.count(F.lit(1)).alias("idle_copies")), "idle_copies")
     sizes = holders.groupBy("title_id").agg(F.count(F.lit(1)).alias("patrons"))

@@ -72,7 +72,8 @@ def title_turnover(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
         F.lit(None).cast("timestamp_ntz").alias("checkin_gmt")).alias("loan"))
     out, back = F.greatest("checkout_gmt", start), F.least(F.coalesce("checkin_gmt", end), end)
     loans = (returned.unionByName(current).groupBy("id").agg(F.max("loan").alias("loan")).select("loan.*")
-             .select("item_record_id", ((F.col("checkout_gmt") >= start) & (F.col("checkout_gmt") < end)).alias("counts"),
+             .select("item_record_id",
+                     ((F.col("checkout_gmt") >= start) & (F.col("checkout_gmt") < end)).alias("counts"),
                      F.when(out < back, F.timestamp_diff("MICROSECOND", start, out)).alias("out"),
                      F.when(out < back, F.timestamp_diff("MICROSECOND", start, back)).alias("back")))
     earlier = Window.partitionBy("item_record_id").orderBy("out", "back").rowsBetween(Window.unboundedPreceding, -1)
@@ -86,5 +87,6 @@ def title_turnover(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
             .join(per_copy, "record_id", "left").groupBy("bib_record_id")
             .agg(F.count(F.lit(1)).alias("copies"), F.coalesce(F.sum("loans"), F.lit(0)).alias("loans"),
                  days.alias("days_out"), F.count_if(F.coalesce("micros", F.lit(0)) == 0).alias("idle_copies"))
-            .select("bib_record_id", "copies", "loans", (F.col("loans") / F.col("copies")).alias("turnover"), "days_out",
+            .select("bib_record_id", "copies", "loans", (F.col("loans") / F.col("copies")).alias("turnover"),
+                    "days_out",
                     (F.col("days_out") / (YEAR_DAYS * F.col("copies"))).alias("share_out"), "idle_copies"))

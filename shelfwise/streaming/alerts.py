@@ -112,4 +112,4 @@ def stream_ninety_day_alerts(spark: SparkSession, root: str, out_root: str | Non
                           f"{folder}/_checkpoint")
     finally:
         spark.conf.set(PROVIDER, before)
-    return latest_rows(spark, folder, ["record_id"], ["alert_date", "hold_id"])
+    return latest_rows(spark, folder, ["record_id"], ["alert_date", "hold_id"], schema=alerts.schema)

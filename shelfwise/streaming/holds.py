@@ -23,6 +23,7 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwise.operators import demand, supply
 from shelfwise.plans.publish import publish_root
@@ -74,11 +75,12 @@ def _batches(spark: SparkSession, path: str) -> list[int]:
 
 
 def latest_rows(spark: SparkSession, folder: str, keys: list[str], values: list[str],
-                merge_every: int = MERGE_EVERY) -> DataFrame:
+                merge_every: int = MERGE_EVERY, schema: StructType | None = None) -> DataFrame:
     """The newest logged row of each key (combined map-side per key).
 
     Call it between runs of the stream. When ``merge_every`` batches have been
     logged since the last merge, their newest rows are first written to one table.
+    Before anything has been logged, the result is an empty table of ``schema``.
     """
     merged = _batches(spark, f"{folder}/merged")[-1:]
     recent = [n for n in _batches(spark, f"{folder}/log") if not merged or n > merged[0]]
@@ -86,6 +88,8 @@ def latest_rows(spark: SparkSession, folder: str, keys: list[str], values: list[
                  *[f"{folder}/{kind}/{BATCH}={n}" for n in numbers]).select(*keys, *values, BATCH)
              for kind, numbers in (("merged", merged), ("log", recent)) if numbers]
     newest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
+    if not parts:  # nothing has arrived yet
+        return spark.createDataFrame([], StructType([schema[c] for c in (*keys, *values)]))
     rows = (reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(newest)
             .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
     if len(recent) < merge_every:
@@ -159,7 +163,7 @@ def stream_active_hold_counts(spark: SparkSession, root: str, out_root: str | No
     writer = counts.writeStream.outputMode("update").foreachBatch(_log_writer(f"{folder}/log"))
     run_until_drained(writer, f"{folder}/_checkpoint")
     return latest_rows(spark, folder, ["record_id"],
-                       ["count_active_holds", "count_eligible_holds"])
+                       ["count_active_holds", "count_eligible_holds"], schema=counts.schema)
 
 
 def static_supply(cat, as_of, rules: Rules) -> DataFrame:
@@ -218,6 +222,8 @@ def stream_ratio_alerts(spark: SparkSession, root: str, out_root: str | None = N
 
     writer = counts.writeStream.outputMode("update").foreachBatch(on_batch)
     run_until_drained(writer, f"{folder}/_checkpoint")
+    if not _exists(spark, alerts_path):  # no hold has arrived yet
+        return spark.createDataFrame([], "record_id long, count_active_holds long, total_count_copies long")
     latest = latest_rows(spark, folder, ["record_id"], ["count_active_holds"])
     supplied = spark.read.parquet(supply_path).select(
         "record_id", (F.col("count_active_copies") + F.col("count_copies_on_order"))
@@ -249,4 +255,5 @@ def stream_hourly_pickup_counts(spark: SparkSession, root: str, out_root: str |
               .select(F.col("w.start").alias("window_start"), "pickup_location_code", "holds"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_log_writer(f"{folder}/log"))
     run_until_drained(writer, f"{folder}/_checkpoint")
-    return latest_rows(spark, folder, ["window_start", "pickup_location_code"], ["holds"])
+    return latest_rows(spark, folder, ["window_start", "pickup_location_code"], ["holds"],
+                       schema=counts.schema)

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shelfwise.plans import jobs
+from shelfwise.streaming import alerts
 from shelfwise.streaming import holds as streams
 
 
@@ -64,3 +65,10 @@ def test_merged_log_gives_the_same_rows(spark):
     # What has been merged is no longer read: a change to an old batch has no effect.
     log(spark.createDataFrame([(99, 99)], "k long, v long"), 0)
     assert rows(merge_every=3) == newest
+
+
+def test_an_empty_feed_gives_empty_tables(spark, sf_small, out_dir):
+    feed = tempfile.mkdtemp(prefix="shelfwise-feed-")
+    for job in (streams.stream_active_hold_counts, streams.stream_ratio_alerts, streams.stream_hourly_pickup_counts,
+                alerts.stream_ninety_day_alerts):
+        assert job(spark, sf_small, out_dir, source=feed).count() == 0
