@@ -320,3 +320,8 @@ def test_fm_index_counts_windows():
     for i in starts:
         same = [j for j in starts if (text[i:i + 5] == text[j:j + 5]).all()]
         assert high[i] - low[i] == len(same) and index.first_owners(starts[i:i + 1])[0] == same[0]
+
+
+def test_split_pattern_is_the_one_described_beside_the_ranks(vocabularies):
+    with open(f"{vocabularies}/README.md") as file:
+        assert f'PATTERN = r"""{bpe.SPLIT}"""' in file.read()
