@@ -1,5 +1,5 @@
 """Planning models built from the catalog: demand forecast, department
-classifier, patron segments, copy transfers and hold wait estimates.
+classifier, patron segments and copy transfers.
 
 All are Spark jobs: features come from grouped aggregations over whole
 tables, and the learners are Spark ML estimators that train on executors.
@@ -258,41 +258,3 @@ def copy_transfer_plan(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
              .select("title_id", "rank", F.col("branch").alias("to_branch")))
     return (donors.join(slots, ["title_id", "rank"], "inner")
             .select("item_record_id", "title_id", "from_branch", "to_branch"))
-
-
-# Hold wait estimate ------------------------------------------------------
-
-def hold_fill_time_model(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                         rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Expected days a new hold on each title or volume waits before it is filled.
-
-    The loan period is the average length (due minus checkout) of current
-    loans of the same material, or of all loans when the material has none.
-    With n counted holds ahead and c active copies, a new hold is served in
-    loan cycle ceil((n + 1) / c) and waits (that cycle - 0.5) loan periods,
-    the half period being the expected remainder of the loan in progress.
-    Targets without active copies get no estimate (their wait depends on
-    orders).
-    """
-    as_of = as_date(as_of)
-    cat = load_catalog(spark, root)
-    ds = ReportBuilder(cat, as_of, rules).demand_summary
-    loan_days = (F.timestamp_diff("MICROSECOND", F.col("checkout_gmt"), F.col("due_gmt"))
-                 / F.lit(86_400_000_000.0))
-    loans = (cat.checkouts.filter(F.col("due_gmt").isNotNull())
-             .join(cat.item_records.select(F.col("record_id").alias("item_record_id"),
-                                           F.col("bib_record_id").alias("title_id")),
-                   "item_record_id", "inner")
-             .join(cat.bib_records.select(F.col("record_id").alias("title_id"), "bcode2"),
-                   "title_id", "inner")
-             .withColumn("loan_days", loan_days))
-    by_material = loans.groupBy("bcode2").agg(F.avg("loan_days").alias("_material_days"))
-    overall = loans.agg(F.avg("loan_days")).scalar()
-    copies = F.col("count_active_copies")
-    cycle = F.ceil((F.col("count_active_holds") + 1) / copies)
-    return (ds.join(by_material, "bcode2", "left")
-            .withColumn("loan_days", F.coalesce(F.col("_material_days"), overall))
-            .select("record_id", "bcode2", F.col("count_active_holds").alias("holds_ahead"),
-                    "count_active_copies", "loan_days",
-                    F.when(copies > 0, (cycle - F.lit(0.5)) * F.col("loan_days"))
-                    .alias("expected_wait_days")))

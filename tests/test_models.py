@@ -1,7 +1,6 @@
 """Planning models checked against brute force, held-out data and invariants."""
 
 import datetime as dt
-import math
 
 import numpy as np
 import pytest
@@ -115,12 +114,3 @@ def test_transfer_plan_moves_idle_copies_once_to_short_branches(spark, data_dir)
         item = items[r["item_record_id"]]
         assert item["item_status_code"] == "-" and r["item_record_id"] not in loaned
         assert item["bib_record_id"] == r["title_id"]
-
-
-def test_fill_time_formula(spark, sf_small):
-    for r in models.hold_fill_time_model(spark, sf_small).collect():
-        if r["count_active_copies"] == 0:
-            assert r["expected_wait_days"] is None
-        else:
-            cycle = math.ceil((r["holds_ahead"] + 1) / r["count_active_copies"])
-            assert r["expected_wait_days"] == pytest.approx((cycle - 0.5) * r["loan_days"])
