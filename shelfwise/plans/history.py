@@ -15,6 +15,7 @@ from shelfwise.plans.reports import ReportBuilder
 from shelfwise.rules import DEFAULT_RULES, Rules, as_date
 from shelfwise.sources.catalog import load_catalog, read_table
 from shelfwise.sources.schemas import HOLD_REQUESTS
+from shelfwise.sources.sinks import is_complete, subfolders, write_datasets
 
 
 def waterfall_of(spark: SparkSession, root: str, as_of, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -28,8 +29,8 @@ def merge_report_history(history_path: str, waterfall: DataFrame, as_of: dt.date
     Each date is a folder of its own and is overwritten as a whole, so a rerun
     replaces its own date only, also when it has no rows.
     """
-    (waterfall.filter(F.col("report").isNotNull()).select("record_id", "report")
-     .write.mode("overwrite").parquet(f"{history_path}/report_date={as_of.isoformat()}"))
+    rows = waterfall.filter(F.col("report").isNotNull()).select("record_id", "report")
+    write_datasets(waterfall.sparkSession, {f"{history_path}/report_date={as_of.isoformat()}": rows})
 
 
 def read_report_history(spark: SparkSession, history_path: str) -> DataFrame:
@@ -68,23 +69,50 @@ def upsert_holds(table: DataFrame, batch: DataFrame) -> DataFrame:
     return incoming.unionByName(kept)
 
 
+def _parts(spark: SparkSession, base: str) -> dict[str, str]:
+    """The folder that now holds each part of a merged table: that of its newest finished version."""
+    return {folder.rsplit("/", 1)[1]: folder for version in subfolders(spark, base) if is_complete(spark, version)
+            for folder in subfolders(spark, version) if "/part=" in folder}
+
+
+def read_merged_holds(spark: SparkSession, base: str, parts: set[str] | None = None) -> DataFrame:
+    """The merged hold table, or only some of its parts."""
+    folders = [folder for name, folder in _parts(spark, base).items() if parts is None or name in parts]
+    if not folders:
+        return spark.createDataFrame([], HOLD_REQUESTS)
+    return spark.read.schema(HOLD_REQUESTS).parquet(*folders)
+
+
+def merge_holds(spark: SparkSession, base: str, batch: DataFrame, part_ids: int = 1_000_000) -> None:
+    """Merge a batch into the hold table below ``base``, rewriting only the parts that it touches.
+
+    A part holds the holds of ``part_ids`` successive ids, so its size is
+    bounded and a day's new and changed holds touch few parts. Each merge
+    writes a new version of those parts and changes no earlier file; a merge
+    that stops before its end leaves the table as it was.
+    """
+    part = F.floor(F.col("id") / part_ids)
+    touched = {f"part={row[0]}" for row in batch.select(part).distinct().collect()}
+    versions = subfolders(spark, base)
+    number = int(versions[-1].rsplit("=", 1)[1]) + 1 if versions else 0
+    (upsert_holds(read_merged_holds(spark, base, touched), batch.select(*HOLD_REQUESTS.fieldNames()))
+     .withColumn("part", part).repartition("part")
+     .write.partitionBy("part").parquet(f"{base}/version={number:08d}"))
+
+
 def hold_upsert_merge(spark: SparkSession, root: str, out_root: str | None = None,
                       prior_before: str = "2025-07-01", merges: int = 2) -> DataFrame:
     """Maintain a hold table by upserting today's extract into it.
 
     The table starts from the holds placed before ``prior_before`` (with
     their pickup marked 'old'); the full extract is then merged ``merges``
-    times. Each version is written as a new folder, which also cuts lineage.
+    times.
     """
     base = f"{publish_root(spark, out_root)}/tables/holds"
     batch = read_table(spark, root, "hold_requests")
     cutoff = ntz_literal(dt.datetime.fromisoformat(prior_before))
-    prior = (batch.filter(F.col("placed_gmt") < cutoff).dropDuplicates(["id"])
-             .withColumn("pickup_location_code", F.lit("old")))
-    path = f"{base}/version=0"
-    prior.select(*HOLD_REQUESTS.fieldNames()).write.mode("overwrite").parquet(path)
-    for version in range(1, merges + 1):
-        table = spark.read.schema(HOLD_REQUESTS).parquet(path)
-        path = f"{base}/version={version}"
-        upsert_holds(table, batch).write.mode("overwrite").parquet(path)
-    return spark.read.schema(HOLD_REQUESTS).parquet(path)
+    merge_holds(spark, base, batch.filter(F.col("placed_gmt") < cutoff)
+                .withColumn("pickup_location_code", F.lit("old")))
+    for _ in range(merges):
+        merge_holds(spark, base, batch)
+    return read_merged_holds(spark, base)

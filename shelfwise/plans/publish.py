@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import display_ratio
 from shelfwise.operators import details
-from shelfwise.plans.reports import ReportBuilder
+from shelfwise.plans.reports import ReportBuilder, no_copies_order, system_wide_order
 from shelfwise.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules, as_date
-from shelfwise.session import scratch_path
+from shelfwise.session import scratch_path, written
 from shelfwise.sources import jdbc, sinks
 from shelfwise.sources.catalog import check_schema, load_catalog, read_table, table_path
 from shelfwise.sources.schemas import SOURCE_SCHEMAS
@@ -148,16 +148,20 @@ def system_wide_published(spark: SparkSession, root: str, out_root: str | None =
                           as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish the too-many-holds report and return its published rows, in order."""
     b = ReportBuilder(load_catalog(spark, root), as_date(as_of), rules)
-    _publish_system_wide(b, publish_root(spark, out_root))
-    return system_wide_layout(b.system_wide_report)
+    built = written(spark, b.system_wide_report, "system_wide_report")
+    rows = system_wide_layout(built.orderBy(*system_wide_order()))
+    sinks.write_report(rows, publish_root(spark, out_root), sinks.SYSTEM_WIDE_DATASET, b.as_of)
+    return rows
 
 
 def no_copies_published(spark: SparkSession, root: str, out_root: str | None = None,
                         as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish the no-copies report by department and return its published rows."""
     b = ReportBuilder(load_catalog(spark, root), as_date(as_of), rules)
-    _publish_no_copies(b, publish_root(spark, out_root))
-    return no_copies_layout(b.no_copies_report)
+    built = written(spark, b.no_copies_report, "no_copies_report")
+    rows = no_copies_layout(built.orderBy(*no_copies_order()))
+    sinks.write_by_department(rows, publish_root(spark, out_root), b.as_of, rules)
+    return rows
 
 
 def write_no_copies_by_department(spark: SparkSession, root: str, out_root: str | None = None,
@@ -181,19 +185,18 @@ def catalog_snapshot_load(spark: SparkSession, root: str, out_root: str | None =
     under the date and return per-table row statistics of the snapshot.
 
     All schemas are checked (footers only) before anything is written, so a
-    bad table publishes nothing for the date.
+    bad table publishes nothing for the date. An earlier snapshot of the date
+    stays until all tables of the new one are written.
     """
     as_of = as_date(as_of)
     out = publish_root(spark, out_root)
     for name, declared in SOURCE_SCHEMAS.items():
         check_schema(name, spark.read.parquet(table_path(root, name)).schema, declared)
-    stats = []
-    for name in SOURCE_SCHEMAS:
-        path = sinks.date_path(out, f"snapshot/{name}", as_of)
-        read_table(spark, root, name).write.mode("overwrite").parquet(path)
-        snap = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
-        stats.append(table_statistics(snap, name))
-    return reduce(DataFrame.unionByName, stats)
+    paths = {name: sinks.date_path(out, f"snapshot/{name}", as_of) for name in SOURCE_SCHEMAS}
+    sinks.write_datasets(spark, {path: read_table(spark, root, name) for name, path in paths.items()})
+    return reduce(DataFrame.unionByName, [
+        table_statistics(spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path), name)
+        for name, path in paths.items()])
 
 
 def table_statistics(df: DataFrame, name: str) -> DataFrame:
@@ -226,7 +229,7 @@ def jdbc_parallel_extract(spark: SparkSession, root: str, out_root: str | None =
         upper = hi if upper is None else upper
     copy = jdbc.read_ranges(source, "id", lower, upper, partitions)
     path = f"{publish_root(spark, out_root)}/extract/hold_requests"
-    copy.write.mode("overwrite").parquet(path)
+    sinks.write_datasets(spark, {path: copy})
     return spark.read.schema(SOURCE_SCHEMAS["hold_requests"]).parquet(path)
 
 
@@ -259,5 +262,5 @@ def bib_dimension(cat, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def bib_dimension_build(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write the title dimension table and return it as read back."""
     path = f"{publish_root(spark, out_root)}/dimensions/bib"
-    bib_dimension(load_catalog(spark, root)).write.mode("overwrite").parquet(path)
+    sinks.write_datasets(spark, {path: bib_dimension(load_catalog(spark, root))})
     return spark.read.parquet(path)

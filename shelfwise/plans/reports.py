@@ -10,7 +10,7 @@ taken before any claim, a first-match classification is exact.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,7 @@ from shelfwise.functions.numeric import holds_ratio
 from shelfwise.operators import demand, details, supply
 from shelfwise.operators.routing import route_department
 from shelfwise.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules, as_date
+from shelfwise.session import written
 from shelfwise.sources.catalog import Catalog
 
 SYSTEM_WIDE, NINETY_DAY, NO_COPIES = "system_wide", "ninety_day", "no_copies"
@@ -56,6 +57,14 @@ def applicable_limit(level: Column, bcode2: Column, rules: Rules) -> Column:
             .when(level == "j", smallest(rules.volume_ratio_rules)))
 
 
+def system_wide_order() -> list[Column]:
+    return [F.asc_nulls_last(c) for c in ("media_type", "call_number", "title_norm", "vol")]
+
+
+def no_copies_order() -> list[Column]:
+    return [F.asc_nulls_last("sort_to_sheet"), F.desc_nulls_first("count_active_holds"), F.asc("record_id")]
+
+
 @dataclass
 class ReportBuilder:
     """Builds every report of one report date from one catalog.
@@ -149,29 +158,49 @@ class ReportBuilder:
 
     # Display enrichment -------------------------------------------------
 
-    def _title_details(self) -> DataFrame:
-        bibs = self.cat.bib_records.select(
+    def _reported(self, report: str) -> tuple[DataFrame, Catalog]:
+        """The targets that a report claims, and the catalog rows of their records.
+
+        Few targets reach a report. Written once, their size is known when
+        Spark plans the joins, so first fields and first copies are looked up
+        for them alone and not for every title.
+        """
+        targets = written(self.cat.varfields.sparkSession, self.claimed(report), f"{report}_targets")
+        ids = targets.select(F.explode(F.array_distinct(F.array("record_id", "title_id"))).alias("_id"))
+
+        def only(df: DataFrame, key: str) -> DataFrame:
+            return df.join(ids, df[key] == ids["_id"], "left_semi")
+
+        cat = self.cat
+        return targets, replace(cat, varfields=only(cat.varfields, "record_id"),
+                                bib_records=only(cat.bib_records, "record_id"),
+                                record_metadata=only(cat.record_metadata, "id"),
+                                item_records=only(cat.item_records, "bib_record_id"))
+
+    def _title_details(self, cat: Catalog) -> DataFrame:
+        bibs = cat.bib_records.select(
             F.col("record_id").alias("title_id"), "publish_year",
             F.col("cataloging_date_gmt").cast("date").alias("cat_date"),
             "best_title", "best_title_norm")
-        return details.title_labels(self.cat).join(bibs, "title_id", "inner")
+        return details.title_labels(cat).join(bibs, "title_id", "inner")
 
-    def _with_labels(self, targets: DataFrame) -> DataFrame:
+    def _with_labels(self, targets: DataFrame, cat: Catalog) -> DataFrame:
         """Every volume label of each target; targets are held by definition."""
-        labels = details.all_volume_labels(self.cat).select("record_id", "vol")
+        labels = details.all_volume_labels(cat).select("record_id", "vol")
         return targets.join(labels, "record_id", "left")
 
-    def _call_numbers(self) -> DataFrame:
-        return details.bib_call_number(self.cat).withColumnRenamed("record_id", "title_id")
+    def _call_numbers(self, cat: Catalog) -> DataFrame:
+        return details.bib_call_number(cat).withColumnRenamed("record_id", "title_id")
 
     @cached_property
     def system_wide_report(self) -> DataFrame:
-        names = details.material_type_pairs(self.cat).select(
+        targets, cat = self._reported(SYSTEM_WIDE)
+        names = details.material_type_pairs(cat).select(
             F.col("code").alias("bcode2"), F.col("name").alias("media_type"))
-        rows = (self._with_labels(self.ratio_breaches)
-                .join(self._title_details(), "title_id", "inner")
+        rows = (self._with_labels(targets.select(*DEMAND_COLUMNS), cat)
+                .join(self._title_details(cat), "title_id", "inner")
                 .join(names, "bcode2", "inner")
-                .join(self._call_numbers(), "title_id", "left")
+                .join(self._call_numbers(cat), "title_id", "left")
                 .select("bib_num", "vol", "publish_year", "cat_date", "media_type",
                         "best_title", "best_title_norm", "call_number",
                         "count_active_holds", "count_active_copies",
@@ -179,14 +208,14 @@ class ReportBuilder:
                 .distinct())
         return (rows.withColumnsRenamed({"publish_year": "pub_year", "best_title": "title",
                                          "best_title_norm": "title_norm"})
-                .orderBy(F.asc_nulls_last("media_type"), F.asc_nulls_last("call_number"),
-                         F.asc_nulls_last("title_norm"), F.asc_nulls_last("vol")))
+                .orderBy(*system_wide_order()))
 
     @cached_property
     def ninety_day_report(self) -> DataFrame:
-        rows = (self._with_labels(self.claimed(NINETY_DAY))
-                .join(self._title_details(), "title_id", "inner")
-                .join(self._call_numbers(), "title_id", "left"))
+        targets, cat = self._reported(NINETY_DAY)
+        rows = (self._with_labels(targets, cat)
+                .join(self._title_details(cat), "title_id", "inner")
+                .join(self._call_numbers(cat), "title_id", "left"))
         return (rows.orderBy(F.asc_nulls_last("bcode2"), F.asc_nulls_last("best_title_norm"))
                 .select("bib_num", "vol", F.col("publish_year").alias("pub_year"),
                         "cat_date", F.col("bcode2").alias("media_type"),
@@ -200,11 +229,11 @@ class ReportBuilder:
 
     @cached_property
     def no_copies_report(self) -> DataFrame:
-        cat = self.cat
+        claimed, cat = self._reported(NO_COPIES)
         names = details.material_type_map(cat).select(
             F.col("code").alias("bcode2"), F.col("name").alias("mat_type"))
         by_title = lambda df, key="bib_record_id": df.withColumnRenamed(key, "title_id")
-        targets = self.claimed(NO_COPIES).select(
+        targets = claimed.select(
             *DEMAND_COLUMNS[:7],
             F.col("oldest_placed").cast("date").alias("oldest_hold_date"),
             F.col("newest_placed").cast("date").alias("newest_hold_date"))
@@ -213,7 +242,7 @@ class ReportBuilder:
             F.col("record_id").alias("title_id"), F.col("call_number").alias("_own"), "isbn")
         copies = by_title(details.first_copies(cat))
         rows = (targets
-                .join(self._title_details(), "title_id", "inner")
+                .join(self._title_details(cat), "title_id", "inner")
                 .join(names, "bcode2", "left")
                 .join(title_fields, "title_id", "left")
                 .join(copies, "title_id", "left")
@@ -231,9 +260,7 @@ class ReportBuilder:
             "count_active_copies", "count_copies_on_order")
         routed = route_department(rows, self.rules)
         cols = ["record_id", "sort_to_sheet"] + [c for c in rows.columns if c != "record_id"]
-        return (routed.select(*cols)
-                .orderBy(F.asc_nulls_last("sort_to_sheet"), F.desc_nulls_first("count_active_holds"),
-                         F.asc("record_id")))
+        return routed.select(*cols).orderBy(*no_copies_order())
 
 
 def location_by_branch(cat: Catalog) -> DataFrame:

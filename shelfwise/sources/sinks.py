@@ -1,17 +1,16 @@
 """Report sinks: dated datasets that a rerun of the same date replaces.
 
-Layout: ``<root>/<report>/report_date=<YYYY-MM-DD>/``. Each date folder is
-written with Spark's overwrite mode, which clears the folder first and
-commits the new files through the output committer; the committer's
-``_SUCCESS`` marker appears only when the whole write finished, so a folder
-without it is the partial output of a stopped run and is republished.
-Other dates are never touched.
+Layout: ``<root>/<report>/report_date=<YYYY-MM-DD>/``. A folder whose write
+finished has the committer's ``_SUCCESS`` marker; one without it is the partial
+output of a stopped run and is written again. A rerun writes beside a finished
+folder and changes places with it at the end, so that readers find the old
+dataset until the new one is whole. Other dates are never touched.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-
+import uuid
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -49,11 +48,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 STAGED = "_STAGED"
 
 
-def _runs(spark: SparkSession, root: str, as_of: dt.date) -> list[str]:
-    fs, folder = _fs_and_path(spark, f"{root.rstrip('/')}/_runs/report_date={as_of.isoformat()}")
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """What lies directly below a folder, by name; nothing if it doesn't exist."""
+    fs, folder = _fs_and_path(spark, path)
     if not fs.exists(folder):
         return []
-    return sorted(str(s.getPath()) for s in fs.listStatus(folder))
+    return sorted(str(s.getPath()) for s in fs.listStatus(folder) if s.isDirectory())
+
+
+def _runs(spark: SparkSession, root: str, as_of: dt.date) -> list[str]:
+    return subfolders(spark, f"{root.rstrip('/')}/_runs/report_date={as_of.isoformat()}")
 
 
 def start_run(spark: SparkSession, root: str, as_of: dt.date) -> str:
@@ -105,6 +109,48 @@ def _move(fs, source, target) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def replace_folders(spark: SparkSession, staged: dict[str, str]) -> None:
+    """Put each staged folder (value) in place of another (key): all of them, or none if a move fails.
+
+    Replaced folders stay beside the staged ones, so nothing is deleted.
+    """
+    moved = []
+
+    def move(fs, source, target):
+        fs.mkdirs(target.getParent())
+        _move(fs, source, target)
+        moved.append((fs, source, target))
+
+    try:
+        for path, new in staged.items():
+            fs, target = _fs_and_path(spark, path)
+            if fs.exists(target):
+                move(fs, target, _fs_and_path(spark, f"{new}-replaced")[1])
+            move(fs, _fs_and_path(spark, new)[1], target)
+    except BaseException:
+        for fs, source, target in reversed(moved):
+            _move(fs, target, source)
+        raise
+
+
+def write_datasets(spark: SparkSession, frames: dict[str, DataFrame], fmt: str = "parquet",
+                   partition_by: tuple[str, ...] = ()) -> None:
+    """Write each DataFrame to its path; finished datasets there stay until all new ones are whole."""
+    paths = {path: path for path in frames}
+    if any(is_complete(spark, path) for path in frames):
+        run = uuid.uuid4().hex
+        # Spark doesn't read folders whose names begin with an underscore.
+        parts = {path: path.rsplit("/", 1) for path in frames}
+        paths = {path: f"{parent}/_staged/{run}/{name}" for path, (parent, name) in parts.items()}
+    for path, df in frames.items():
+        writer = df.write.mode("overwrite").format(fmt).partitionBy(*partition_by)
+        if fmt == "csv":
+            writer = writer.option("header", "true")
+        writer.save(paths[path])
+    if any(new != path for path, new in paths.items()):
+        replace_folders(spark, paths)
+
+
 @contextmanager
 def _held(df: DataFrame):
     """Keep a report's rows cached while it is written: a sorted write samples
@@ -127,10 +173,7 @@ def write_report(df: DataFrame, root: str, report: str, as_of: dt.date,
     """
     path = date_path(root, report, as_of)
     with _held(df) as rows:
-        writer = rows.write.mode("overwrite").format(fmt).partitionBy(*partition_by)
-        if fmt == "csv":
-            writer = writer.option("header", "true")
-        writer.save(path)
+        write_datasets(df.sparkSession, {path: rows}, fmt, partition_by)
     return path
 
 
@@ -153,10 +196,7 @@ def write_by_department(df: DataFrame, root: str, as_of: dt.date,
     path = date_path(root, NO_COPIES_DATASET, as_of)
     with _held(parts) as rows:
         ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        writer = ordered.write.mode("overwrite").format(fmt).partitionBy(SHEET)
-        if fmt == "csv":
-            writer = writer.option("header", "true")
-        writer.save(path)
+        write_datasets(df.sparkSession, {path: ordered}, fmt, (SHEET,))
     return path
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import details
-from shelfwise.plans import analytics, history, models, publish
+from shelfwise.plans import analytics, fulfilment, history, models, publish
 from shelfwise.sources import jdbc, sinks
 from shelfwise.sources.catalog import load_catalog
 
@@ -123,3 +123,60 @@ def test_holds_are_aggregated_before_any_join(spark, sf_small, job):
         names = [line.lstrip(" :+-").split()[0] for line in above]
         # From the scan up: one row per hold, then counts per record, then the lookup.
         assert names.index("Join") > [i for i, n in enumerate(names) if n == "Aggregate"][1]
+
+
+PUBLISHING_JOBS = (publish.system_wide_published, publish.no_copies_published, publish.write_no_copies_by_department,
+                   fulfilment.awaited_copies_report, fulfilment.holds_pull_list, publish.catalog_snapshot_load,
+                   publish.jdbc_parallel_extract, publish.bib_dimension_build)
+
+
+def rows_below(spark, root):
+    """What the finished datasets below a folder hold."""
+    found = {}
+    for folder, _, files in os.walk(root):
+        if "_SUCCESS" in files and "/_staged/" not in folder:
+            found[folder] = sorted(map(str, spark.read.parquet(folder).collect()))
+    return found
+
+
+@pytest.mark.parametrize("job", PUBLISHING_JOBS)
+def test_stopped_rerun_leaves_the_old_dataset_whole(spark, sf_small, out_dir, monkeypatch, job):
+    job(spark, sf_small, out_dir)
+    before = rows_below(spark, out_dir)
+    assert before
+    # Each dataset takes two moves: the old one out of the way and the new one in.
+    for stop_at_move in (0, 1, 2 * len(before)):
+        done = []
+
+        def stop(fs, source, target, move=sinks._move):
+            done.append(target)
+            if len(done) == stop_at_move:
+                raise RuntimeError("stopped")
+            move(fs, source, target)
+
+        def fail(*args):
+            raise RuntimeError("stopped")
+
+        with monkeypatch.context() as m:
+            m.setattr(sinks, *(("_move", stop) if stop_at_move else ("replace_folders", fail)))
+            with pytest.raises(RuntimeError, match="stopped"):
+                job(spark, sf_small, out_dir)
+        assert rows_below(spark, out_dir) == before
+    job(spark, sf_small, out_dir)
+    assert rows_below(spark, out_dir) == before
+
+
+def test_merge_rewrites_only_the_parts_it_touches(spark, sf_small, out_dir):
+    holds = spark.read.parquet(f"{sf_small}/hold_requests.parquet").dropDuplicates(["id"])
+    low, high = holds.agg(F.min("id"), F.max("id")).first()
+    size = (high - low) // 5 + 1
+    history.merge_holds(spark, out_dir, holds.filter(F.col("id") < high), part_ids=size)
+    change = holds.filter(F.col("id") == high).withColumn("note", F.lit("moved"))
+    history.merge_holds(spark, out_dir, change.unionByName(change), part_ids=size)
+    assert [len(sinks.subfolders(spark, v)) for v in sinks.subfolders(spark, out_dir)][1] == 1
+    merged = history.read_merged_holds(spark, out_dir)
+    expected = holds.filter(F.col("id") < high).unionByName(change).select(merged.columns)
+    assert sorted(map(str, merged.collect())) == sorted(map(str, expected.collect()))
+    # A merge that stopped before its end has no mark of success and doesn't count.
+    os.remove(f"{sinks.subfolders(spark, out_dir)[1].removeprefix('file:')}/_SUCCESS")
+    assert history.read_merged_holds(spark, out_dir).filter("note = 'moved'").isEmpty()
