@@ -23,7 +23,7 @@ def measure(text: str) -> tuple[int, ...]:
     Words are what white space in ASCII separates. n_repeat_words counts the
     words in runs of three that the text has twice or more, n_dup_lines the
     lines with a word that equal an earlier line, n_shouted_words the words of
-    three characters or more that end in !! and have no lower-case letter.
+    three characters or more that have upper-case letters and no lower-case ones.
     """
     words = text.encode("utf-8", "surrogatepass").split()
     word_chars = len(text) - sum(map(text.count, WHITE_SPACE))
@@ -39,8 +39,8 @@ def measure(text: str) -> tuple[int, ...]:
                 repeated += i + 3 - max(i, end)
                 end = i + 3
     lines = [line for line in text.split("\n") if line.strip(WHITE_SPACE)]
-    shouted = sum(w.endswith(b"!!") and w.decode("utf-8", "surrogatepass").isupper()
-                  for w in words) if "!!" in text else 0
+    letters = words if text.isascii() else [w.decode("utf-8", "surrogatepass") for w in words]
+    shouted = sum(len(w) > 2 and w.isupper() for w in letters)
     return (len(words), word_chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)),
             repeated, len(lines), shouted)
 

@@ -118,6 +118,14 @@ def measures_by_hand(text):
             sum(line in lines[:i] for i, line in enumerate(lines)), len(again))
 
 
+def test_shouting_is_found_whatever_follows_the_words():
+    # Texts made up for the test.
+    shouted = lambda text: quality.measure(text)[quality.MEASURES.index("n_shouted_words")]
+    assert shouted("BUY NOW!! CHEAP, (REALLY) GOOD. it is OK") == 5
+    assert shouted("КУПИ СЕЙЧАС éA ÉTÉ Été 123 !!!") == 3
+    assert shouted("") == 0
+
+
 def test_quality_ledger_and_ablation(spark, docs, corpus):
     book = quality.ledger(docs)
     rows = {r.doc_id: r for r in book.collect()}
