@@ -65,28 +65,42 @@ def bib_duplicate_titles(cat: Catalog) -> DataFrame:
             .filter(F.col("titles") >= 2))
 
 
-def title_similarity_pairs(cat: Catalog, threshold_num: int = 4, threshold_den: int = 5) -> DataFrame:
-    """Pairs of titles of the same material whose word sets have Jaccard
-    similarity >= threshold_num / threshold_den, found exactly.
+def _one_word_apart(sets: DataFrame, num: int, den: int) -> DataFrame:
+    """(set_a, set_b, similarity): similar sets that are equal once each, or the larger one, loses a word.
 
-    Titles with the same words are compared once and expanded at the end. Two
-    different sets that are similar enough share at least two words among the
-    first |s| - ceil(t*|s|) + 2 of each, words being ranked by frequency,
+    Both are found by the words that are left, so only true pairs are joined, and each once.
+    """
+    n = F.size("words")
+    less = (sets.filter(n > 1).select("set_id", "bcode2", n.alias("n"), "words", F.explode("words").alias("word"))
+            .select("set_id", "bcode2", "n", F.array_remove("words", F.col("word")).alias("words")))
+    a, b = (less.filter((F.col("n") - 1) * den >= (F.col("n") + 1) * num).withColumnRenamed("set_id", name)
+            for name in ("set_a", "set_b"))
+    swapped = a.join(b.drop("n"), ["bcode2", "words"]).filter("set_a < set_b").select(
+        "set_a", "set_b", ((F.col("n") - 1) / (F.col("n") + 1)).alias("similarity"))
+    added = (sets.withColumnRenamed("set_id", "set_a")
+             .join(less.filter((F.col("n") - 1) * den >= F.col("n") * num).withColumnRenamed("set_id", "set_b"),
+                   ["bcode2", "words"])
+             .select("set_a", "set_b", ((F.col("n") - 1) / F.col("n")).alias("similarity")))
+    return swapped.unionByName(added)
+
+
+def _share_rare_words(sets: DataFrame, num: int, den: int, longest: Column) -> DataFrame:
+    """(set_a, set_b, similarity): similar sets of which one has more words than ``longest``.
+
+    Two different sets that are similar enough share at least two words among
+    the first |s| - ceil(t*|s|) + 2 of each, words being ranked by frequency,
     rarest first. Candidates are therefore joined on pairs of such words, which
-    far fewer titles share than any single word; each is then verified. The
-    threshold must be 2/3 or more, so that different similar sets share two words.
+    far fewer titles share than any single word; each is then verified.
     """
-    titles = (cat.bib_records.filter(F.col("bcode2").isNotNull())
-              .select("record_id", "bcode2", F.array_sort(word_set(F.col("best_title_norm"))).alias("words"))
-              .filter(F.size("words") > 0))
-    sets = titles.groupBy("bcode2", "words").agg(F.min("record_id").alias("set_id"))
+    # Shorter sets can't be similar to any of these.
+    sets = sets.filter(F.size("words") * den > longest * num)
     tokens = sets.select("set_id", "bcode2", F.explode("words").alias("word"))
     freq = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     ranked = (tokens.join(freq, "word").groupBy("set_id", "bcode2")
               .agg(F.array_sort(F.collect_list(F.struct("df", "word"))).alias("ordered")))
     n = F.size("ordered")
     # Integer form of ceil(t * n) with t = num / den.
-    keep = n - F.floor((n * threshold_num + threshold_den - 1) / threshold_den) + 2
+    keep = n - F.floor((n * num + den - 1) / den) + 2
     first = ranked.select("set_id", "bcode2", n.alias("n"),
                           F.slice("ordered.word", 1, keep.cast("int")).alias("rare"))
     keys = (first.select("set_id", "bcode2", "n", "rare", F.posexplode("rare").alias("i", "word"))
@@ -94,20 +108,42 @@ def title_similarity_pairs(cat: Catalog, threshold_num: int = 4, threshold_den:
                     F.explode(F.slice("rare", F.col("i") + 2, F.size("rare"))).alias("other"))
             .select("set_id", "bcode2", "n", F.least("word", "other").alias("w1"),
                     F.greatest("word", "other").alias("w2")))
-    a, b = keys.alias("a"), keys.alias("b")
+    a, b = keys.filter(F.col("n") > longest).alias("a"), keys.alias("b")
     same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("bcode2", "w1", "w2")]
-    size_ok = ((F.col("b.n") * threshold_den >= F.col("a.n") * threshold_num)
-               & (F.col("a.n") * threshold_den >= F.col("b.n") * threshold_num))
-    cands = (a.join(b, same[0] & same[1] & same[2] & (F.col("a.set_id") < F.col("b.set_id")) & size_ok)
+    # The longer set is a; of two equally long ones, that with the smaller id.
+    after = (F.col("b.n") < F.col("a.n")) | ((F.col("b.n") == F.col("a.n")) & (F.col("a.set_id") < F.col("b.set_id")))
+    size_ok = F.col("b.n") * den >= F.col("a.n") * num
+    cands = (a.join(b, same[0] & same[1] & same[2] & after & size_ok)
              .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b")).distinct())
     wa = sets.select(F.col("set_id").alias("set_a"), F.col("words").alias("wa"))
     wb = sets.select(F.col("set_id").alias("set_b"), F.col("words").alias("wb"))
     inter = F.size(F.array_intersect("wa", "wb"))
     union = F.size(F.array_union("wa", "wb"))
-    similar = (cands.join(wa, "set_a").join(wb, "set_b")
-               .withColumn("_i", inter).withColumn("_u", union)
-               .filter(F.col("_i") * threshold_den >= F.col("_u") * threshold_num)
-               .select("set_a", "set_b", (F.col("_i") / F.col("_u")).alias("similarity")))
+    return (cands.join(wa, "set_a").join(wb, "set_b")
+            .withColumn("_i", inter).withColumn("_u", union)
+            .filter(F.col("_i") * den >= F.col("_u") * num)
+            .select("set_a", "set_b", (F.col("_i") / F.col("_u")).alias("similarity")))
+
+
+def title_similarity_pairs(cat: Catalog, threshold_num: int = 4, threshold_den: int = 5) -> DataFrame:
+    """Pairs of titles of the same material whose word sets have Jaccard
+    similarity >= threshold_num / threshold_den, found exactly.
+
+    Titles with the same words are compared once and expanded at the end. Sets
+    so short that a similar one lacks at most one of their words are found by
+    the words that are left without it. That stays cheap where many titles are
+    made of few words. Pairs with a longer set are found by their rare words.
+    The threshold must be 2/3 or more, so that different similar sets share two
+    words, and less than 1.
+    """
+    titles = (cat.bib_records.filter(F.col("bcode2").isNotNull())
+              .select("record_id", "bcode2", F.array_sort(word_set(F.col("best_title_norm"))).alias("words"))
+              .filter(F.size("words") > 0))
+    sets = titles.groupBy("bcode2", "words").agg(F.min("record_id").alias("set_id"))
+    # The most words of which a similar set can't lack two.
+    longest = (2 * threshold_den - 1) // (threshold_den - threshold_num)
+    similar = (_one_word_apart(sets.filter(F.size("words") <= longest), threshold_num, threshold_den)
+               .unionByName(_share_rare_words(sets, threshold_num, threshold_den, F.lit(longest))))
     # Titles of one set are similar to each other with similarity 1.
     equal = sets.select(F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"),
                         F.lit(1.0).alias("similarity"))
