@@ -108,15 +108,26 @@ def hold_age_days(wanted: Column, as_of: dt.date) -> Column:
 
 
 def aged_from(wanted: Column, days: int) -> Column:
-    """The first report date on which ``hold_age_days`` reaches ``days``.
+    """The first report date on which ``hold_age_days`` reaches ``days``, for a positive number of days.
 
-    A hold never gets younger, and its age stays within a few days in a hundred
-    of the elapsed time, so only the dates around ``days`` are tried.
+    After m whole months a hold still lacks some days or none. Only the last few
+    m can be decisive, and for each the midnight that supplies what is missing
+    follows from the day and time of ``wanted``. Months run across two calendar
+    months: up to the end of one, then, with days borrowed, in the next.
     """
-    start = wanted.cast("date")
-    tried = F.sequence(F.lit(days * 9 // 10 - 2), F.lit(days * 21 // 20 + 3))
-
-    def reached(k: Column) -> Column:
-        return _rounded_age_days(F.date_add(start, k).cast("timestamp_ntz"), wanted) >= days
-
-    return F.date_add(start, F.filter(tried, reached)[0])
+    start = F.trunc(wanted.cast("date"), "month")
+    into = F.dayofmonth(wanted).cast("long") * US_PER_DAY + _micros_of_day(wanted)
+    borrowed = F.dayofmonth(F.last_day(wanted)).cast("long") * US_PER_DAY
+    found, months, lacking = [], 0, days * US_PER_DAY - US_PER_DAY // 2
+    while lacking > 0:
+        lacking = max(0, days * US_PER_DAY - US_PER_DAY // 2
+                      - months // 12 * US_PER_YEAR - months % 12 * US_PER_30_DAY_MONTH)
+        if lacking < 31 * US_PER_DAY:
+            this, following = F.add_months(start, months), F.add_months(start, months + 1)
+            day = F.ceil((into + lacking) / US_PER_DAY)
+            found.append(F.when(day <= F.dayofmonth(F.last_day(this)), F.date_add(this, (day - 1).cast("int"))))
+            day = F.greatest(F.ceil((into + lacking - borrowed) / US_PER_DAY), F.lit(1))
+            found.append(F.when((day * US_PER_DAY < into) & (day <= F.dayofmonth(F.last_day(following))),
+                                F.date_add(following, (day - 1).cast("int"))))
+        months += 1
+    return F.least(*found)

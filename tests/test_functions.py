@@ -93,3 +93,18 @@ def test_record_label_null(spark):
     df = spark.createDataFrame([("b", 12), ("b", None)], "t string, n int")
     got = [r[0] for r in df.select(text.record_label(F.col("t"), F.col("n"))).collect()]
     assert got == ["b12a", None]
+
+
+def test_first_aged_day(spark):
+    """The first of all dates on which the age suffices, found without trying them."""
+    start = F.lit("2023-12-25").cast("timestamp_ntz")
+    minutes = F.element_at(F.array(*[F.lit(m) for m in (0, 719, 720, 721, 1439)]), (F.col("id") % 5 + 1).cast("int"))
+    wanted = spark.range(5 * 140).select(F.timestamp_add(
+        "MINUTE", minutes, F.timestamp_add("DAY", F.floor(F.col("id") / 5).cast("int"), start)).alias("wanted"))
+    day = F.date_add(F.col("wanted").cast("date"), F.col("k"))
+    aged = dates._rounded_age_days(day.cast("timestamp_ntz"), F.col("wanted")) >= 90
+    tried = (wanted.select("wanted", F.explode(F.sequence(F.lit(80), F.lit(100))).alias("k")).filter(aged)
+             .groupBy("wanted").agg(F.min(day).alias("day")))
+    found = wanted.select("wanted", dates.aged_from(F.col("wanted"), 90).alias("day"))
+    assert "lambda" not in found._jdf.queryExecution().analyzed().toString()
+    assert sorted(found.collect()) == sorted(tried.collect())
