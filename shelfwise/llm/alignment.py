@@ -21,6 +21,9 @@ from shelfwise.llm.frames import raw_texts, slices_by_bytes
 from shelfwise.session import written
 
 MARK = "▁"  # stands for a space in the pieces of a sentencepiece model
+# Rows of several MB each: the writer would hold a hundred of them before it first looks at their size, and a
+# reader takes all rows of a row group at once.
+FEW_ROWS = {"parquet.block.row.count.limit": "4"}
 SHIFT = 32  # a pair of ids as one number: the first above, the second below this bit
 
 
@@ -234,7 +237,7 @@ def align_tokenizers(spark: SparkSession, docs: DataFrame, vocabulary: str, mode
                      for v in row.values()], list(row))
 
     blocks = written(spark, docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-                     .mapInArrow(run, BLOCK.format(kind)), "aligned")
+                     .mapInArrow(run, BLOCK.format(kind)), "aligned", **FEW_ROWS)
     each = blocks.select(F.col("block").alias("within"),
                          F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "found"))
     totals = written(spark, each.groupBy(F.col("found.pairs").alias("pair")).agg(F.sum("found.counts").alias("total")),

@@ -4,12 +4,15 @@ import hashlib
 import os
 import random
 from collections import Counter
+from glob import glob
 
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shelfwise.llm import alignment
+from shelfwise.session import checkpoint_root
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +86,14 @@ def test_empty_tables_and_texts(spark, files):
     assert [tuple(r) for r in alignment.align_tokenizers(spark, docs, *files).collect()] == [
         (1, 0, 0, 0, 0, 0, 0, "")] * 2
     assert alignment.align_tokenizers(spark, docs.limit(0), *files).count() == 0
+
+
+def test_few_large_rows_are_written_at_a_time(spark, files):
+    """However many blocks a task makes, writer and reader hold only a few of them at once."""
+    rows = spark.range(60).selectExpr("id AS doc_id", "concat('some words ', id) AS text").coalesce(1)
+    pattern = f"{checkpoint_root(spark)}/aligned/*/*.parquet"
+    before = set(glob(pattern))
+    assert alignment.align_tokenizers(spark, rows, *files, block_bytes=1).count() == 60
+    footers = [pq.read_metadata(f) for f in set(glob(pattern)) - before]
+    groups = [m.row_group(i).num_rows for m in footers for i in range(m.num_row_groups)]
+    assert sum(groups) == 60 and max(groups) <= 4
