@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import line_dedup, packing, quality, secrets, simhash
+from shelfwise.llm.frames import numbered
 from shelfwise.llm.queries import vocabulary
 from shelfwise.session import written
 
@@ -21,8 +22,9 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that fail no rule of the strict policy."""
-    book = quality.ledger(docs.select(F.struct("*").alias("_row"), "text"))
-    return book.filter(quality.passes(quality.POLICIES["strict"])).select("_row.*")
+    given, (text,) = numbered(docs, "text")
+    book = quality.ledger(given, text=text)
+    return book.filter(quality.passes(quality.POLICIES["strict"])).select(given.columns).toDF(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -54,20 +54,23 @@ class PieceEncoder:
     handed to the library whole.
     """
 
-    def __init__(self, definition: bytes, remembered: int = 400_000, batch_bytes: int = 2_000_000):
+    def __init__(self, definition: bytes, remembered: int = 400_000, batch_bytes: int = 2_000_000,
+                 batch: int = 10_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
-        self.remembered, self.batch_bytes = remembered, batch_bytes
+        self.remembered, self.batch_bytes, self.batch = remembered, batch_bytes, batch
 
     def _lookup(self, pieces: list[str]) -> list[bytes]:
         """Ids of distinct pieces."""
         unseen = [p for p in pieces if p not in self.known]
-        encoded = self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
-        self.known.update(zip(unseen, (array("I", e.ids).tobytes() for e in encoded)))
+        for at in range(0, len(unseen), self.batch):  # the library's results take far more memory than the ids
+            part = unseen[at:at + self.batch]
+            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.known.update(zip(part, (array("I", e.ids).tobytes() for e in encoded)))
         found = [self.known[p] for p in pieces]
         for piece in unseen[max(0, self.remembered - len(self.known) + len(unseen)):]:
             del self.known[piece]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from shelfwise.llm.frames import add_columns, texts
+from shelfwise.llm.frames import add_columns
 
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -85,7 +85,7 @@ def ledger(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text")
     measurement or failed_rules are replaced.
     """
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        rows = [measure(t) for t in texts(batch, text)]
+        rows = [measure(t.as_py() or "") for t in batch.column(text)]
         return {name: pa.array([r[i] for r in rows], pa.int64()) for i, name in enumerate(MEASURES)}
 
     measured = add_columns(docs, compute, [StructField(m, LongType()) for m in MEASURES])
