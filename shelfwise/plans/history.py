@@ -64,7 +64,8 @@ def upsert_holds(table: DataFrame, batch: DataFrame) -> DataFrame:
     Batch rows win; repeated batch rows merge as one; ids only in the table
     stay. Re-merging the same batch gives the same table.
     """
-    incoming = batch.dropDuplicates(["id"])
+    # Dealt by id first, as sorting all rows of an input file for their ids takes memory in proportion to the file.
+    incoming = batch.repartition("id").dropDuplicates(["id"])
     kept = table.join(incoming.select("id"), "id", "left_anti")
     return incoming.unionByName(kept)
 
@@ -89,14 +90,15 @@ def merge_holds(spark: SparkSession, base: str, batch: DataFrame, part_ids: int
     A part holds the holds of ``part_ids`` successive ids, so its size is
     bounded and a day's new and changed holds touch few parts. Each merge
     writes a new version of those parts and changes no earlier file; a merge
-    that stops before its end leaves the table as it was.
+    that stops before its end leaves the table as it was. Large parts are
+    written by several tasks.
     """
     part = F.floor(F.col("id") / part_ids)
     touched = {f"part={row[0]}" for row in batch.select(part).distinct().collect()}
     versions = subfolders(spark, base)
     number = int(versions[-1].rsplit("=", 1)[1]) + 1 if versions else 0
     (upsert_holds(read_merged_holds(spark, base, touched), batch.select(*HOLD_REQUESTS.fieldNames()))
-     .withColumn("part", part).repartition("part")
+     .withColumn("part", part).hint("rebalance", F.col("part"))
      .write.partitionBy("part").parquet(f"{base}/version={number:08d}"))
 
 
