@@ -60,7 +60,8 @@ def orphan_reference_report(spark: SparkSession, root: str,
 def validate_holds(cat, as_of) -> DataFrame:
     """One row per distinct hold id with its copy count and first failed check."""
     as_of_ts = as_of_timestamp(as_of)
-    holds = (cat.hold_requests.groupBy("id")
+    # Dealt by id first, as sorting all rows of an input file for their ids takes memory in proportion to the file.
+    holds = (cat.hold_requests.repartition("id").groupBy("id")
              .agg(F.count(F.lit(1)).alias("row_copies"),
                   *[F.first(c).alias(c) for c in cat.hold_requests.columns if c != "id"]))
     meta = cat.record_metadata.select(F.col("id").alias("record_id"), "record_type_code")
@@ -88,6 +89,7 @@ def hold_validation_quarantine(spark: SparkSession, root: str, out_root: str | N
     out = f"{publish_root(spark, out_root)}/validated/report_date={as_of.isoformat()}"
     written = checked.withColumn(
         "_part", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
-    (written.write.mode("overwrite").partitionBy("_part").parquet(out))
+    # A popular title's holds meet in one join task; they are written by several.
+    (written.hint("rebalance", F.col("id")).write.mode("overwrite").partitionBy("_part").parquet(out))
     result = spark.read.parquet(out)
     return result.select(F.col("id").alias("hold_id"), "row_copies", "reason")
