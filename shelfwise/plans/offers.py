@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.demand import target_records
@@ -12,6 +12,8 @@ from shelfwise.rules import DEFAULT_AS_OF, as_date
 from shelfwise.session import written
 from shelfwise.sources.catalog import Catalog, load_catalog, read_table
 
+BLOCKS = 128  # of wanted titles; a fixed number, so that copies of the offered ones grow only with their patrons
+
 
 def title_patrons(spark: SparkSession, root: str, cat: Catalog) -> DataFrame:
     """(title_id, patron): who ever had a hold on a title or one of its volumes, each once."""
@@ -27,41 +29,67 @@ def _most_active(holders: DataFrame) -> DataFrame:
         "title_id", F.col("top.patron").alias("patron"))
 
 
+def _similarity(shared: Column) -> Column:
+    """The cosine of two titles' sets of patrons."""
+    return F.round(shared / F.sqrt(F.col("patrons_a") * F.col("patrons_b")), 6)
+
+
 def shared_patrons(spark: SparkSession, holders: DataFrame, wanted: DataFrame, offered: DataFrame,
-                   least: int = 3) -> DataFrame:
+                   least: int = 3, least_similar: float = 0.0, most: int | None = None) -> DataFrame:
     """(a, b, shared): pairs of a wanted and an offered title with ``least`` patrons in common or more.
 
+    With ``most``, only the offered titles most similar to each wanted one are
+    returned, the smaller id first among equals.
+
     Two titles with ``least`` common patrons still have one after each has lost
     its ``least`` - 1 most active ones. So pairs are found through the others
     alone, and patrons who hold very many titles, being the most active ones
     nearly everywhere, don't pair all of them. What they share is added by
     looking up just those few patrons for the pairs found.
+
+    Similar pairs still grow faster than the titles. Wanted titles are therefore
+    dealt into BLOCKS, each of which gets a copy of the much fewer patrons of
+    offered titles, so that pairs are counted and ranked where they are found.
     """
     activity = holders.groupBy("patron").agg(F.count(F.lit(1)).alias("titles"))
-    left = holders = written(spark, holders.join(activity, "patron"), "title_patrons")
+    sizes = holders.groupBy("title_id").agg(F.count(F.lit(1)).alias("patrons"))
+    left = written(spark, holders.join(activity, "patron"), "title_patrons")
     tops = []
     for _ in range(least - 1):
         top = written(spark, _most_active(left), "active_patrons")
         left = left.join(top, ["title_id", "patron"], "left_anti")
         tops.append(top)
-    active = tops[0] if tops else left.select("title_id", "patron").limit(0)
-    for top in tops[1:]:
+    active = left.select("title_id", "patron").limit(0)
+    for top in tops:
         active = active.unionByName(top)
+    titles = sizes.filter(F.col("patrons") >= least).join(active.groupBy("title_id").agg(F.collect_set("patron").alias("active")), "title_id", "left")
 
-    def side(rows: DataFrame, titles: DataFrame, name: str) -> DataFrame:
-        return rows.join(titles, "title_id", "left_semi").select(F.col("title_id").alias(name), "patron")
+    def side(rows: DataFrame, chosen: DataFrame, name: str, block: Column) -> DataFrame:
+        renamed = {c: f"{c}_{name}" for c in ("patrons", "active")} | {"title_id": name}
+        return (rows.join(chosen, "title_id", "left_semi").withColumn("block", block)
+                .withColumnsRenamed(renamed).repartitionById(BLOCKS, F.col("block")))
 
-    pairs = written(spark, side(left, wanted, "a").join(side(left, offered, "b"), "patron").filter("a != b")
-                    .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")), "title_pairs")
-    seen = holders.select("title_id", "patron")
-    others = [pairs.select("a", "b").join(active.withColumnRenamed("title_id", one), one)
-              .join(seen.withColumnRenamed("title_id", other), [other, "patron"], "left_semi")
-              .select("a", "b", "patron")
-              for one, other in (("a", "b"), ("b", "a"))]
-    more = others[0].unionByName(others[1]).distinct().groupBy("a", "b").agg(F.count(F.lit(1)).alias("more"))
-    return (pairs.join(more, ["a", "b"], "left")
-            .select("a", "b", (F.col("n") + F.coalesce("more", F.lit(0))).alias("shared"))
-            .filter(F.col("shared") >= least))
+    left = written(spark, left.select("title_id", "patron"), "other_patrons")
+    own, every = F.pmod(F.hash("title_id"), F.lit(BLOCKS)), F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1)))
+    others = {"a": side(left, wanted, "a", own), "b": side(left, offered, "b", every)}
+    few = F.array().cast(holders.select(F.array("patron")).schema[0].dataType)
+    pairs = (others["a"].join(others["b"], ["block", "patron"]).filter("a != b")
+             .groupBy("block", "a", "b").agg(F.count(F.lit(1)).alias("shared"))
+             .join(side(titles, wanted, "a", own), ["block", "a"]).join(side(titles, offered, "b", every), ["block", "b"])
+             .withColumns({f"active_{name}": F.coalesce(f"active_{name}", few) for name in "ab"})
+             .filter(_similarity(F.col("shared") + 2 * (least - 1)) >= least_similar)
+             .withColumn("shared", F.col("shared") + F.size(F.array_intersect("active_a", "active_b"))))
+    for one, other in ("ab", "ba"):
+        kept = [F.first(c).alias(c) for c in ("shared", "patrons_a", "patrons_b", "active_a", "active_b")]
+        pairs = (pairs.withColumn("patron", F.explode_outer(F.array_except(f"active_{one}", f"active_{other}")))
+                 .join(others[other].withColumn("found", F.lit(1)), ["block", other, "patron"], "left")
+                 .groupBy("block", "a", "b").agg(*kept, F.count("found").alias("more"))
+                 .withColumn("shared", F.col("shared") + F.col("more")).drop("more"))
+    pairs = pairs.filter((F.col("shared") >= least) & (_similarity(F.col("shared")) >= least_similar))
+    if most is not None:
+        best = Window.partitionBy("block", "a").orderBy(_similarity(F.col("shared")).desc(), "b")
+        pairs = pairs.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= most)
+    return pairs.select("a", "b", "shared")
 
 
 def alternative_title_offers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, most: int = 5,
@@ -81,10 +109,9 @@ def alternative_title_offers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
                    .agg(F.count(F.lit(1)).alias("idle_copies")), "idle_copies")
     sizes = holders.groupBy("title_id").agg(F.count(F.lit(1)).alias("patrons"))
     of = lambda name: sizes.select(F.col("title_id").alias(name), F.col("patrons").alias(f"patrons_{name}"))
-    similarity = F.round(F.col("shared") / F.sqrt(F.col("patrons_a") * F.col("patrons_b")), 6)
     best = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
-    return (shared_patrons(spark, holders, reported, idle, least_shared).join(of("a"), "a").join(of("b"), "b")
-            .withColumn("similarity", similarity).filter(F.col("similarity") >= least_similar)
+    return (shared_patrons(spark, holders, reported, idle, least_shared, least_similar, most)
+            .join(of("a"), "a").join(of("b"), "b").withColumn("similarity", _similarity(F.col("shared")))
             .withColumn("offer_rank", F.row_number().over(best)).filter(F.col("offer_rank") <= most)
             .join(idle.withColumnRenamed("title_id", "b"), "b")
             .select(F.col("a").alias("bib_record_id"), F.col("b").alias("offered_bib_record_id"), "offer_rank",
