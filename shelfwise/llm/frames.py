@@ -2,13 +2,37 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    A worker process waits for its next task after the last one, and what the
+    allocators keep meanwhile is missing for the executor's other work.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
+    if trim:
+        trim(0)
+
+
+def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+                     ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run`` for mapInArrow, giving back its memory at the end of each task."""
+    @wraps(run)
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        give_back_memory()
+    return whole
+
+
 def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], dict[str, pa.Array]],
                 fields: list[StructField]) -> DataFrame:
     """``df`` with ``fields`` computed from each Arrow batch, no shuffle.
@@ -19,6 +43,7 @@ def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], dict[str, pa.
     kept = [f.name for f in df.schema.fields if f.name.lower() not in new]
     names = [f.name for f in fields]
 
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
-from shelfwise.llm.frames import add_columns, numbered, raw_texts
+from shelfwise.llm.frames import add_columns, numbered, raw_texts, returning_memory
 from shelfwise.session import written
 
 MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, so that no bit of a line's hash is lost
@@ -31,6 +31,7 @@ def _fingerprints(window: int, run_words: int, common_words: int):
     fingerprint, so two texts that share the run select the same line of it.
     Shorter lines that may be boilerplate are fingerprints of their own.
     """
+    @returning_memory
     def run(batches):
         for batch in batches:
             full = [[lines[n] for n in at] for lines, at in map(_lines, raw_texts(batch, "_text"))]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from shelfwise.llm.encoding import piece_encoder, ship
-from shelfwise.llm.frames import raw_texts
+from shelfwise.llm.frames import raw_texts, returning_memory
 from shelfwise.session import written
 
 
@@ -28,6 +28,7 @@ def document_pieces(spark: SparkSession, docs: DataFrame, vocabulary: str, end_i
     definition = ship(spark, vocabulary)
     end = np.array([end_id], dtype="<u4").tobytes()
 
+    @returning_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("_key")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from shelfwise.llm.frames import add_columns, raw_texts
+from shelfwise.llm.frames import add_columns, give_back_memory, raw_texts
 from shelfwise.operators.graph import connected_components
 from shelfwise.session import written
 
@@ -113,6 +113,8 @@ def _tile_links(distance: int):
                     u, v = contract()
                     pending, size = [], 0
         u, v = contract()
+        pending = []
+        give_back_memory()
         return pa.table({"src": pa.array(node[u], pa.int64()), "dst": pa.array(node[v], pa.int64())})
     return links
 
