@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.encoding import ship
-from shelfwise.llm.frames import raw_texts, slices_by_bytes
+from shelfwise.llm.frames import raw_texts, returning_memory, slices_by_bytes
 from shelfwise.session import written
 
 MARK = "▁"  # stands for a space in the pieces of a sentencepiece model
@@ -191,10 +191,10 @@ def _block(aligner: PieceAligner, keys: pa.Array, texts: list[bytes]) -> dict:
     pairs, places = np.unique(linked, return_inverse=True)
     times = np.repeat(np.bincount(pieces, minlength=len(found)), np.diff(link_bounds))
     counts = np.bincount(places, weights=times, minlength=len(pairs)).astype(np.int64)
-    figures = np.array([a[:3] for a in found], np.int64).reshape(-1, 3)[pieces]
+    figures = np.array([a[:3] for a in found], np.int64).reshape(-1, 3)
     return {
         "block": uuid4().hex, "keys": keys,
-        **{name: _sums(figures[:, i], bounds) for i, name in enumerate(("n_first", "n_second", "n_groups"))},
+        **{name: _sums(figures[:, i][pieces], bounds) for i, name in enumerate(("n_first", "n_second", "n_groups"))},
         "groups_sha256": ["" if e else hashlib.sha256(s.as_buffer()).hexdigest() for e, s in zip(empty, said)],
         "piece_bounds": bounds.astype("<i8").tobytes(), "pieces": pieces.astype("<i4").tobytes(),
         "link_bounds": link_bounds.astype("<i8").tobytes(), "links": places.astype("<i4").tobytes(),
@@ -226,6 +226,7 @@ def align_tokenizers(spark: SparkSession, docs: DataFrame, vocabulary: str, mode
     files = ship(spark, vocabulary), ship(spark, model)
     kind = docs.schema[key].dataType.simpleString()
 
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = piece_aligner(files[0].value, files[1].value)
         for batch in batches:
